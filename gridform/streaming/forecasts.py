@@ -1,0 +1,37 @@
+"""A stream over the forecasts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridform.columns import RACE
+from gridform.operators.forecasts import (
+    FORECAST_KEY,
+    FORECASTER_SEASON,
+    label_forecasts,
+    outcomes,
+    standing_forecasts,
+)
+from gridform.operators.metrics import CELLS, confusion_scores
+from gridform.runtime import checkpoint
+from gridform.settings import DEFAULTS, Settings
+from gridform.streaming.runner import in_seasons_of, run_stream
+from gridform.workspace import Workspace
+
+
+def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep each forecaster's confusion counts and accuracy per season current in `forecast_accuracy`.
+
+    A revision must take its predecessor out of the counts, so the touched seasons are counted again
+    from `judged_forecasts`, the table of standing forecasts with their outcomes.
+    """
+    work = Workspace(spark, data_dir, settings)
+    labels = checkpoint(outcomes(work.cleaned(RACE, all_seasons=True)))
+    judged = work.output("judged_forecasts", ["season"])
+    table = work.output("forecast_accuracy")
+
+    def recount(standing: DataFrame) -> None:
+        judged.upsert(label_forecasts(standing, labels), FORECAST_KEY)
+        counts = confusion_scores(in_seasons_of(judged.read(), standing), FORECASTER_SEASON)
+        table.upsert(counts.select(*FORECASTER_SEASON, *CELLS, "accuracy"), FORECASTER_SEASON)
+
+    run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), recount)
+    return table.read()
