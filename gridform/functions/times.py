@@ -7,6 +7,7 @@ from pyspark.sql.types import DataType, DayTimeIntervalType, StringType
 from gridform.functions.values import nan_to_null
 
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _DURATION = rf"^\d+ days {_CLOCK}(?:\.\d{{1,6}})?\z"
@@ -20,12 +21,11 @@ def micros_to_seconds(micros: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """The seconds in a text like '0 days 00:01:31.471000'; null if it has any other form."""
-    clock = F.substring_index(text, " ", -1)
     days = F.substring_index(text, " ", 1).try_cast("double")
-    hours, minutes, seconds = (F.substring(clock, start, 2).try_cast("int") for start in (1, 4, 7))
-    fraction = F.rpad(F.substring(clock, 10, 6), 6, "0").try_cast("int")
-    whole_seconds = ((days * 24 + hours) * 60 + minutes) * 60 + seconds
-    return F.when(text.rlike(_DURATION), micros_to_seconds(whole_seconds * MICROS_PER_SECOND + fraction))
+    # Read as a time on the first day of the epoch, the clock part is its own length.
+    clock = F.concat(F.lit("1970-01-01 "), F.substring_index(text, " ", -1), F.lit("Z"))
+    micros = days * MICROS_PER_DAY + F.unix_micros(clock.try_cast("timestamp"))
+    return F.when(text.rlike(_DURATION), micros_to_seconds(micros))
 
 
 def lap_seconds(lap: Column, stored_as: DataType) -> Column:

@@ -28,9 +28,6 @@ MISSING = -1.0
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-# Boosting checkpoints its residuals after this many trees, which keeps its lineage short.
-TREES_PER_CHECKPOINT = 5
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -97,7 +94,6 @@ class TrainingSet:
             subsamplingRate=booster.subsample,
             minWeightFractionPerNode=booster.min_leaf_share,
             seed=booster.seed,
-            checkpointInterval=TREES_PER_CHECKPOINT,
         )
         return Classifier(booster, self.encoder, learner.fit(self.vectors))
 

@@ -7,7 +7,7 @@ from gridform.columns import ENTRANT, EVENT
 from gridform.functions.results import TOP_PLACES, predicted_class, top_finish
 from gridform.functions.values import has_names
 from gridform.operators.frames import newest
-from gridform.operators.skew import attach, matching
+from gridform.operators.skew import matching
 
 FORECAST_KEY = ["forecaster", *ENTRANT]
 FORECASTER_SEASON = ["forecaster", "season"]
@@ -37,14 +37,14 @@ def outcomes(race: DataFrame) -> DataFrame:
 def label_forecasts(standing: DataFrame, labels: DataFrame) -> DataFrame:
     """The standing forecasts of entrants who have one of the `outcomes`, with true and predicted class."""
     predicted = predicted_class(F.col("probability")).alias("predicted")
-    labeled = attach(standing, labels, ENTRANT, "inner")
+    labeled = standing.join(labels, ENTRANT)
     return labeled.select("forecast_id", *FORECAST_KEY, "probability", predicted, "top5")
 
 
 def hit_rates(picks: DataFrame, race: DataFrame) -> DataFrame:
     """Per forecaster and season, how many picks for raced events made the top five; a non-starter misses."""
     per_event = (
-        attach(picks, outcomes(race), ENTRANT)
+        picks.join(outcomes(race), ENTRANT, "left")
         .groupBy("forecaster", *EVENT)
         .agg(F.count("*").alias("picks"), F.count_if(F.col("top5") == 1).alias("hits"))
     )

@@ -14,7 +14,6 @@ from gridform.columns import EVENT_ORDER, NUMERIC_FEATURES, RESULT_HEAD, ROW_ORD
 from gridform.functions.results import earned_place, event_points, top_finish
 from gridform.operators.frames import one_row_each
 from gridform.operators.rolling import Lag, with_lags
-from gridform.operators.skew import attach
 from gridform.runtime import checkpoint
 
 # What is assumed without history: a mid-field position, and a team's points shared by two cars.
@@ -98,7 +97,7 @@ def with_form(weekend: DataFrame, window: int = 3) -> DataFrame:
         Lag("track_pos", F.avg("place"), window, track),
     ]
     drivers = with_lags(with_score(weekend), ["driver"], ROW_ORDER, lags)
-    formed = fill_driver_form(attach(drivers, team_form(weekend, window), TEAM_EVENT))
+    formed = fill_driver_form(drivers.join(team_form(weekend, window), TEAM_EVENT, "left"))
     return formed.withColumns({name: F.col(name).cast("int") for name in ("n_prior", "n_visits")})
 
 
@@ -124,7 +123,7 @@ def form_errors_by_window(weekend: DataFrame, lengths: Sequence[int]) -> DataFra
         for n in lengths
     )
     return (
-        attach(drivers, teams, TEAM_EVENT)
+        drivers.join(teams, TEAM_EVENT, "left")
         .select("season", errors)
         .groupBy("window_length", "season")
         .agg(

@@ -25,16 +25,6 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -
     return spark.range(1, numPartitions=1).select(one_row_each(records))
 
 
-def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest `version`; rows with equal versions must be copies.
-
-    As an aggregate, this thins out a much-repeated key before the shuffle and also works on a stream.
-    """
-    age = F.col(version[0]) if len(version) == 1 else F.struct(*version)
-    values = [F.max_by(name, age).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
-
-
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`.
 
@@ -42,3 +32,15 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, r
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
+
+
+def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per key, the row with the greatest `version`; rows with equal versions must be copies.
+
+    A much-repeated key is thinned out before the shuffle. A stream takes no ranking, so there this is
+    an aggregate, whose update mode yields the keys that a batch touched.
+    """
+    if rows.isStreaming:
+        winner = F.max_by(F.struct(*rows.columns), F.struct(*version)).alias("_newest")
+        return rows.groupBy(*keys).agg(winner).select("_newest.*")
+    return first_rows(rows, keys, [F.desc(name) for name in version], 1, "_age").drop("_age")

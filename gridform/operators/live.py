@@ -10,7 +10,6 @@ from gridform.functions.values import entry_count, has_names, nan_to_null
 from gridform.operators.frames import newest
 from gridform.operators.skew import attach
 from gridform.operators.weekend import WEEKEND_VALUES, fill_lap_times, fill_positions
-from gridform.runtime import checkpoint
 
 # Snapshots are ordered by the time at their source, never by their arrival.
 SNAPSHOT_VERSION = ["published_at", "snapshot_id"]
@@ -72,7 +71,7 @@ def unraced_weekend(results: DataFrame, next_events: DataFrame) -> DataFrame:
             "sprint_points": F.when(F.col("sprint_started"), F.col("sprint_points")),
         }
     ).select(*SERIES_EVENT, *NAMES, *WEEKEND_VALUES)
-    return fill_lap_times(checkpoint(fill_positions(placeholders)))
+    return fill_lap_times(fill_positions(placeholders))
 
 
 def skipped_series(schedule: DataFrame, next_events: DataFrame, unraced: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridform.columns import EVENT_ORDER, NAMES, NUMERIC_FEATURES, ROW_ORDER, SERIES_EVENT
 from gridform.operators.form import fill_driver_form, fill_team_form, team_event_totals, with_score
 from gridform.operators.rolling import closing_means
+from gridform.operators.skew import attach
 from gridform.runtime import checkpoint, run_together
 
 _TEAM, _DRIVER, _TRACK = ["team"], ["driver"], ["driver", "event_name"]
@@ -65,11 +66,6 @@ def _form_by_round(
 
 
 def _look_up(rows: DataFrame, form: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = {name: f"_form_{name}" for name in keys}
-    conditions = [
-        *[F.col(name) == F.col(alias) for name, alias in renamed.items()],
-        F.col("_after").isNull() | (F.col("_after") < F.col("round_no")),
-        F.col("_through").isNull() | (F.col("round_no") <= F.col("_through")),
-    ]
-    joined = rows.join(form.withColumnsRenamed(renamed).hint("rebalance"), conditions, "left")
-    return joined.drop(*renamed.values(), "_after", "_through")
+    after, through, round_no = F.col("_after"), F.col("_through"), F.col("round_no")
+    valid = (after.isNull() | (after < round_no)) & (through.isNull() | (round_no <= through))
+    return attach(rows, form, keys, only_if=valid).drop("_after", "_through")

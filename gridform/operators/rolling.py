@@ -41,7 +41,7 @@ def with_lags(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags:
     for within in dict.fromkeys(lag.within for lag in lags):
         alike = [lag for lag in lags if lag.within == within]
         hot = _lags_across_slices(in_slices(hot, [*keys, *within], order), keys, order, alike)
-    return ordinary.unionByName(hot).select(*rows.columns, *[lag.name for lag in lags])
+    return ordinary.unionByName(hot)
 
 
 def _lags_across_slices(

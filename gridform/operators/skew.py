@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.operators.frames import Order
@@ -15,23 +15,30 @@ MAX_HOT_GROUPS = 10_000
 SLICE = "_slice"
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", only_if: Column | None = None
+) -> DataFrame:
     """Join `rows`, in which one key may dominate, to a `lookup` that has few rows per key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
-    that was just aggregated by `keys` does not, so it is rebalanced first.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later
+    step counts on the join's partitioning. A plain join to a table just aggregated by `keys` fails that
+    test and sends the hot key to one task. A null-safe join hashes its keys differently and passes it.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if only_if is not None:
+        conditions.append(only_if)
+    return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
-    return attach(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`."""
-    return attach(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -46,7 +53,7 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     if large.isEmpty():
         return rows, None
     hot = F.broadcast(checkpoint(large.orderBy(F.desc("_size")).limit(MAX_HOT_GROUPS).select(*keys)))
-    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+    return attach(rows, hot, keys, "left_anti"), attach(rows, hot, keys, "left_semi")
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -59,10 +59,15 @@ def fill_positions(joined: DataFrame, last_place: float = LAST_PLACE) -> DataFra
 
 
 def fill_lap_times(joined: DataFrame) -> DataFrame:
-    """Give entrants without a lap time the slowest of their event, if it has any. Reads its input twice."""
-    slowest = joined.groupBy(*EVENT).agg(F.max("best_quali_s").alias("_slowest"))
-    filled = attach(joined, slowest, EVENT).withColumn("best_quali_s", F.coalesce("best_quali_s", "_slowest"))
-    return filled.select(*joined.columns)
+    """Give entrants without a lap time the slowest of their event, if it has any.
+
+    Only those few rows are shuffled. The result is cheap to read again.
+    """
+    joined = checkpoint(joined)
+    timed = joined.where(F.col("best_quali_s").isNotNull())
+    untimed = joined.where(F.col("best_quali_s").isNull()).drop("best_quali_s")
+    slowest = timed.groupBy(*EVENT).agg(F.max("best_quali_s").alias("best_quali_s"))
+    return timed.unionByName(checkpoint(attach(untimed, slowest, EVENT)))
 
 
 def build_weekend(
@@ -75,8 +80,8 @@ def build_weekend(
 
     The join is checkpointed, so the result is cheap to read again, as the form operators do.
     """
-    joined = checkpoint(fill_positions(join_sessions(race, quali, sprint), last_place))
-    return joined if quali is None else fill_lap_times(joined)
+    joined = fill_positions(join_sessions(race, quali, sprint), last_place)
+    return checkpoint(joined) if quali is None else fill_lap_times(joined)
 
 
 def count_filled_values(race: DataFrame, quali: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def count_filled_values(race: DataFrame, quali: DataFrame) -> DataFrame:
     )
     still_missing = F.col("best_quali_s").isNull()
     return (
-        fill_lap_times(checkpoint(gaps))
+        fill_lap_times(gaps)
         .groupBy(*SERIES_SEASON)
         .agg(
             F.count("*").alias("n_rows"),

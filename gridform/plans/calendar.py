@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridform.columns import RACE
 from gridform.operators import coverage, schedule
+from gridform.operators.ranking import latest_events
 from gridform.settings import DEFAULTS, Settings
 from gridform.workspace import Workspace
 
@@ -12,6 +14,11 @@ def schedule_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return schedule.session_slots(Workspace(spark, data_dir, settings).table("event_schedule"))
 
 
+def completed_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the race weekends that the calendars date up to now."""
+    return schedule.completed_events(Workspace(spark, data_dir, settings).calendar, settings.as_of)
+
+
 def expected_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the sessions that should have results by now."""
     return Workspace(spark, data_dir, settings).expected_sessions
@@ -23,6 +30,11 @@ def missing_sessions(spark: SparkSession, data_dir: str, settings: Settings = DE
     return coverage.unstored_sessions(work.expected_sessions, work.raw_sessions())
 
 
+def latest_event(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Name each series' last race with stored rows, which shows how fresh its results are."""
+    return latest_events(Workspace(spark, data_dir, settings).cleaned(RACE))
+
+
 def upcoming_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List this season's races that have not started yet."""
     return schedule.upcoming_events(Workspace(spark, data_dir, settings).table("event_schedule"), settings.as_of)

@@ -43,6 +43,12 @@ def clean_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return append_sessions({kind: work.output(name).read() for kind, name in names.items()})
 
 
+def joined_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Join each race entrant to qualifying and sprint but fill nothing, to see what was really recorded."""
+    work = Workspace(spark, data_dir, settings)
+    return weekend.join_sessions(work.cleaned(RACE), work.cleaned(QUALI), work.cleaned(SPRINT))
+
+
 def weekend_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Join each race entrant to qualifying and sprint and fill the gaps, written to `weekend_table`."""
     work = Workspace(spark, data_dir, settings)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.columns import ENTRANT, NAMES, NUMERIC_FEATURES, QUALI, RACE, SERIES_EVENT, SESSION_WORDS, SPRINT
+from gridform.functions.values import round_half_even
 from gridform.operators import form, ranking
 from gridform.operators.changes import feature_changes
 from gridform.operators.cleaning import clean_results
 from gridform.operators.running import with_row_number
-from gridform.operators.snapshots import form_snapshot
+from gridform.operators.snapshots import form_snapshot, team_snapshot
 from gridform.operators.weekend import build_weekend
 from gridform.settings import DEFAULTS, Settings
 from gridform.sources.store import StoredTable
@@ -68,6 +69,13 @@ def current_form(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return ranked.select("form_rank", *snapshot.columns)
 
 
+def current_team_form(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank every team by points form going into its next race, also those that all drivers have left."""
+    teams = team_snapshot(Workspace(spark, data_dir, settings).history, settings.window)
+    rounded = teams.withColumn("next_team_pts", round_half_even(F.col("next_team_pts")))
+    return with_row_number(rounded, [], [F.desc("next_team_pts"), "team"], "form_rank")
+
+
 def season_end_form(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the form of every season's starters as it stood when that season ended."""
     return form_snapshot(Workspace(spark, data_dir, settings).history, settings.window, ["season"])

@@ -1,9 +1,4 @@
-WITH drivers AS (
-    SELECT * FROM season_end_form QUALIFY season = max(season) OVER (PARTITION BY driver)),
-teams AS (
-    SELECT team, list(event_points ORDER BY season DESC, round_no DESC, event_name DESC) AS totals
-    FROM team_event_totals GROUP BY team)
+WITH drivers AS (SELECT * FROM season_end_form QUALIFY season = max(season) OVER (PARTITION BY driver))
 SELECT row_number() OVER (ORDER BY next_driver_pts DESC, driver) AS form_rank,
-       driver, team, next_driver_pts, next_driver_pos,
-       round_even(list_avg(totals[1:3]) * 100, 0) / 100 AS next_team_pts
-FROM drivers JOIN teams USING (team)
+       driver, team, next_driver_pts, next_driver_pos, t.next_team_pts
+FROM drivers JOIN current_team_form t USING (team)

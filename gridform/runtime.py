@@ -15,9 +15,6 @@ T = TypeVar("T")
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
-# Without this, Spark leaves a skewed join whole when the next step could reuse its partitioning.
-SPLIT_SKEWED_JOINS_OPTION = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,12 +32,6 @@ def build_session(name: str = "gridform", options: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=SESSION_OPTIONS | (options or {})).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split every skewed join, unless the session says otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS_OPTION, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS_OPTION, "true")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext

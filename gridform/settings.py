@@ -81,7 +81,7 @@ class Settings:
     n_folds: int = 3
     booster: Booster = Booster()
     grid: Grid = Grid()
-    parallel_fits: int = 8
+    parallel_fits: int = 12
     files_per_batch: int | None = None
     poll_interval: str | None = None
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridform.operators.frames import append_by_name
+from gridform.operators.skew import attach
 from gridform.sources.versions import VersionedFolder
 
 # With these, commas, quotes, line breaks and outer spaces come back as they were written.
@@ -91,14 +92,9 @@ class StoredTable:
 
         rows = append_by_name(load(part["version"], "rows", schema.names) for part in parts)
         if len(parts) > 1:
-            replaced = (
-                append_by_name(load(part["version"], part["keys_in"], keys) for part in parts[1:])
-                .groupBy(*[F.col(key).alias(f"_{key}") for key in keys])
-                .agg(F.max("_version").alias("_replaced_in"))
-            )
-            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-            outdated = [*same_key, F.col("_version") < F.col("_replaced_in")]
-            rows = rows.join(replaced.hint("rebalance"), outdated, "left_anti")
+            written = append_by_name(load(part["version"], part["keys_in"], keys) for part in parts[1:])
+            replaced = written.groupBy(*keys).agg(F.max("_version").alias("_replaced_in"))
+            rows = attach(rows, replaced, keys, "left_anti", only_if=F.col("_version") < F.col("_replaced_in"))
         return rows.drop("_version")
 
     def unused_folders(self) -> list[str]:

@@ -11,7 +11,6 @@ from gridform.learning.classifier import Classifier
 from gridform.operators import live
 from gridform.operators.ranking import RANKING_COLUMNS, predicted_top
 from gridform.operators.skew import matching
-from gridform.plans.prediction import Trial, model_folder
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.streaming.runner import run_stream
@@ -69,9 +68,9 @@ def live_scoring_stream(spark: SparkSession, data_dir: str, settings: Settings =
     The classifier is the `model` in the output folder; only if there is none is one fitted first.
     """
     work = Workspace(spark, data_dir, settings)
-    folder = model_folder(work)
+    folder = work.model_folder
     if folder.current() is None:
-        Trial.run(work, without_events=work.next_events).classifier.save(folder)
+        work.trial(without_events=work.next_events).classifier.save(folder)
     classifier = Classifier.load(folder)
 
     def rank(features: DataFrame) -> DataFrame:

@@ -9,18 +9,21 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import QUALI, RACE, SPRINT
+from gridform.columns import EVENT, QUALI, RACE, SPRINT
+from gridform.learning.trial import Trial
 from gridform.operators import live, schedule
 from gridform.operators.cleaning import append_sessions, clean_results
 from gridform.operators.form import build_features
 from gridform.operators.live_form import SeasonForm
+from gridform.operators.skew import not_matching
 from gridform.operators.splits import split_by_time
 from gridform.operators.weekend import build_weekend
-from gridform.runtime import new_run_folder, run_together, split_skewed_joins
+from gridform.runtime import new_run_folder, run_together
 from gridform.settings import Settings
 from gridform.sources.schemas import RESULT_TABLES
 from gridform.sources.store import StoredTable
 from gridform.sources.tables import read_table, stream_table
+from gridform.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +35,6 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
-        split_skewed_joins(spark)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
@@ -91,6 +93,11 @@ class Workspace:
         usable = labeled.where(F.col("season") >= self.settings.first_training_season)
         return split_by_time(usable, self.settings.test_share)
 
+    def trial(self, without_events: DataFrame | None = None) -> Trial:
+        """An untuned classifier, fitted on the earlier feature rows. Events to be predicted can be left out."""
+        rows = self.features if without_events is None else not_matching(self.features, without_events, EVENT)
+        return Trial.run(self.split(rows), self.settings.booster)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """The schedule of the loaded seasons."""
@@ -122,6 +129,11 @@ class Workspace:
         log.info("Writing to %s", folder)
         return folder
 
+    @property
+    def model_folder(self) -> VersionedFolder:
+        """Where the classifier is kept."""
+        return VersionedFolder(self.spark, f"{self.out_dir}/model")
+
     def output(self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> StoredTable:
         """An output table, which an earlier run with the same `out_dir` may have written already."""
         return StoredTable(self.spark, f"{self.out_dir}/{name}", partition_by, file_format)
