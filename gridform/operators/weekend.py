@@ -29,7 +29,9 @@ def require_unique_entrants(rows: DataFrame, table: str) -> DataFrame:
     on the partitioning that the join needs anyway.
     """
     filled = has_names() & F.col("season").isNotNull() & F.col("event_name").isNotNull()
-    problem = F.concat(F.lit(f"{table} has an incomplete or repeated key: "), F.to_json(F.struct(*ENTRANT)))
+    # Naming the partition also keeps Spark from moving the join's own null filter ahead of the check.
+    culprit = F.to_json(F.struct(*ENTRANT, F.spark_partition_id().alias("partition")))
+    problem = F.concat(F.lit(f"{table} has an incomplete or repeated key: "), culprit)
     counted = rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*ENTRANT)))
     return counted.where(F.assert_true(filled & (F.col("_copies") == 1), problem).isNull()).drop("_copies")
 

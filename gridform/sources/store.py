@@ -17,6 +17,7 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
     "quoteAll": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
