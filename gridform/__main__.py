@@ -16,6 +16,11 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _event(text: str) -> tuple[int, str]:
+    season, name = text.split(":", 1)
+    return int(season), name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="gridform",
@@ -28,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     add("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     add("--out-dir", help="where the job keeps its tables, models and progress")
     add("--as-of", type=_instant, default=datetime.now(UTC), help="the ISO instant that counts as now")
+    add("--event", type=_event, metavar="SEASON:NAME", help="keep leaderboards and held-out rankings to one event")
     add("--window", type=int, default=DEFAULTS.window, help="how many events form looks back on")
     add("--csv-dir", help="a folder of season CSV files to read in place of the table season_files")
     add("--cache-dir", help="where downloaded seasons are saved")

@@ -5,16 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gridform.plans import calendar, cleaning, dataset, exploration, forecasts, form, live, loading, prediction
+from gridform.plans import calendar, cleaning, dataset, exploration, forecasts, form, live, loading, prediction, refresh
 from gridform.streaming import accuracy, feed, results
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (loading, cleaning, form, calendar, live, dataset, prediction, forecasts, exploration, feed, results, accuracy)
+_BATCH = (loading, cleaning, form, refresh, calendar, live, dataset, prediction, forecasts, exploration)
+_STREAMING = (feed, results, accuracy)
 
 JOBS: dict[str, Job] = {
     name: function
-    for module in _MODULES
+    for module in _BATCH + _STREAMING
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -41,11 +41,6 @@ class Encoder:
         frequent = category_counts(train).where(F.col("n_rows") >= min_rows)
         return cls(tuple(sorted(row.feature_name for row in frequent.select("feature_name").collect())))
 
-    @property
-    def feature_names(self) -> list[str]:
-        """The name of each entry of the vector."""
-        return [*NUMERIC_FEATURES, *self.indicators]
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector as `features`. A name without an indicator sets none."""
         inputs = {f"_{name}": F.coalesce(nan_to_null(name), F.lit(MISSING)) for name in NUMERIC_FEATURES}

@@ -58,7 +58,8 @@ def unstored_sessions(expected: DataFrame, sessions: DataFrame) -> DataFrame:
     """The expected sessions without any row in `sessions`; `whole_event` if the event has none at all."""
     stored = sessions.select(*SESSION).distinct().groupBy(*EVENT).agg(F.collect_set("session_type").alias("types"))
     whole_event = F.col("types").isNull()
-    lacking = expected.join(stored, EVENT, "left").where(whole_event | ~F.array_contains("types", F.col("session_type")))
+    is_stored = F.array_contains("types", F.col("session_type"))
+    lacking = expected.join(stored, EVENT, "left").where(whole_event | ~is_stored)
     return lacking.select(*expected.columns, whole_event.alias("whole_event"))
 
 

@@ -41,6 +41,11 @@ def predicted_top(scored: DataFrame, keys: Sequence[str] = tuple(EVENT), count:
     return _with_percentage(first_rows(scored, keys, [F.desc("probability"), *NAMES], count, "pred_rank"))
 
 
+def predicted_top_with_field_size(scored: DataFrame, size: str) -> DataFrame:
+    """`predicted_top` per event, with the number of scored entrants in column `size`. Reads its input twice."""
+    return predicted_top(scored).join(scored.groupBy(*EVENT).agg(F.count("*").alias(size)), EVENT)
+
+
 def predicted_top_of_latest_event(scored: DataFrame, count: int = TOP_PLACES) -> DataFrame:
     """`predicted_top` for the last event of each series."""
     return _with_percentage(best_of_latest_event(scored, "probability", "pred_rank", count))

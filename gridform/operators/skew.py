@@ -12,6 +12,9 @@ HOT_GROUP_ROWS_OPTION = "spark.gridform.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
 MAX_HOT_GROUPS = 10_000
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_BROADCAST_ROW = 64
+
 SLICE = "_slice"
 
 
@@ -41,6 +44,24 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def touched_by(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that share a key with a batch, found without shuffling the table if possible.
+
+    The batch's keys are measured and broadcast if they fit; those of a large backlog are joined as usual.
+    If the season is among them, the files of other seasons are not read at all.
+    """
+    wanted = batch.select(*keys).distinct()
+    key_bytes = F.octet_length(F.concat_ws("", *keys)) + BYTES_PER_BROADCAST_ROW
+    measures = [F.sum(key_bytes).alias("size")]
+    if "season" in keys:
+        measures.append(F.collect_set("season").alias("seasons"))
+    measured = wanted.agg(*measures).first()
+    if "season" in keys:
+        rows = rows.where(F.col("season").isin(measured.seasons))
+    fits = (measured.size or 0) <= MAX_BROADCAST_BYTES
+    return attach(rows, F.broadcast(wanted) if fits else wanted, keys, "left_semi")
+
+
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary groups and those of hot groups, or None if no group is hot.
 
@@ -50,10 +71,10 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     """
     threshold = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_OPTION, str(HOT_GROUP_ROWS)))
     large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > threshold)
-    if large.isEmpty():
+    hot = checkpoint(large.orderBy(F.desc("_size")).limit(MAX_HOT_GROUPS).select(*keys))
+    if hot.isEmpty():
         return rows, None
-    hot = F.broadcast(checkpoint(large.orderBy(F.desc("_size")).limit(MAX_HOT_GROUPS).select(*keys)))
-    return attach(rows, hot, keys, "left_anti"), attach(rows, hot, keys, "left_semi")
+    return attach(rows, F.broadcast(hot), keys, "left_anti"), attach(rows, F.broadcast(hot), keys, "left_semi")
 
 
 def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

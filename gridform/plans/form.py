@@ -1,21 +1,16 @@
 """Jobs that work out form: going into every race, and as it stands now."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import ENTRANT, NAMES, NUMERIC_FEATURES, QUALI, RACE, SERIES_EVENT, SESSION_WORDS, SPRINT
+from gridform.columns import ENTRANT, NAMES, SERIES_EVENT
 from gridform.functions.values import round_half_even
 from gridform.operators import form, ranking
-from gridform.operators.changes import feature_changes
-from gridform.operators.cleaning import clean_results
 from gridform.operators.running import with_row_number
 from gridform.operators.snapshots import form_snapshot, team_snapshot
-from gridform.operators.weekend import build_weekend
 from gridform.settings import DEFAULTS, Settings
-from gridform.sources.store import StoredTable
 from gridform.workspace import Workspace
 
 SWEPT_WINDOWS = (1, 2, 3, 5, 10)
@@ -47,7 +42,8 @@ def track_affinity(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def event_form_leaderboard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the entrants of every event by the form they brought, beside the points they then scored."""
-    return ranking.form_leaderboard(_formed(spark, data_dir, settings))
+    work = Workspace(spark, data_dir, settings)
+    return ranking.form_leaderboard(form.with_form(work.history, settings.window).where(work.in_chosen_event))
 
 
 def latest_event_form_top5(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,40 +83,3 @@ def form_window_sweep(
     """Compare window lengths by how well a driver's points form foretells the next result."""
     errors = form.form_errors_by_window(Workspace(spark, data_dir, settings).history, lengths)
     return errors.where(F.col("season") >= settings.first_training_season)
-
-
-def feature_table_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, since: datetime | None = None
-) -> DataFrame:
-    """Merge the results loaded `since` an instant into the stored features, `refreshed_features`.
-
-    By default that is the start of the current quarter. If the table is not there yet, it is first built
-    from the results loaded before then. `change_type` tells what a refresh last did to each row.
-    """
-    work = Workspace(spark, data_dir, settings)
-    arrived = F.col("loaded_at") >= F.lit(since or _quarter_start(settings.as_of))
-    table = work.output("refreshed_features", ["season"])
-    if not table.exists():
-        earlier = [clean_results(work.raw(kind).where(work.in_loaded_seasons & ~arrived), kind) for kind in SESSION_WORDS]
-        table.replace(_stored_features(build_weekend(*earlier), settings).withColumn("change_type", F.lit("unchanged")))
-    first_touched = work.raw_sessions().where(work.in_loaded_seasons & arrived).agg(F.min("season")).first()[0]
-    if first_touched is not None:
-        _merge_features(work, table, first_touched)
-    return table.read()
-
-
-def _quarter_start(moment: datetime) -> datetime:
-    moment = moment.astimezone(UTC)
-    return datetime(moment.year, moment.month - (moment.month - 1) % 3, 1, tzinfo=UTC)
-
-
-def _stored_features(weekend: DataFrame, settings: Settings) -> DataFrame:
-    return form.build_features(weekend, settings.window).select(*ENTRANT, *NUMERIC_FEATURES, "top5")
-
-
-def _merge_features(work: Workspace, table: StoredTable, first_season: int) -> None:
-    """Write the features that differ from the stored ones. Form only looks back, so earlier seasons stay."""
-    open_seasons = F.col("season") >= first_season
-    weekend = build_weekend(work.cleaned(RACE), work.cleaned(QUALI).where(open_seasons), work.cleaned(SPRINT))
-    fresh = _stored_features(weekend, work.settings).where(open_seasons)
-    table.upsert(feature_changes(table.read().where(open_seasons), fresh), ENTRANT)

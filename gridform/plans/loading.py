@@ -40,7 +40,7 @@ def _load(work: Workspace) -> SeasonLoad:
     cache = _saved_seasons(work)
     return load_seasons(
         work.calendar,
-        _cached_files(work),
+        spread(_cached_files(work)),
         cache.read() if cache.exists() else None,
         work.table("session_fetches"),
         work.settings.first_sprint_season,
@@ -87,7 +87,8 @@ def stale_cache_sessions(spark: SparkSession, data_dir: str, settings: Settings
 def session_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flatten each season's last download into result rows, written to `downloaded_results`."""
     work = Workspace(spark, data_dir, settings)
-    rows = downloads.downloaded_rows(downloads.latest_calls(work.table("session_fetches")))
+    fetches = work.table("session_fetches")
+    rows = downloads.downloaded_rows(downloads.latest_calls(fetches), fetches)
     return work.publish("downloaded_results", rows, BY_SESSION_AND_SEASON)
 
 
@@ -97,10 +98,11 @@ def season_download(spark: SparkSession, data_dir: str, settings: Settings = DEF
     Returns one row per season with the outcome and the number of rows that were read back from the files.
     """
     work = Workspace(spark, data_dir, settings)
-    calls = downloads.latest_calls(work.table("session_fetches"))
-    outcomes = checkpoint(downloads.run_outcomes(calls))
+    fetches = work.table("session_fetches")
+    calls = downloads.latest_calls(fetches)
+    outcomes = downloads.run_outcomes(calls)
     cache = _saved_seasons(work)
-    cache.upsert(downloads.rows_to_save(downloads.downloaded_rows(calls), outcomes), SERIES_SEASON)
+    cache.upsert(downloads.rows_to_save(downloads.downloaded_rows(calls, fetches), outcomes), SERIES_SEASON)
     on_disk = cache.read().groupBy(*SERIES_SEASON).agg(F.count("*").alias("rows_written"))
     written = on_disk.withColumn("outcome", F.lit(downloads.SAVED))
     report = outcomes.join(written, [*SERIES_SEASON, "outcome"], "left").fillna(0, ["rows_written"])
@@ -116,7 +118,8 @@ def season_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     work = Workspace(spark, data_dir, settings)
     load = _load(work)
     rows = work.publish("loaded_results", load.rows.withColumn("is_current", work.is_current), ["season"])
-    _saved_seasons(work).upsert(load.worth_saving, SERIES_SEASON)
+    downloaded = rows.where(F.col("origin") == "download").drop("origin", "is_current")
+    _saved_seasons(work).upsert(downloads.rows_to_save(downloaded, load.outcomes), SERIES_SEASON)
     work.output("load_counts").replace(coverage.load_counts(rows, settings.current_season))
     return rows
 

@@ -55,6 +55,7 @@ class Settings:
             takes a new folder under `spark.checkpoint.dir`.
         csv_dir: A folder of season CSV files, read in place of the `season_files` table.
         cache_dir: Where downloaded seasons are saved; by default `season_cache` in `out_dir`.
+        event: A season and event name that leaderboards and held-out rankings keep to.
         window: How many events form looks back on.
         first_season: The first season that is loaded.
         first_training_season: The first season a model sees; earlier ones only warm up the form.
@@ -73,6 +74,7 @@ class Settings:
     out_dir: str | None = None
     csv_dir: str | None = None
     cache_dir: str | None = None
+    event: tuple[int, str] | None = None
     window: int = 3
     first_season: int = 2018
     first_training_season: int = 2019

@@ -8,6 +8,7 @@ from gridform.functions.times import micros_to_seconds
 from gridform.functions.values import empty_to_null, entry_count, nan_to_null
 from gridform.operators.running import with_running_total
 from gridform.operators.skew import attach, matching
+from gridform.runtime import checkpoint
 
 # What marks an error as the service's rate limit: "calls/h" as written, or "limit" in any case.
 RATE_LIMIT_PATTERN = "calls/h|(?i:limit)"
@@ -16,15 +17,20 @@ SAVED = "saved"
 
 
 def latest_calls(fetches: DataFrame) -> DataFrame:
-    """The calls of each season's last run, once each, however that run ended."""
+    """The calls of each season's last run, however that ended: once each, with `n_entries` for their entries."""
+    calls = fetches.withColumn("n_entries", entry_count()).drop("entries")
     last_runs = fetches.groupBy(*SERIES_SEASON).agg(F.max("run_id").alias("run_id"))
-    return attach(fetches, last_runs, [*SERIES_SEASON, "run_id"], "left_semi").dropDuplicates(["fetch_id"])
+    return checkpoint(attach(calls, last_runs, [*SERIES_SEASON, "run_id"], "left_semi").dropDuplicates(["fetch_id"]))
 
 
-def downloaded_rows(calls: DataFrame) -> DataFrame:
-    """One row per entry of the calls that worked, stamped with its event and numbered as in a season file."""
-    answered = calls.where(F.col("error_text").isNull()).select(*SEASON_FILE, "fetch_id", "event_name", "entries")
-    placed = with_running_total(answered, SEASON_FILE, ["fetch_id"], entry_count(), before="earlier")
+def downloaded_rows(calls: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row per entry of the `latest_calls` that worked, stamped with its event and numbered as in a file.
+
+    The numbering works on the bare calls, so the bulky entries go through a single shuffle.
+    """
+    answered = calls.where(F.col("error_text").isNull()).select(*SEASON_FILE, "fetch_id", "event_name", "n_entries")
+    numbered = with_running_total(answered, SEASON_FILE, ["fetch_id"], F.col("n_entries"), before="earlier")
+    placed = fetches.select("fetch_id", "entries").dropDuplicates(["fetch_id"]).join(numbered, "fetch_id")
     entry = F.col("entry")
     return placed.select("*", F.posexplode("entries").alias("index", "entry")).select(
         *SEASON_FILE,
@@ -41,10 +47,10 @@ def downloaded_rows(calls: DataFrame) -> DataFrame:
 
 
 def run_outcomes(calls: DataFrame) -> DataFrame:
-    """Judge each run: 'stopped' by the rate limit, 'saved' with race and qualifying rows, or 'incomplete'."""
+    """Judge `latest_calls` per run: 'stopped' by the rate limit, 'saved' with race and qualifying, or 'incomplete'."""
     worked = F.col("error_text").isNull()
     row_counts = {
-        f"{word}_rows": F.sum(F.when(worked & (F.col("session_type") == kind), entry_count()).otherwise(0))
+        f"{word}_rows": F.sum(F.when(worked & (F.col("session_type") == kind), F.col("n_entries")).otherwise(0))
         for kind, word in SESSION_WORDS.items()
     }
     outcome = (

@@ -36,6 +36,7 @@ def _results(position: str) -> StructType:
 
 
 RESULT_TABLES = {session_type: f"{word}_results" for session_type, word in SESSION_WORDS.items()}
+OPTIONAL_TABLES = {"sprint_results", "season_files"}
 
 SCHEMAS = {
     "race_results": _results("finish_pos"),

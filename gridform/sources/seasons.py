@@ -10,16 +10,16 @@ from gridform.functions.values import has_names
 from gridform.operators.coverage import cache_status
 from gridform.operators.skew import attach, matching, not_matching
 from gridform.runtime import checkpoint
-from gridform.sources.downloads import downloaded_rows, latest_calls, rows_to_save, run_outcomes
+from gridform.sources.downloads import downloaded_rows, latest_calls, run_outcomes
 from gridform.sources.season_csv import parse_rows
 
 
 @dataclass(frozen=True)
 class SeasonLoad:
-    """The loaded `rows`, each with its `origin`, and those of them that are `worth_saving` to the cache."""
+    """The loaded `rows`, each with its `origin`, and the `outcomes` of the downloads among them."""
 
     rows: DataFrame
-    worth_saving: DataFrame
+    outcomes: DataFrame
 
 
 def load_seasons(
@@ -45,9 +45,9 @@ def load_seasons(
     if saved is not None:
         cached = cached.unionByName(matching(saved, complete, SERIES_SEASON))
     calls = latest_calls(matching(fetches, status.where(~F.col("is_complete")), SERIES_SEASON))
-    downloaded = downloaded_rows(calls)
+    downloaded = downloaded_rows(calls, fetches)
     rows = cached.withColumn("origin", F.lit("cache")).unionByName(downloaded.withColumn("origin", F.lit("download")))
-    return SeasonLoad(rows, rows_to_save(downloaded, run_outcomes(calls)))
+    return SeasonLoad(rows, run_outcomes(calls))
 
 
 def as_raw_results(rows: DataFrame, schedule: DataFrame) -> DataFrame:

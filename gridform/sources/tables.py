@@ -13,7 +13,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from gridform.sources.schemas import SCHEMAS
+from gridform.sources.schemas import OPTIONAL_TABLES, SCHEMAS
+from gridform.sources.versions import path_exists
 
 
 class SchemaError(ValueError):
@@ -21,8 +22,11 @@ class SchemaError(ValueError):
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with whatever columns its files have."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """A table with whatever columns its files have; an optional table that is absent has no rows."""
+    path = f"{data_dir}/{table}.parquet"
+    if table in OPTIONAL_TABLES and not path_exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS[table])
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridform.columns import RACE
+from gridform.columns import EVENT, RACE
 from gridform.operators.forecasts import (
     FORECAST_KEY,
     FORECASTER_SEASON,
@@ -11,9 +11,10 @@ from gridform.operators.forecasts import (
     standing_forecasts,
 )
 from gridform.operators.metrics import CELLS, confusion_scores
+from gridform.operators.skew import touched_by
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
-from gridform.streaming.runner import in_seasons_of, run_stream
+from gridform.streaming.runner import run_stream
 from gridform.workspace import Workspace
 
 
@@ -29,8 +30,8 @@ def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Setti
     table = work.output("forecast_accuracy")
 
     def recount(standing: DataFrame) -> None:
-        judged.upsert(label_forecasts(standing, labels), FORECAST_KEY)
-        counts = confusion_scores(in_seasons_of(judged.read(), standing), FORECASTER_SEASON)
+        judged.upsert(label_forecasts(standing, touched_by(standing, labels, EVENT)), FORECAST_KEY)
+        counts = confusion_scores(touched_by(standing, judged.read(), FORECASTER_SEASON), FORECASTER_SEASON)
         table.upsert(counts.select(*FORECASTER_SEASON, *CELLS, "accuracy"), FORECASTER_SEASON)
 
     run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), recount)

@@ -9,7 +9,7 @@ from gridform.columns import EVENT, SESSION
 from gridform.functions.values import has_names
 from gridform.learning.classifier import Classifier
 from gridform.operators import live
-from gridform.operators.ranking import RANKING_COLUMNS, predicted_top
+from gridform.operators.ranking import RANKING_COLUMNS, predicted_top_with_field_size
 from gridform.operators.skew import matching
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
@@ -74,8 +74,7 @@ def live_scoring_stream(spark: SparkSession, data_dir: str, settings: Settings =
     classifier = Classifier.load(folder)
 
     def rank(features: DataFrame) -> DataFrame:
-        scored = checkpoint(classifier.score(features))
-        fields = scored.groupBy(*EVENT).agg(F.count("*").alias("n_entrants"))
-        return predicted_top(scored).join(fields, EVENT).select("series_id", *EVENT, *RANKING_COLUMNS, "n_entrants")
+        picks = predicted_top_with_field_size(checkpoint(classifier.score(features)), "n_entrants")
+        return picks.select("series_id", *EVENT, *RANKING_COLUMNS, "n_entrants")
 
     return _follow_next_races(work, "live_rankings", work.history, rank)

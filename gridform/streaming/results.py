@@ -8,12 +8,12 @@ from gridform.functions.values import has_names
 from gridform.operators import snapshots
 from gridform.operators.cleaning import SESSION_VALUES, append_sessions, clean_results
 from gridform.operators.frames import newest
-from gridform.operators.skew import matching
+from gridform.operators.skew import touched_by
 from gridform.operators.weekend import WEEKEND_COLUMNS, build_weekend, fill_positions, join_sessions
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.sources.schemas import RESULT_TABLES
-from gridform.streaming.runner import in_seasons_of, run_stream
+from gridform.streaming.runner import run_stream
 from gridform.workspace import Workspace
 
 
@@ -32,7 +32,7 @@ def weekend_table_stream(spark: SparkSession, data_dir: str, settings: Settings
 
     def rebuild_events(changed: DataFrame) -> None:
         sessions.upsert(changed, result_key)
-        rows = checkpoint(matching(in_seasons_of(sessions.read(), changed), changed, EVENT))
+        rows = checkpoint(touched_by(changed, sessions.read(), EVENT))
         parts = [rows.where(F.col("session_type") == kind).select(*values[kind].columns) for kind in values]
         table.upsert(build_weekend(*parts).select(*WEEKEND_COLUMNS), EVENT)
 
@@ -54,12 +54,12 @@ def current_form_stream(spark: SparkSession, data_dir: str, settings: Settings =
     table = work.output("streamed_form")
 
     def rewrite_drivers(races: DataFrame) -> None:
-        history.upsert(fill_positions(join_sessions(races, None, sprint)), ENTRANT)
+        history.upsert(fill_positions(join_sessions(races, None, touched_by(races, sprint, EVENT))), ENTRANT)
         results, affected = history.read(), races.select("driver")
         if table.exists():
-            affected = affected.unionByName(matching(table.read(), races, ["team"]).select("driver"))
-        drivers = checkpoint(snapshots.driver_snapshot(matching(results, affected, ["driver"]), settings.window))
-        teams = snapshots.team_snapshot(matching(results, drivers, ["team"]), settings.window)
+            affected = affected.unionByName(touched_by(races, table.read(), ["team"]).select("driver"))
+        drivers = checkpoint(snapshots.driver_snapshot(touched_by(affected, results, ["driver"]), settings.window))
+        teams = snapshots.team_snapshot(touched_by(drivers, results, ["team"]), settings.window)
         table.upsert(snapshots.combine_snapshots(drivers, teams), ["driver"])
 
     races = clean_results(work.stream(RESULT_TABLES[RACE]).where(work.in_loaded_seasons), RACE).drop("status")

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridform.runtime import checkpoint
@@ -29,7 +28,8 @@ def run_stream(
 
     writers = {"updates": updates.writeStream.outputMode("update").foreachBatch(on_batch)}
     if quarantined is not None:
-        writers["quarantine"] = quarantined.writeStream.option("path", f"{work.out_dir}/quarantine/{name}").format("parquet")
+        folder = f"{work.out_dir}/quarantine/{name}"
+        writers["quarantine"] = quarantined.writeStream.format("parquet").option("path", folder)
     running: list[StreamingQuery] = []
     try:
         for part, writer in writers.items():
@@ -46,9 +46,3 @@ def _start(work: Workspace, name: str, writer: DataStreamWriter) -> StreamingQue
     interval = work.settings.poll_interval
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{work.out_dir}/progress/{name}").start()
-
-
-def in_seasons_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the few seasons that a batch touches, as a filter that skips the files of all others."""
-    seasons = [row.season for row in batch.select("season").distinct().collect()]
-    return rows.where(F.col("season").isin(seasons))

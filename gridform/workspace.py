@@ -15,6 +15,7 @@ from gridform.operators import live, schedule
 from gridform.operators.cleaning import append_sessions, clean_results
 from gridform.operators.form import build_features
 from gridform.operators.live_form import SeasonForm
+from gridform.operators.ranking import is_event
 from gridform.operators.skew import not_matching
 from gridform.operators.splits import split_by_time
 from gridform.operators.weekend import build_weekend
@@ -60,6 +61,11 @@ class Workspace:
         """Whether a row belongs to the current season rather than to history."""
         return F.col("season") == self.settings.current_season
 
+    @property
+    def in_chosen_event(self) -> Column:
+        """Whether a row belongs to the event that the settings name; true for all rows if they name none."""
+        return is_event(*self.settings.event) if self.settings.event else F.lit(True)
+
     def raw(self, session_type: str) -> DataFrame:
         """The stored results of one session type, of all seasons."""
         return self.table(RESULT_TABLES[session_type])

@@ -17,7 +17,7 @@ NAN = float("nan")
 SEASONS = (2017, 2018, 2019, 2020, 2023, 2024, 2025, 2026)
 
 # The last two sort one way by code point and the other way in UTF-16.
-DRIVERS = ["Ann", "ann", "Ann ", 'Bo "B" Lee', "Cy, Jr.", "Zoë", "Zoë", "D/E", "Ａ", "\U0001f3ce"]
+DRIVERS = ["Ann", "ann", "Ann ", 'Bo "B" Lee', "Cy, Jr.", "Zoë", "Zoe\u0308", "D/E", "\uff21", "\U0001f3ce"]
 TEAMS = ["Privateer", "Privateer", "Privateer", "Red, Ltd.", "Équipe", " Blue"]
 STATUSES = ["Finished"] * 3 + ["+1 Lap", "ENGINE", "Gearbox", "Water leak", "Spun off", "Debris", "debris", "", None]
 LAPS = [
@@ -32,6 +32,7 @@ LAPS = [
     "",
     None,
 ]
+LAP_MICROS = [None, None, 91_471_000, 69_500_001, 100_000_000]
 FORMATS = ["conventional", "conventional", "sprint", "SPRINT_qualifying", "Sprint", "testing", "Testing", None]
 ERRORS = [None] * 20 + ["Timed out\n  twice", "9 calls/h", "9 CALLS/H", "Bad deLIMITer", ""]
 CSV_HEADER = ["FullName", "TeamName", "Position", "GridPosition", "Q1", "Q2", "Q3", "Status", "Points", "EventName"]
@@ -98,7 +99,7 @@ class _Maker(random.Random):
     def entries(self, field: list[dict]) -> list | None:
         listed = [
             {**names, "pos": self.position(), **self.outcome()}
-            | {lap: self.choice([None, None, 91_471_000, 69_500_001, 100_000_000]) for lap in ("q1_us", "q2_us", "q3_us")}
+            | {lap: self.choice(LAP_MICROS) for lap in ("q1_us", "q2_us", "q3_us")}
             for names in self.choices(field, k=len(field))
         ]
         return self.choice([listed] * 6 + [[*listed, None], [{"driver": "", "team": "Privateer"}], [], None])

@@ -64,7 +64,8 @@ def test_running_totals(sliced, keys):
     def weight(among, name):
         return sum(row[2] for row in among if not keys or row[0] == name)
 
-    found = with_running_total(sliced.createDataFrame(rows, SCHEMA), keys, [F.desc("step")], F.col("lane"), "sum", "all")
+    frame = sliced.createDataFrame(rows, SCHEMA)
+    found = with_running_total(frame, keys, [F.desc("step")], F.col("lane"), "sum", "all")
     expected = [(step, weight(rows[step + 1 :], name), weight(rows, name)) for name, step, _, _ in rows]
     assert tuples(found, "step", "sum", "all") == expected
 
@@ -122,3 +123,11 @@ def test_no_task_gets_the_whole_hot_key(lopsided, operator):
 def test_repeated_keys_are_thinned_out_before_the_shuffle(lopsided):
     before_shuffle = final_plan(newest(lopsided, ["key"], ["id"])).split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+@pytest.mark.parametrize(("n_keys", "join"), [(10, "BroadcastHashJoin"), (500, "SortMergeJoin")])
+def test_the_keys_of_a_batch_are_broadcast_only_if_they_fit(lopsided, monkeypatch, n_keys, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    found = skew.touched_by(lopsided.where(F.col("id") < n_keys), lopsided, ["id"])
+    assert join in final_plan(found)
+    assert found.count() == n_keys

@@ -97,7 +97,7 @@ def test_the_first_trees_of_a_model_are_a_shorter_model_whatever_the_input_order
     booster = replace(SMALL.booster, subsample=0.8)
     cut = Classifier.fit(train, booster).first_trees(2)
     short = Classifier.fit(train.repartition(3).sortWithinPartitions("grid_pos"), replace(booster, n_trees=2))
-    assert tuples(cut.score(train), "result_id", "probability") == tuples(short.score(train), "result_id", "probability")
+    assert tuples(cut.score(train)) == tuples(short.score(train))
 
 
 def test_fitting_needs_rows(train):
@@ -136,7 +136,8 @@ def test_each_season_is_scored_by_a_model_of_earlier_ones(spark, odd_dir, featur
         own = rows[rows.season == season]
         assert (line.n_train, line.n_test, line.n_positive) == ((rows.season < season).sum(), len(own), own.top5.sum())
         assert line.grid_auc == pytest.approx(roc_area(own.top5, -own.grid_pos))
-    scored = Classifier.fit(features.where("season < 2024"), SMALL.booster).score(features.where("season = 2024")).toPandas()
+    model = Classifier.fit(features.where("season < 2024"), SMALL.booster)
+    scored = model.score(features.where("season = 2024")).toPandas()
     assert report.roc_auc[2024] == pytest.approx(roc_area(scored.top5, scored.probability))
     assert report.accuracy[2024] == pytest.approx((scored.top5 == scored.predicted).mean())
 
@@ -191,8 +192,8 @@ def test_live_prediction_ranks_what_the_saved_model_scores(spark, odd_dir, tmp_p
 
 
 def test_series_that_cannot_be_predicted_are_reported(spark, tmp_path):
-    race = {"season": 2025, "round_no": 9, "session5_date": "2025-09-14 15:00:00+00:00"}
-    schedule = [race | {"series_id": 1, "event_name": "Zeta"}, race | {"series_id": 2, "event_name": "Ås", "season": 2024}]
+    race = {"round_no": 9, "event_name": "Zeta", "session5_date": "2025-09-14 15:00:00+00:00"}
+    schedule = [race | {"series_id": 1, "season": 2025}, race | {"series_id": 2, "season": 2024}]
     tables = made_up.odd_tables() | {"event_schedule": schedule, "live_sessions": []}
     data_dir = made_up.write_tables(tmp_path / "in", tables)
     assert prediction.live_prediction(spark, data_dir, replace(SMALL, out_dir=tmp_path)).isEmpty()

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridform import Settings, StoredTable
-from gridform.plans import cleaning, exploration, forecasts, form, loading
+from gridform.plans import cleaning, exploration, forecasts, loading
+from gridform.plans.refresh import feature_table_refresh
 from gridform.sources import season_csv
 from gridform.sources.schemas import RESULT_TABLES, SCHEMAS
 from gridform.sources.tables import SchemaError, conform
@@ -21,6 +22,17 @@ def written(spark, folder, name):
     return StoredTable(spark, folder / name).read()
 
 
+def stop(*arguments):
+    raise InterruptedError
+
+
+def test_the_sprint_table_may_be_absent(spark, tmp_path):
+    tables = made_up.odd_tables()
+    for name in ("race_results", "quali_results"):
+        made_up.write_rows(tmp_path, name, tables[name])
+    assert set(tuples(cleaning.weekend_table(spark, tmp_path), "sprint_points")) == {(0.0,)}
+
+
 def test_absent_optional_columns_become_typed_nulls(spark):
     rows = spark.createDataFrame([(1, 1, 2024, 1, "Zeta", "A", "X", 25)], f"{RESULT_KEYS}, points int")
     found = conform(rows, SCHEMAS["race_results"], "race_results")
@@ -98,9 +110,6 @@ def test_the_second_load_takes_sound_downloads_from_the_cache(spark, downloads_d
 
 
 def test_a_download_that_stops_before_its_commit_saves_nothing(spark, downloads_dir, tmp_path, monkeypatch):
-    def stop(*arguments):
-        raise InterruptedError
-
     settings = Settings(cache_dir=tmp_path / "cache")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(VersionedFolder, "commit", stop)
@@ -155,13 +164,20 @@ def test_a_merge_writes_only_the_seasons_that_it_delivers(spark, odd_dir, tmp_pa
     assert merged == {"season=2024", "season=2025"}
 
 
-def test_refreshing_again_writes_no_rows(spark, data_root, tmp_path):
-    data_dir, since = data_root / "sf0.001", datetime(2023, 6, 1, tzinfo=UTC)
-    first, second = (form.feature_table_refresh(spark, data_dir, Settings(out_dir=tmp_path), since) for _ in range(2))
-    assert tuples(first) == tuples(second)
-    assert not list(tmp_path.glob("refreshed_features/000003/rows/season=*"))
-    features = second.drop("change_type")
+def test_refreshes_follow_arrivals_through_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
+    tables, september = made_up.odd_tables(), datetime(2025, 9, 1, tzinfo=UTC)
+    early = {name: [row for row in tables[name] if row["loaded_at"] < september] for name in RESULT_TABLES.values()}
+    data_dir, settings = made_up.write_tables(tmp_path / "in", early), Settings(out_dir=tmp_path)
+    feature_table_refresh(spark, data_dir, settings)
+
+    made_up.write_tables(tmp_path / "in", tables)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("gridform.plans.refresh.feature_changes", stop)
+        feature_table_refresh(spark, data_dir, settings)
+    resumed, repeated = (feature_table_refresh(spark, data_dir, settings) for _ in range(2))
+    features = resumed.drop("change_type")
     assert_same_table(features.toArrow(), run_sql(data_dir, "feature_table").select(features.columns))
+    assert set(repeated.inputFiles()) == set(resumed.inputFiles())
 
 
 def test_the_review_writes_its_side_tables(spark, odd_dir, tmp_path):

@@ -59,7 +59,9 @@ def test_ranking_breaks_ties_by_name(scored):
 
 @pytest.mark.parametrize(("n_rows", "n_test"), [(1, 1), (5, 1), (11, 3), (35, 7)])
 def test_the_last_fifth_rounded_up_is_held_out(cluster_like, n_rows, n_test):
-    rows = cluster_like.range(n_rows).selectExpr("2024 AS season", "1 AS round_no", "'Zeta' AS event_name", "id AS result_id")
+    rows = cluster_like.range(n_rows).selectExpr(
+        "2024 AS season", "1 AS round_no", "'Zeta' AS event_name", "id AS result_id"
+    )
     held_out = split_by_time(rows).where("split_name = 'test'")
     assert tuples(held_out, "result_id") == [(number,) for number in range(n_rows - n_test, n_rows)]
 

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
 import pytest
 
 from gridform import Settings, StoredTable
@@ -56,6 +57,14 @@ def test_the_command_line_stores_and_prints_a_result(spark, odd_dir, tmp_path, c
     assert_same_table(StoredTable(spark, tmp_path).read().toArrow(), run_sql(odd_dir, "next_event"))
 
 
+def test_a_leaderboard_can_be_kept_to_one_event(spark, odd_dir, tmp_path):
+    everything = run_sql(odd_dir, "event_form_leaderboard")
+    name = min(everything.filter(pc.field("season") == 2024)["event_name"].to_pylist())
+    main(["event_form_leaderboard", odd_dir, "--event", f"2024:{name}", "--save-as", str(tmp_path)])
+    expected = everything.filter((pc.field("season") == 2024) & (pc.field("event_name") == name))
+    assert_same_table(StoredTable(spark, tmp_path).read().toArrow(), expected)
+
+
 def test_the_session_join_shuffles_each_table_once_and_reads_only_what_it_needs(cluster_like, data_root):
     cluster_like.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = final_plan(JOBS["joined_sessions"](cluster_like, data_root / "sf0.001"))

@@ -12,6 +12,7 @@ from gridform import StoredTable
 from tests.helpers import tuples
 
 SCHEMA = "season int, name string, points double"
+AWKWARD_CHARACTERS = st.sampled_from(',"\\\r\n\t #\'é棄\U0001f3ce\ufeff\x00')
 
 
 @pytest.fixture(params=["parquet", "csv"])
@@ -80,7 +81,7 @@ def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.sampled_from(',"\\\r\n\t #\'é棄\U0001f3ce﻿\x00') | st.characters(codec="utf-8")), min_size=40))
+@given(st.lists(st.text(AWKWARD_CHARACTERS | st.characters(codec="utf-8")), min_size=40))
 @example(["", " ", "a\r\nb", "\r", '""', "\\", '\\"', "null", "NaN", "\\N", "x" * 100_000])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     table = StoredTable(spark, tmp_path_factory.mktemp("csv"), file_format="csv")

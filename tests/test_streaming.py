@@ -64,7 +64,8 @@ def test_a_newer_snapshot_without_names_empties_its_session(spark, tmp_path):
     settings = Settings(out_dir=tmp_path / "out")
     for number, (driver, expected) in enumerate([("A", [("A",)]), ("", [])]):
         snapshot = event | {"snapshot_id": number, "session_type": "Q", "published_at": settings.as_of}
-        made_up.write_rows(data_dir, "live_sessions", [snapshot | {"entries": [{"driver": driver, "team": "X"}]}], str(number))
+        snapshot["entries"] = [{"driver": driver, "team": "X"}]
+        made_up.write_rows(data_dir, "live_sessions", [snapshot], f"delivery-{number}")
         for job in (live_ingest_stream, live_feature_stream):
             assert tuples(job(spark, data_dir, settings), "driver") == expected
     assert tuples(spark.read.parquet(f"{settings.out_dir}/quarantine/live_results"), "snapshot_id") == [(1,)]
