@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridform.columns import EVENT_ORDER, NAMES, NUMERIC_FEATURES, ROW_ORDER, SERIES_EVENT
 from gridform.operators.form import fill_driver_form, fill_team_form, team_event_totals, with_score
 from gridform.operators.rolling import closing_means
-from gridform.operators.skew import attach
+from gridform.operators.skew import attach, touched_by
 from gridform.runtime import checkpoint, run_together
 
 _TEAM, _DRIVER, _TRACK = ["team"], ["driver"], ["driver", "event_name"]
@@ -20,7 +20,7 @@ _TEAM, _DRIVER, _TRACK = ["team"], ["driver"], ["driver", "event_name"]
 
 @dataclass(frozen=True)
 class SeasonForm:
-    """The form of every team, driver and track visit through one season.
+    """The form of teams, drivers and their track visits through one season.
 
     Each table has a row for the form a name brought into the season and one for each round it raced,
     valid for the rounds after `_after` up to and including `_through`; null means no limit. A hot name
@@ -32,17 +32,32 @@ class SeasonForm:
     tracks: DataFrame
 
     @classmethod
-    def from_history(cls, weekend: DataFrame, season: int, window: int = 3) -> SeasonForm:
-        """Condense a weekend table, which is read three times, for races of `season`."""
-        history = weekend.where(F.col("season") <= season)
-        totals, scored = team_event_totals(history), with_score(history)
-        tables = [
-            (totals, _TEAM, EVENT_ORDER, {"team_form_pts": "event_points", "team_form_pos": "mean_pos"}),
-            (scored, _DRIVER, ROW_ORDER, {"driver_form_pts": "score", "driver_form_pos": "place"}),
-            (scored, _TRACK, ROW_ORDER, {"track_pts": "score", "track_pos": "place"}),
-        ]
-        steps = [partial(checkpoint, _form_by_round(*table, season, window)) for table in tables]
-        return cls(*run_together(weekend.sparkSession, steps))
+    def from_history(cls, weekend: DataFrame, season: int, races: DataFrame, window: int = 3) -> SeasonForm:
+        """Condense a weekend table, which is read three times, for `races` of `season`.
+
+        `races` has the column `event_name`, and `driver` and `team` if the entrants are known already.
+        The history of all other names is left out.
+        """
+        history = with_score(weekend.where(F.col("season") <= season))
+
+        def condense(keys: Sequence[str], prefix: str) -> DataFrame:
+            known = [key for key in keys if key in races.columns]
+            rows = touched_by(races, history, known) if known else history
+            order, means = ROW_ORDER, {f"{prefix}_pts": "score", f"{prefix}_pos": "place"}
+            if keys == _TEAM:
+                rows = team_event_totals(rows).withColumnsRenamed({"event_points": "score", "mean_pos": "place"})
+                order = EVENT_ORDER
+            return checkpoint(_form_by_round(rows, keys, order, means, season, window))
+
+        tables = [(_TEAM, "team_form"), (_DRIVER, "driver_form"), (_TRACK, "track")]
+        return cls(*run_together(weekend.sparkSession, [partial(condense, *table) for table in tables]))
+
+    def narrowed_to(self, entrants: DataFrame) -> SeasonForm:
+        """Only the form of a few entrants, so that looking it up does not shuffle everyone's."""
+        return SeasonForm(*[touched_by(entrants, form, keys) for form, keys in self._tables()])
+
+    def _tables(self) -> list[tuple[DataFrame, list[str]]]:
+        return [(self.teams, _TEAM), (self.drivers, _DRIVER), (self.tracks, _TRACK)]
 
     def features(self, unraced: DataFrame) -> DataFrame:
         """The classifier's numeric inputs for placeholder rows of the season.
@@ -51,7 +66,7 @@ class SeasonForm:
         a race that is already in the history does not see itself.
         """
         rows = unraced
-        for form, keys in ((self.teams, _TEAM), (self.drivers, _DRIVER), (self.tracks, _TRACK)):
+        for form, keys in self._tables():
             rows = _look_up(rows, form, keys)
         return fill_driver_form(fill_team_form(rows)).select(*SERIES_EVENT, *NAMES, *NUMERIC_FEATURES)
 

@@ -43,7 +43,9 @@ def with_running_total(
     added = [(F.coalesce("_carried", F.lit(0)) + earlier(this_piece.orderBy(*order))).alias(before)]
     if total:
         added.append(F.coalesce("_total", F.sum("_weight").over(this_piece)).alias(total))
-    return sliced.join(F.broadcast(crossing), piece, "left").select(*rows.columns, *added)
+    # Hashing so few slice numbers would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+    return one_per_task.join(F.broadcast(crossing), piece, "left").select(*rows.columns, *added)
 
 
 def with_row_number(

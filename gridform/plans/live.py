@@ -23,7 +23,7 @@ def live_weekend_rows(spark: SparkSession, data_dir: str, settings: Settings = D
 def live_feature_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive the classifier's numeric inputs for the entrants of each series' next race."""
     work = Workspace(spark, data_dir, settings)
-    return work.season_form(work.history).features(work.unraced)
+    return work.unraced_features(work.history)
 
 
 def live_row_encoding(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,8 +14,10 @@ from gridform.operators.weekend import build_weekend
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.sources import downloads, season_csv
-from gridform.sources.seasons import SeasonLoad, as_raw_results, load_seasons
+from gridform.sources.schemas import RESULT_TABLES
+from gridform.sources.seasons import SeasonLoad, as_raw_results, load_seasons, results_in_file_order
 from gridform.sources.store import StoredTable
+from gridform.sources.tables import write_table
 from gridform.workspace import Workspace
 
 BY_SESSION_AND_SEASON = ["session_type", "season"]
@@ -23,7 +25,7 @@ BY_SESSION_AND_SEASON = ["session_type", "season"]
 
 def _cached_files(work: Workspace) -> DataFrame:
     folder = work.settings.csv_dir
-    files = season_csv.read_season_folder(work.spark, folder) if folder else work.table("season_files")
+    files = season_csv.read_season_folder(work.spark, str(folder)) if folder else work.table("season_files")
     return season_csv.season_files(files)
 
 
@@ -138,6 +140,22 @@ def features_from_files(spark: SparkSession, data_dir: str, settings: Settings =
     return work.publish("features_from_files", features.drop("result_id"), ["season"])
 
 
+def import_season_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn season CSV files alone into the three result tables, so that the other jobs can run on them.
+
+    The tables go to the new folder `imported`, which is never overwritten, and are returned as one.
+    Rows that name no event are written to `unusable_rows`.
+    """
+    work = Workspace(spark, data_dir, settings)
+    rows = results_in_file_order(spread(_cached_files(work))).withColumn("loaded_at", F.lit(settings.as_of))
+    rows, folder = checkpoint(rows), f"{work.out_dir}/imported"
+    has_event = F.col("event_name").isNotNull()
+    for kind, name in RESULT_TABLES.items():
+        write_table(rows.where(has_event & (F.col("session_type") == kind)), folder, name)
+    work.output("unusable_rows").replace(rows.where(~has_event))
+    return Workspace(spark, folder, settings).raw_sessions().drop("loaded_at")
+
+
 def season_csv_sink(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the stored results of seasons with both race and qualifying as CSV, and read them back.
 

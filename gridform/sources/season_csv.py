@@ -5,6 +5,8 @@ position, so each file is split here by its own header instead. That needs no sh
 `series_id`, `file_name` and `csv_text` goes in, and every file is taken apart where it lies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,12 @@ CSV_COLUMNS = {
     "q1_s": ("Q1", parse_duration),
     "q2_s": ("Q2", parse_duration),
     "q3_s": ("Q3", parse_duration),
+    "q1": ("Q1", empty_to_null),
+    "q2": ("Q2", empty_to_null),
+    "q3": ("Q3", empty_to_null),
+    "laps": ("Laps", parse_number),
 }
+ENTRY_COLUMNS = ("event_name", "driver", "team", "pos", "grid_pos", "status", "points")
 
 _FILE_NAME = rf"^(?:{'|'.join(SESSION_WORDS.values())})_\d{{4}}\.csv\z"
 
@@ -43,17 +50,17 @@ def read_season_folder(spark: SparkSession, folder: str, default_series: int = 0
     """
     if not path_exists(spark, folder):
         return spark.createDataFrame([], SCHEMAS["season_files"])
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    texts = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    # A scan passes over empty files, yet they count towards a complete season.
-    listed = spark.createDataFrame([(path,) for path in texts.inputFiles()], "path string")
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     series = F.regexp_extract("path", r"/(?:series_id=)?(\d+)/[^/]*$", 1).try_cast("bigint")
     name = [
         F.coalesce(series, F.lit(default_series)).alias("series_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
     ]
-    files = listed.select(*name).join(texts.select(*name, "value"), ["series_id", "file_name"], "left")
-    return files.select("series_id", "file_name", F.coalesce("value", F.lit("")).alias("csv_text"))
+    filled = scan.select(*name, F.col("content").cast("string").alias("csv_text"))
+    # A scan passes over empty files, yet they count towards a complete season. Spark's listing has them.
+    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string").select(*name)
+    empty = listed.join(filled, ["series_id", "file_name"], "left_anti")
+    return filled.unionByName(empty.withColumn("csv_text", F.lit("")))
 
 
 def season_files(files: DataFrame) -> DataFrame:
@@ -90,23 +97,24 @@ def _rejects() -> Column:
     return F.filter("body", lambda line: ~_fits_header(_fields(line)))
 
 
-def parse_rows(files: DataFrame) -> DataFrame:
+def parse_rows(files: DataFrame, columns: Sequence[str] = (*ENTRY_COLUMNS, "q1_s", "q2_s", "q3_s")) -> DataFrame:
     """The typed rows of `season_files`, numbered per file. Absent columns and unreadable values are null."""
+    wanted = {name: CSV_COLUMNS[name] for name in columns}
     places = {
         name: F.nullif(F.array_position("header", heading).cast("int"), F.lit(0))
-        for name, (heading, _) in CSV_COLUMNS.items()
+        for name, (heading, _) in wanted.items()
     }
     records = F.filter(F.transform("body", _fields), _fits_header)
     return (
         _with_lines(files)
         .withColumns(places)
-        .select(*SEASON_FILE, *CSV_COLUMNS, F.posexplode(records).alias("index", "fields"))
-        .withColumns({name: F.try_element_at("fields", name) for name in CSV_COLUMNS})
-        .withColumns({name: _unquoted(F.col(name)) for name in CSV_COLUMNS})
+        .select(*SEASON_FILE, *wanted, F.posexplode(records).alias("index", "fields"))
+        .withColumns({name: F.try_element_at("fields", name) for name in wanted})
+        .withColumns({name: _unquoted(F.col(name)) for name in wanted})
         .select(
             *SEASON_FILE,
             (F.col("index") + 1).alias("row_no"),
-            *[read(F.col(name)).alias(name) for name, (_, read) in CSV_COLUMNS.items()],
+            *[read(F.col(name)).alias(name) for name, (_, read) in wanted.items()],
         )
     )
 

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.columns import SEASON_FILE, SERIES_SEASON
+from gridform.columns import RACE, SEASON_FILE, SERIES_SEASON
 from gridform.functions.values import has_names
 from gridform.operators.coverage import cache_status
+from gridform.operators.running import with_row_number, with_running_total
 from gridform.operators.skew import attach, matching, not_matching
 from gridform.runtime import checkpoint
 from gridform.sources.downloads import downloaded_rows, latest_calls, run_outcomes
-from gridform.sources.season_csv import parse_rows
+from gridform.sources.season_csv import ENTRY_COLUMNS, parse_rows
 
 
 @dataclass(frozen=True)
@@ -59,4 +60,26 @@ def as_raw_results(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     placed = attach(rows, schedule.select(*event, "round_no").distinct(), event)
     reason = F.when(~has_names(), "no_name").when(F.col("round_no").isNull(), "not_scheduled")
     renamed = placed.withColumnsRenamed({"row_no": "result_id", "q1_s": "q1", "q2_s": "q2", "q3_s": "q3"})
-    return renamed.withColumns({"finish_pos": F.col("pos"), "quali_pos": F.col("pos"), "reason": reason}).drop("pos")
+    return _with_positions(renamed).withColumn("reason", reason)
+
+
+def results_in_file_order(files: DataFrame) -> DataFrame:
+    """The rows of `season_files` with the columns of the result tables, for when there is no calendar.
+
+    Rounds follow the order in which a season's race file lists its events; events that only other files
+    have come after those. Ids rise with the rows of a file and are unique per session type.
+    """
+    rows = checkpoint(parse_rows(files, [*ENTRY_COLUMNS, "q1", "q2", "q3", "laps"]))
+    event = [*SERIES_SEASON, "event_name"]
+    listed_at = F.struct(F.col("event_name").isNull(), F.col("session_type") != RACE, "session_type", "row_no")
+    events = rows.groupBy(*event).agg(F.min(listed_at).alias("_first"), F.max("row_no").alias("_rows"))
+    rounds = with_row_number(events, SERIES_SEASON, ["_first"], "round_no")
+    seasons = rounds.groupBy(*SERIES_SEASON).agg(F.max("_rows").alias("_rows"))
+    offsets = with_running_total(seasons, [], SERIES_SEASON, F.col("_rows"), before="_earlier").drop("_rows")
+    placed = attach(rows, attach(rounds.drop("_first", "_rows"), offsets, SERIES_SEASON), event)
+    numbered = placed.withColumn("result_id", F.col("_earlier") + F.col("row_no")).drop("_earlier", "row_no")
+    return _with_positions(numbered)
+
+
+def _with_positions(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"finish_pos": F.col("pos"), "quali_pos": F.col("pos")}).drop("pos")

@@ -1,4 +1,4 @@
-"""Reading the input tables. Each is a Parquet file or folder named `<table>.parquet`."""
+"""The input tables. Each is a Parquet file or folder named `<table>.parquet`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(read_as_stored(spark, data_dir, table), SCHEMAS[table], table)
 
 
+def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Write an input table in its declared schema; fails if it is there already."""
+    conform(rows, SCHEMAS[table], table).write.parquet(f"{data_dir}/{table}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a table as a stream, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])

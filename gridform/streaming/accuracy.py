@@ -34,5 +34,4 @@ def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Setti
         counts = confusion_scores(touched_by(standing, judged.read(), FORECASTER_SEASON), FORECASTER_SEASON)
         table.upsert(counts.select(*FORECASTER_SEASON, *CELLS, "accuracy"), FORECASTER_SEASON)
 
-    run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), recount)
-    return table.read()
+    return run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), recount)

@@ -9,6 +9,7 @@ from gridform.columns import EVENT, SESSION
 from gridform.functions.values import has_names
 from gridform.learning.classifier import Classifier
 from gridform.operators import live
+from gridform.operators.live_form import SeasonForm
 from gridform.operators.ranking import RANKING_COLUMNS, predicted_top_with_field_size
 from gridform.operators.skew import matching
 from gridform.runtime import checkpoint
@@ -27,8 +28,7 @@ def live_ingest_stream(spark: SparkSession, data_dir: str, settings: Settings =
         table.upsert(live.snapshot_results(snapshots), SESSION, touched=snapshots)
 
     nameless = live.snapshot_entries(feed).where(~has_names())
-    run_stream(work, "live_results", live.newest_snapshots(feed), replace_sessions, nameless)
-    return table.read()
+    return run_stream(work, "live_results", live.newest_snapshots(feed), replace_sessions, nameless)
 
 
 def weekend_readiness_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,30 +36,27 @@ def weekend_readiness_stream(spark: SparkSession, data_dir: str, settings: Setti
     work = Workspace(spark, data_dir, settings)
     table = work.output("event_readiness")
     readiness = live.event_readiness(work.stream("live_sessions"))
-    run_stream(work, "event_readiness", readiness, lambda events: table.upsert(events, EVENT))
-    return table.read()
+    return run_stream(work, "event_readiness", readiness, lambda events: table.upsert(events, EVENT))
 
 
-def _follow_next_races(
-    work: Workspace, name: str, history: DataFrame, derive: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _follow_next_races(work: Workspace, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace a next race's rows of a table by `derive` of its features whenever a session of it lands."""
     table = work.output(name)
-    next_events, form = checkpoint(work.next_events), work.season_form(history)
+    next_events = checkpoint(work.next_events)
+    form = SeasonForm.from_history(work.history, work.settings.current_season, next_events, work.settings.window)
 
     def replace_events(events: DataFrame) -> None:
         upcoming = matching(events, next_events, EVENT)
-        results = live.snapshot_results(upcoming.select(F.inline("snapshots")))
-        table.upsert(derive(form.features(live.unraced_weekend(results, next_events))), EVENT, touched=upcoming)
+        unraced = live.unraced_weekend(live.snapshot_results(upcoming.select(F.inline("snapshots"))), next_events)
+        table.upsert(derive(form.narrowed_to(unraced).features(unraced)), EVENT, touched=upcoming)
 
-    run_stream(work, name, live.newest_before_race(work.stream("live_sessions")), replace_events)
-    return table.read()
+    return run_stream(work, name, live.newest_before_race(work.stream("live_sessions")), replace_events)
 
 
 def live_feature_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the classifier's inputs for the next races current in `live_features`."""
     work = Workspace(spark, data_dir, settings)
-    return _follow_next_races(work, "live_features", work.history, lambda features: features)
+    return _follow_next_races(work, "live_features", lambda features: features)
 
 
 def live_scoring_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,4 +74,4 @@ def live_scoring_stream(spark: SparkSession, data_dir: str, settings: Settings =
         picks = predicted_top_with_field_size(checkpoint(classifier.score(features)), "n_entrants")
         return picks.select("series_id", *EVENT, *RANKING_COLUMNS, "n_entrants")
 
-    return _follow_next_races(work, "live_rankings", work.history, rank)
+    return _follow_next_races(work, "live_rankings", rank)

@@ -37,8 +37,7 @@ def weekend_table_stream(spark: SparkSession, data_dir: str, settings: Settings
         table.upsert(build_weekend(*parts).select(*WEEKEND_COLUMNS), EVENT)
 
     updates = newest(append_sessions(values), result_key, ["result_id"])
-    run_stream(work, "streamed_weekend", updates, rebuild_events, append_sessions(raw).where(~has_names()))
-    return table.read()
+    return run_stream(work, "streamed_weekend", updates, rebuild_events, append_sessions(raw).where(~has_names()))
 
 
 def current_form_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,5 +62,4 @@ def current_form_stream(spark: SparkSession, data_dir: str, settings: Settings =
         table.upsert(snapshots.combine_snapshots(drivers, teams), ["driver"])
 
     races = clean_results(work.stream(RESULT_TABLES[RACE]).where(work.in_loaded_seasons), RACE).drop("status")
-    run_stream(work, "streamed_form", races, rewrite_drivers)
-    return table.read()
+    return run_stream(work, "streamed_form", races, rewrite_drivers)

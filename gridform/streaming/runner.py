@@ -15,8 +15,8 @@ def run_stream(
     updates: DataFrame,
     apply: Callable[[DataFrame], None],
     quarantined: DataFrame | None = None,
-) -> None:
-    """Hand each batch of a streaming aggregate's changed rows to `apply`.
+) -> DataFrame:
+    """Hand each batch of a streaming aggregate's changed rows to `apply`, then return the table `name` it keeps.
 
     Progress is kept under `progress/<name>` in the output folder, so a later run goes on where this one
     ended. The rows of the stream `quarantined` are appended to the Parquet folder `quarantine/<name>`.
@@ -40,6 +40,11 @@ def run_stream(
     finally:
         for query in running:
             query.stop()
+    table = work.output(name)
+    if not table.exists():
+        # Without a single input file there was no batch to give the table its columns.
+        apply(work.spark.createDataFrame([], updates.schema))
+    return table.read()
 
 
 def _start(work: Workspace, name: str, writer: DataStreamWriter) -> StreamingQuery:

@@ -124,9 +124,10 @@ class Workspace:
         """Placeholder rows for the entrants of the next races, from the whole live feed."""
         return live.unraced_weekend(live.session_results(self.table("live_sessions")), self.next_events)
 
-    def season_form(self, weekend: DataFrame) -> SeasonForm:
-        """The form in `weekend`, ready to be looked up for races of the current season."""
-        return SeasonForm.from_history(weekend, self.settings.current_season, self.settings.window)
+    def unraced_features(self, weekend: DataFrame) -> DataFrame:
+        """The classifier's inputs for the entrants of the next races, with their form taken from `weekend`."""
+        form = SeasonForm.from_history(weekend, self.settings.current_season, self.unraced, self.settings.window)
+        return form.features(self.unraced)
 
     @cached_property
     def out_dir(self) -> str:

@@ -75,5 +75,6 @@ def test_a_driver_with_nothing_but_failures_stays_in_the_snapshot(spark):
 
 def test_live_form_equals_the_form_that_training_sees(spark):
     weekend = history(spark)
-    live = SeasonForm.from_history(weekend, 2024).features(weekend.where("season = 2024"))
+    races = weekend.where("season = 2024")
+    live = SeasonForm.from_history(weekend, 2024, races).features(races)
     assert tuples(live) == tuples(build_features(weekend).where("season = 2024"), *live.columns)

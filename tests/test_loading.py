@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridform import Settings, StoredTable
-from gridform.plans import cleaning, exploration, forecasts, loading
+from gridform.plans import cleaning, exploration, forecasts, form, loading
 from gridform.plans.refresh import feature_table_refresh
 from gridform.sources import season_csv
 from gridform.sources.schemas import RESULT_TABLES, SCHEMAS
@@ -80,6 +80,25 @@ def test_a_folder_of_files_loads_like_the_table_of_files(spark, odd_dir, tmp_pat
     assert_same_table(loaded.toArrow(), run_sql(odd_dir, "season_load"))
 
 
+def test_imported_files_give_form_in_the_order_of_their_rows(spark, tmp_path):
+    files = {
+        "race_2023.csv": "EventName,FullName,TeamName,Points\nZeta,A,X,25\n,A,X,99\nAlpha,A,X,15\n",
+        "race_2024.csv": "FullName,TeamName,EventName\nA,X,Zeta\n",
+        "quali_2024.csv": "FullName,TeamName,EventName,Q2\nA,X,Zeta,0 days 00:01:30\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    settings = Settings(csv_dir=tmp_path, out_dir=tmp_path / "out")
+    loading.import_season_files(spark, tmp_path, settings)
+    features = form.feature_table(spark, tmp_path / "out" / "imported")
+    assert tuples(features, "season", "round_no", "event_name", "driver_form_pts", "track_pts", "best_quali_s") == [
+        (2023, 1, "Zeta", 0, 0, None),
+        (2023, 2, "Alpha", 25, 25, None),
+        (2024, 1, "Zeta", 20, 25, 90),
+    ]
+    assert tuples(written(spark, tmp_path / "out", "unusable_rows"), "points") == [(99,)]
+
+
 def test_an_absent_or_empty_folder_has_no_files(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "absent"):
         assert season_csv.read_season_folder(spark, str(folder)).isEmpty()

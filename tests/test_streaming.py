@@ -85,3 +85,8 @@ def test_streamed_rankings_equal_scoring_at_once_with_the_first_model(spark, tmp
     sizes = live.groupBy("event_name").count().withColumnRenamed("count", "n_entrants")
     expected = predicted_top(classifier.score(live)).join(sizes, "event_name")
     assert tuples(found) == tuples(expected, *found.columns) != []
+
+
+def test_a_feed_folder_without_files_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "live_sessions.parquet").mkdir()
+    assert tuples(live_ingest_stream(spark, tmp_path), "driver", "best_quali_s") == []
