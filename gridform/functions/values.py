@@ -19,7 +19,8 @@ def empty_to_null(text: Column) -> Column:
 
 def has_names() -> Column:
     """Whether a row names both its driver and its team. Never null."""
-    return F.coalesce((F.col("driver") != "") & (F.col("team") != ""), F.lit(False))
+    driver, team = F.col("driver"), F.col("team")
+    return driver.isNotNull() & team.isNotNull() & (driver != "") & (team != "")
 
 
 def entry_count() -> Column:

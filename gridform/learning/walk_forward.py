@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.learning.classifier import TrainingSet
-from gridform.operators.frames import append_by_name
+from gridform.operators.frames import append_by_name, no_rows
 from gridform.operators.metrics import quality
 from gridform.runtime import checkpoint, run_together
 from gridform.settings import Booster
@@ -33,7 +33,7 @@ def walk_forward(features: DataFrame, booster: Booster, parallel_fits: int) -> D
         )
 
     per_season = run_together(spark, [partial(score_season, season) for season in seasons], parallel_fits)
-    scored = checkpoint(append_by_name([spark.createDataFrame([], _SCORED), *per_season]))
+    scored = checkpoint(append_by_name([no_rows(spark, _SCORED), *per_season]))
     by_grid = quality(scored, ["season"], "grid_score").select("season", F.col("roc_auc").alias("grid_auc"))
     by_model = quality(scored, ["season", "n_train"]).withColumnRenamed("n_rows", "n_test")
     report = by_model.join(by_grid, "season")

@@ -8,6 +8,7 @@ from gridform.functions.results import TOP_PLACES, predicted_class, top_finish
 from gridform.functions.values import has_names
 from gridform.operators.frames import newest
 from gridform.operators.skew import matching
+from gridform.runtime import checkpoint
 
 FORECAST_KEY = ["forecaster", *ENTRANT]
 FORECASTER_SEASON = ["forecaster", "season"]
@@ -43,6 +44,7 @@ def label_forecasts(standing: DataFrame, labels: DataFrame) -> DataFrame:
 
 def hit_rates(picks: DataFrame, race: DataFrame) -> DataFrame:
     """Per forecaster and season, how many picks for raced events made the top five; a non-starter misses."""
+    race = checkpoint(race.select(*ENTRANT, "finish_pos"))
     per_event = (
         picks.join(outcomes(race), ENTRANT, "left")
         .groupBy("forecaster", *EVENT)

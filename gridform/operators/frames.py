@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Order = Sequence[Column | str]
 
@@ -25,6 +26,11 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -
     return spark.range(1, numPartitions=1).select(one_row_each(records))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit lets the optimiser see that it is empty and prune it from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,28 @@ from gridform.operators.rolling import closing_means
 from gridform.operators.skew import attach, touched_by
 from gridform.runtime import checkpoint, run_together
 
-_TEAM, _DRIVER, _TRACK = ["team"], ["driver"], ["driver", "event_name"]
+
+@dataclass(frozen=True)
+class _TimeLine:
+    """One kind of form: whose it is, the rows of a weekend table that it runs over, and its means."""
+
+    keys: Sequence[str]
+    rows_of: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
+    means: Mapping[str, str]
+
+    def form_by_round(self, weekend: DataFrame, season: int, window: int) -> DataFrame:
+        rows = self.rows_of(weekend).withColumn("_after", F.when(F.col("season") == season, F.col("round_no")))
+        closing = closing_means(rows, self.keys, ["_after"], self.order, self.means, window)
+        following = F.lead("_after").over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        return closing.select(*self.keys, "_after", following.alias("_through"), *self.means)
+
+
+_TIME_LINES = (
+    _TimeLine(["team"], team_event_totals, EVENT_ORDER, {"team_form_pts": "event_points", "team_form_pos": "mean_pos"}),
+    _TimeLine(["driver"], with_score, ROW_ORDER, {"driver_form_pts": "score", "driver_form_pos": "place"}),
+    _TimeLine(["driver", "event_name"], with_score, ROW_ORDER, {"track_pts": "score", "track_pos": "place"}),
+)
 
 
 @dataclass(frozen=True)
@@ -27,9 +48,7 @@ class SeasonForm:
     thus shrinks to a row per round, and a stream can look form up without reading history again.
     """
 
-    teams: DataFrame
-    drivers: DataFrame
-    tracks: DataFrame
+    tables: Sequence[DataFrame]
 
     @classmethod
     def from_history(cls, weekend: DataFrame, season: int, races: DataFrame, window: int = 3) -> SeasonForm:
@@ -38,26 +57,19 @@ class SeasonForm:
         `races` has the column `event_name`, and `driver` and `team` if the entrants are known already.
         The history of all other names is left out.
         """
-        history = with_score(weekend.where(F.col("season") <= season))
+        history = weekend.where(F.col("season") <= season)
 
-        def condense(keys: Sequence[str], prefix: str) -> DataFrame:
-            known = [key for key in keys if key in races.columns]
-            rows = touched_by(races, history, known) if known else history
-            order, means = ROW_ORDER, {f"{prefix}_pts": "score", f"{prefix}_pos": "place"}
-            if keys == _TEAM:
-                rows = team_event_totals(rows).withColumnsRenamed({"event_points": "score", "mean_pos": "place"})
-                order = EVENT_ORDER
-            return checkpoint(_form_by_round(rows, keys, order, means, season, window))
+        def condense(line: _TimeLine) -> DataFrame:
+            known = [key for key in line.keys if key in races.columns]
+            relevant = touched_by(races, history, known) if known else history
+            return checkpoint(line.form_by_round(relevant, season, window))
 
-        tables = [(_TEAM, "team_form"), (_DRIVER, "driver_form"), (_TRACK, "track")]
-        return cls(*run_together(weekend.sparkSession, [partial(condense, *table) for table in tables]))
+        return cls(run_together(weekend.sparkSession, [partial(condense, line) for line in _TIME_LINES]))
 
     def narrowed_to(self, entrants: DataFrame) -> SeasonForm:
         """Only the form of a few entrants, so that looking it up does not shuffle everyone's."""
-        return SeasonForm(*[touched_by(entrants, form, keys) for form, keys in self._tables()])
-
-    def _tables(self) -> list[tuple[DataFrame, list[str]]]:
-        return [(self.teams, _TEAM), (self.drivers, _DRIVER), (self.tracks, _TRACK)]
+        pairs = zip(self.tables, _TIME_LINES, strict=True)
+        return SeasonForm([touched_by(entrants, table, line.keys) for table, line in pairs])
 
     def features(self, unraced: DataFrame) -> DataFrame:
         """The classifier's numeric inputs for placeholder rows of the season.
@@ -65,22 +77,9 @@ class SeasonForm:
         Each row sees only rounds before its own, so placeholders never enter one another's form, and
         a race that is already in the history does not see itself.
         """
+        after, through, round_no = F.col("_after"), F.col("_through"), F.col("round_no")
+        valid = (after.isNull() | (after < round_no)) & (through.isNull() | (round_no <= through))
         rows = unraced
-        for form, keys in self._tables():
-            rows = _look_up(rows, form, keys)
+        for table, line in zip(self.tables, _TIME_LINES, strict=True):
+            rows = attach(rows, table, line.keys, only_if=valid).drop("_after", "_through")
         return fill_driver_form(fill_team_form(rows)).select(*SERIES_EVENT, *NAMES, *NUMERIC_FEATURES)
-
-
-def _form_by_round(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], means: Mapping[str, str], season: int, window: int
-) -> DataFrame:
-    by_round = rows.withColumn("_after", F.when(F.col("season") == season, F.col("round_no")))
-    closing = closing_means(by_round, keys, ["_after"], order, means, window)
-    following = F.lead("_after").over(Window.partitionBy(*keys).orderBy(*order))
-    return closing.select(*keys, "_after", following.alias("_through"), *means)
-
-
-def _look_up(rows: DataFrame, form: DataFrame, keys: Sequence[str]) -> DataFrame:
-    after, through, round_no = F.col("_after"), F.col("_through"), F.col("round_no")
-    valid = (after.isNull() | (after < round_no)) & (through.isNull() | (round_no <= through))
-    return attach(rows, form, keys, only_if=valid).drop("_after", "_through")

@@ -44,7 +44,7 @@ def with_running_total(
     if total:
         added.append(F.coalesce("_total", F.sum("_weight").over(this_piece)).alias(total))
     # Hashing so few slice numbers would give some tasks several slices and others none.
-    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+    one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), SLICE)
     return one_per_task.join(F.broadcast(crossing), piece, "left").select(*rows.columns, *added)
 
 

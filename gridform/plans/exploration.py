@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import NUMERIC_FEATURES, QUALI, RACE, SESSION_WORDS
+from gridform.columns import NUMERIC_FEATURES, QUALI, RACE, SESSION_WORDS, SPRINT
 from gridform.operators import profiling
 from gridform.operators.cleaning import append_sessions
 from gridform.operators.form import with_form
@@ -28,6 +28,10 @@ ROUTINE_LOOKUPS = {
 }
 
 
+def _whole_weekend(work: Workspace) -> DataFrame:
+    return build_weekend(work.cleaned(RACE), work.cleaned(QUALI), work.cleaned(SPRINT))
+
+
 def _profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     return append_by_name(
         profiling.column_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
@@ -95,7 +99,7 @@ def preview_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def rows_with_nulls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the weekend rows that still lack a value after filling, and which."""
-    return profiling.rows_with_nulls(Workspace(spark, data_dir, settings).weekend)
+    return profiling.rows_with_nulls(_whole_weekend(Workspace(spark, data_dir, settings)))
 
 
 def row_lookup(
@@ -105,7 +109,7 @@ def row_lookup(
     lookups: Mapping[str, tuple[str, object]] = ROUTINE_LOOKUPS,
 ) -> DataFrame:
     """Look up weekend rows by an exact or a missing value in a column."""
-    return profiling.look_up_rows(Workspace(spark, data_dir, settings).weekend, lookups)
+    return profiling.look_up_rows(_whole_weekend(Workspace(spark, data_dir, settings)), lookups)
 
 
 def exploration_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

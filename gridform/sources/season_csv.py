@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridform.columns import SEASON_FILE, SESSION_WORDS
 from gridform.functions.times import parse_duration
 from gridform.functions.values import empty_to_null, parse_number
+from gridform.operators.frames import no_rows
 from gridform.sources.schemas import SCHEMAS
 from gridform.sources.versions import path_exists
 
@@ -49,7 +50,7 @@ def read_season_folder(spark: SparkSession, folder: str, default_series: int = 0
     `default_series`.
     """
     if not path_exists(spark, folder):
-        return spark.createDataFrame([], SCHEMAS["season_files"])
+        return no_rows(spark, SCHEMAS["season_files"])
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     series = F.regexp_extract("path", r"/(?:series_id=)?(\d+)/[^/]*$", 1).try_cast("bigint")
     name = [

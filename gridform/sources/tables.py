@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from gridform.operators.frames import no_rows
 from gridform.sources.schemas import OPTIONAL_TABLES, SCHEMAS
 from gridform.sources.versions import path_exists
 
@@ -25,7 +26,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with whatever columns its files have; an optional table that is absent has no rows."""
     path = f"{data_dir}/{table}.parquet"
     if table in OPTIONAL_TABLES and not path_exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[table])
+        return no_rows(spark, SCHEMAS[table])
     return spark.read.parquet(path)
 
 

@@ -81,12 +81,12 @@ class Workspace:
 
     @cached_property
     def weekend(self) -> DataFrame:
-        """The weekend table."""
-        return build_weekend(self.cleaned(RACE), self.cleaned(QUALI), self.cleaned(SPRINT))
+        """The weekend table without the status text, which can be long and is not needed once it is classified."""
+        return build_weekend(self.cleaned(RACE).drop("status"), self.cleaned(QUALI), self.cleaned(SPRINT))
 
     @cached_property
     def history(self) -> DataFrame:
-        """The part of the weekend table that form needs, which spares reading the qualifying results."""
+        """The part of `weekend` that form needs, which spares reading the qualifying results."""
         return build_weekend(self.cleaned(RACE).drop("status"), sprint=self.cleaned(SPRINT))
 
     @cached_property

@@ -12,8 +12,10 @@ from gridform.operators.ranking import predicted_top
 from gridform.sources.schemas import RESULT_TABLES
 from gridform.sources.versions import VersionedFolder
 from gridform.streaming.feed import live_feature_stream, live_ingest_stream, live_scoring_stream
+from gridform.streaming.runner import run_stream
+from gridform.workspace import Workspace
 from tests import made_up
-from tests.helpers import assert_same_table, run_sql, tuples
+from tests.helpers import assert_same_table, final_plan, run_sql, tuples
 
 STREAMED_TABLES = {
     "live_ingest_stream": ["live_sessions"],
@@ -90,3 +92,14 @@ def test_streamed_rankings_equal_scoring_at_once_with_the_first_model(spark, tmp
 def test_a_feed_folder_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "live_sessions.parquet").mkdir()
     assert tuples(live_ingest_stream(spark, tmp_path), "driver", "best_quali_s") == []
+
+
+def test_work_on_a_batch_is_adaptive(spark, odd_dir):
+    work, plans = Workspace(spark, odd_dir, Settings()), []
+
+    def store(batch):
+        plans.append(final_plan(batch.groupBy("count").count()))
+        work.output("counts").replace(batch)
+
+    run_stream(work, "counts", work.stream("forecasts").groupBy("driver").count(), store)
+    assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
