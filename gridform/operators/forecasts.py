@@ -36,9 +36,9 @@ def outcomes(race: DataFrame) -> DataFrame:
 
 
 def label_forecasts(standing: DataFrame, labels: DataFrame) -> DataFrame:
-    """The standing forecasts of entrants who have one of the `outcomes`, with true and predicted class."""
+    """Standing forecasts with their predicted class and the true one, null for an entrant without `outcomes`."""
     predicted = predicted_class(F.col("probability")).alias("predicted")
-    labeled = standing.join(labels, ENTRANT)
+    labeled = standing.join(labels, ENTRANT, "left")
     return labeled.select("forecast_id", *FORECAST_KEY, "probability", predicted, "top5")
 
 

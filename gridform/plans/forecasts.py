@@ -1,6 +1,7 @@
 """Jobs that rank and judge the forecasts of outside forecasters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridform.columns import EVENT, RACE
 from gridform.operators import forecasts, metrics
@@ -13,7 +14,8 @@ FORECASTER = ["forecaster"]
 
 def _labeled(work: Workspace) -> DataFrame:
     standing = forecasts.standing_forecasts(work.table("forecasts"))
-    return forecasts.label_forecasts(standing, forecasts.outcomes(work.cleaned(RACE, all_seasons=True)))
+    labels = forecasts.outcomes(work.cleaned(RACE, all_seasons=True))
+    return forecasts.label_forecasts(standing, labels).where(F.col("top5").isNotNull())
 
 
 def _picks(work: Workspace) -> DataFrame:

@@ -9,13 +9,13 @@ from gridform.operators import changes, coverage
 from gridform.operators.cleaning import QUALI_LAPS, append_sessions, clean_results
 from gridform.operators.form import build_features
 from gridform.operators.live import session_results
-from gridform.operators.skew import matching, spread
+from gridform.operators.skew import matching, not_matching, spread
 from gridform.operators.weekend import build_weekend
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.sources import downloads, season_csv
 from gridform.sources.schemas import RESULT_TABLES
-from gridform.sources.seasons import SeasonLoad, as_raw_results, load_seasons, results_in_file_order
+from gridform.sources.seasons import SeasonCache, SeasonLoad, as_raw_results, load_seasons, results_in_file_order
 from gridform.sources.store import StoredTable
 from gridform.sources.tables import write_table
 from gridform.workspace import Workspace
@@ -29,24 +29,23 @@ def _cached_files(work: Workspace) -> DataFrame:
     return season_csv.season_files(files)
 
 
-def _cache_status(work: Workspace) -> DataFrame:
-    return coverage.cache_status(work.calendar, _cached_files(work), work.settings.first_sprint_season)
-
-
 def _saved_seasons(work: Workspace) -> StoredTable:
     folder = work.settings.cache_dir or f"{work.out_dir}/season_cache"
     return StoredTable(work.spark, folder, BY_SESSION_AND_SEASON, "csv")
 
 
+def _cache(work: Workspace) -> SeasonCache:
+    saved = _saved_seasons(work)
+    return SeasonCache(_cached_files(work), saved.read() if saved.exists() else None)
+
+
+def _incomplete_seasons(work: Workspace, cache: SeasonCache) -> DataFrame:
+    status = cache.status(work.calendar, work.settings.first_sprint_season)
+    return status.where(~F.col("is_complete")).drop("is_complete")
+
+
 def _load(work: Workspace) -> SeasonLoad:
-    cache = _saved_seasons(work)
-    return load_seasons(
-        work.calendar,
-        spread(_cached_files(work)),
-        cache.read() if cache.exists() else None,
-        work.table("session_fetches"),
-        work.settings.first_sprint_season,
-    )
+    return load_seasons(work.calendar, _cache(work), work.table("session_fetches"), work.settings.first_sprint_season)
 
 
 def season_csv_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,27 +62,28 @@ def season_csv_scan(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def cache_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which cache files of every scheduled season are absent, empty or present, and what they hold."""
     work = Workspace(spark, data_dir, settings)
-    return coverage.file_inventory(work.calendar, season_csv.line_counts(spread(_cached_files(work))))
+    return coverage.file_inventory(work.calendar, _cache(work).line_counts())
 
 
 def seasons_to_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the seasons that lack a cache file and must be downloaded again."""
-    status = _cache_status(Workspace(spark, data_dir, settings))
-    return status.where(~F.col("is_complete")).drop("is_complete")
+    work = Workspace(spark, data_dir, settings)
+    return _incomplete_seasons(work, _cache(work))
 
 
 def pending_fetches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the sessions of uncached seasons that no call has brought yet, so that a download can resume."""
     work = Workspace(spark, data_dir, settings)
-    wanted = matching(work.expected_sessions, _cache_status(work).where(~F.col("is_complete")), SERIES_SEASON)
+    wanted = matching(work.expected_sessions, _incomplete_seasons(work, _cache(work)), SERIES_SEASON)
     return coverage.unanswered_sessions(wanted, work.table("session_fetches"))
 
 
 def stale_cache_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the sessions that a load would silently miss, because their season's cache counts as complete."""
     work = Workspace(spark, data_dir, settings)
-    trusted = matching(work.expected_sessions, _cache_status(work).where("is_complete"), SERIES_SEASON)
-    return coverage.uncached_sessions(trusted, season_csv.parse_rows(spread(_cached_files(work))))
+    cache = _cache(work)
+    trusted = not_matching(work.expected_sessions, _incomplete_seasons(work, cache), SERIES_SEASON)
+    return coverage.uncached_sessions(trusted, cache.rows())
 
 
 def session_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -144,15 +144,15 @@ def import_season_files(spark: SparkSession, data_dir: str, settings: Settings =
     """Turn season CSV files alone into the three result tables, so that the other jobs can run on them.
 
     The tables go to the new folder `imported`, which is never overwritten, and are returned as one.
-    Rows that name no event are written to `unusable_rows`.
+    Rows that name no event are written to `rows_without_event`.
     """
     work = Workspace(spark, data_dir, settings)
-    rows = results_in_file_order(spread(_cached_files(work))).withColumn("loaded_at", F.lit(settings.as_of))
-    rows, folder = checkpoint(rows), f"{work.out_dir}/imported"
+    folder = f"{work.out_dir}/imported"
+    rows = checkpoint(results_in_file_order(spread(_cached_files(work)))).withColumn("loaded_at", F.lit(settings.as_of))
     has_event = F.col("event_name").isNotNull()
     for kind, name in RESULT_TABLES.items():
         write_table(rows.where(has_event & (F.col("session_type") == kind)), folder, name)
-    work.output("unusable_rows").replace(rows.where(~has_event))
+    work.output("rows_without_event").replace(rows.where(~has_event))
     return Workspace(spark, folder, settings).raw_sessions().drop("loaded_at")
 
 

@@ -8,11 +8,42 @@ from pyspark.sql import functions as F
 from gridform.columns import RACE, SEASON_FILE, SERIES_SEASON
 from gridform.functions.values import has_names
 from gridform.operators.coverage import cache_status
+from gridform.operators.frames import append_by_name
 from gridform.operators.running import with_row_number, with_running_total
-from gridform.operators.skew import attach, matching, not_matching
+from gridform.operators.skew import attach, matching, not_matching, spread
 from gridform.runtime import checkpoint
 from gridform.sources.downloads import downloaded_rows, latest_calls, run_outcomes
-from gridform.sources.season_csv import ENTRY_COLUMNS, parse_rows
+from gridform.sources.season_csv import ENTRY_COLUMNS, line_counts, parse_rows
+
+
+@dataclass(frozen=True)
+class SeasonCache:
+    """The cached `files`, as `season_files` gives them, and the rows that downloads have `saved` since, if any.
+
+    Saved rows stand in for the file of the same season and session type.
+    """
+
+    files: DataFrame
+    saved: DataFrame | None = None
+
+    def status(self, schedule: DataFrame, first_sprint_season: int) -> DataFrame:
+        """`cache_status` of every scheduled season."""
+        held = append_by_name(part.select(*SEASON_FILE) for part in (self.files, self.saved) if part is not None)
+        return cache_status(schedule, held, first_sprint_season)
+
+    def rows(self) -> DataFrame:
+        """The result rows of all files."""
+        return self._overlay(parse_rows(spread(self.files)), self.saved)
+
+    def line_counts(self) -> DataFrame:
+        """Per file, whether it is empty and how many lines are read and rejected."""
+        counts = [F.lit(False).alias("is_empty"), F.count("*").alias("n_rows"), F.lit(0).alias("n_rejected")]
+        of_saved = None if self.saved is None else self.saved.groupBy(*SEASON_FILE).agg(*counts)
+        return self._overlay(line_counts(spread(self.files)), of_saved)
+
+    @staticmethod
+    def _overlay(of_files: DataFrame, of_saved: DataFrame | None) -> DataFrame:
+        return of_files if of_saved is None else not_matching(of_files, of_saved, SEASON_FILE).unionByName(of_saved)
 
 
 @dataclass(frozen=True)
@@ -23,28 +54,10 @@ class SeasonLoad:
     outcomes: DataFrame
 
 
-def load_seasons(
-    schedule: DataFrame, files: DataFrame, saved: DataFrame | None, fetches: DataFrame, first_sprint_season: int
-) -> SeasonLoad:
-    """Load every season of `schedule`, never mixing the two origins within one.
-
-    Args:
-        schedule: The calendars of the seasons to load.
-        files: The cached files, as `season_files` gives them.
-        saved: The rows that earlier loads saved, if any. They stand in for the files of the same name.
-        fetches: The download log.
-        first_sprint_season: The first season that is incomplete without a sprint file.
-    """
-    present = files.select(*SEASON_FILE)
-    if saved is not None:
-        present = present.unionByName(saved.select(*SEASON_FILE))
-        files = not_matching(files, saved, SEASON_FILE)
-    status = checkpoint(cache_status(schedule, present, first_sprint_season))
-    complete = status.where("is_complete")
-
-    cached = parse_rows(matching(files, complete, SERIES_SEASON))
-    if saved is not None:
-        cached = cached.unionByName(matching(saved, complete, SERIES_SEASON))
+def load_seasons(schedule: DataFrame, cache: SeasonCache, fetches: DataFrame, first_sprint_season: int) -> SeasonLoad:
+    """Load every season of `schedule` from the cache or from the download log `fetches`, never from both."""
+    status = checkpoint(cache.status(schedule, first_sprint_season))
+    cached = matching(cache.rows(), status.where("is_complete"), SERIES_SEASON)
     calls = latest_calls(matching(fetches, status.where(~F.col("is_complete")), SERIES_SEASON))
     downloaded = downloaded_rows(calls, fetches)
     rows = cached.withColumn("origin", F.lit("cache")).unionByName(downloaded.withColumn("origin", F.lit("download")))

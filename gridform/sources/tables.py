@@ -25,7 +25,7 @@ class SchemaError(ValueError):
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with whatever columns its files have; an optional table that is absent has no rows."""
     path = f"{data_dir}/{table}.parquet"
-    if table in OPTIONAL_TABLES and not path_exists(spark, path):
+    if table in OPTIONAL_TABLES and not path_exists(spark, path) and path_exists(spark, str(data_dir)):
         return no_rows(spark, SCHEMAS[table])
     return spark.read.parquet(path)
 

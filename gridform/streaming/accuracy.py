@@ -21,17 +21,24 @@ from gridform.workspace import Workspace
 def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each forecaster's confusion counts and accuracy per season current in `forecast_accuracy`.
 
-    A revision must take its predecessor out of the counts, so the touched seasons are counted again
-    from `judged_forecasts`, the table of standing forecasts with their outcomes.
+    A revision must take its predecessor out of the counts, so the touched seasons are counted again from
+    `judged_forecasts`, the standing forecasts with their outcomes. Race results are read when the job
+    starts; forecasts that came before their race wait in that table and are judged at a later start.
     """
     work = Workspace(spark, data_dir, settings)
     labels = checkpoint(outcomes(work.cleaned(RACE, all_seasons=True)))
     judged = work.output("judged_forecasts", ["season"])
     table = work.output("forecast_accuracy")
 
+    def counts(forecasts: DataFrame) -> DataFrame:
+        scores = confusion_scores(forecasts.dropna(subset="top5"), FORECASTER_SEASON)
+        return scores.select(*FORECASTER_SEASON, *CELLS, "accuracy")
+
     def recount(standing: DataFrame) -> None:
         judged.upsert(label_forecasts(standing, touched_by(standing, labels, EVENT)), FORECAST_KEY)
-        counts = confusion_scores(touched_by(standing, judged.read(), FORECASTER_SEASON), FORECASTER_SEASON)
-        table.upsert(counts.select(*FORECASTER_SEASON, *CELLS, "accuracy"), FORECASTER_SEASON)
+        table.upsert(counts(touched_by(standing, judged.read(), FORECASTER_SEASON)), FORECASTER_SEASON)
 
+    if judged.exists():
+        judged.replace(label_forecasts(judged.read().drop("top5"), labels))
+        table.replace(counts(judged.read()))
     return run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), recount)

@@ -133,7 +133,7 @@ class Workspace:
     def out_dir(self) -> str:
         """The folder that this run writes to."""
         folder = str(self.settings.out_dir or new_run_folder(self.spark)).rstrip("/")
-        log.info("Writing to %s", folder)
+        log.info("The output folder is %s", folder)
         return folder
 
     @property

@@ -173,8 +173,8 @@ def test_backtest_ranks_the_latest_events_with_the_tuned_model(spark, odd_dir, f
     scored = tuned.score(features.where("split_name = 'test'")).toPandas()
     assert ranking_of(found) == top_five(scored.merge(sql_frame(odd_dir, "latest_event")), ["series_id"])
     assert found.first().test_auc == pytest.approx(roc_area(scored.top5, scored.probability))
-    sizes = {"tuning": 4, "test_scores": 1, "test_class_report": 4, "test_confusion_matrix": 4}
-    assert {name: StoredTable(spark, tmp_path / name).read().count() for name in sizes} == sizes
+    sizes = {"tuning": 4, "scores": 1, "class_report": 4, "confusion_matrix": 4}
+    assert {name: StoredTable(spark, tmp_path / "backtest" / name).read().count() for name in sizes} == sizes
 
 
 def test_live_prediction_ranks_what_the_saved_model_scores(spark, odd_dir, tmp_path):
@@ -188,7 +188,8 @@ def test_live_prediction_ranks_what_the_saved_model_scores(spark, odd_dir, tmp_p
     usable = sql_frame(odd_dir, "chronological_split")
     without_live = len(usable) - len(usable.merge(live[EVENT].drop_duplicates()))
     assert without_live < len(usable)
-    assert StoredTable(spark, tmp_path / "test_scores").read().first().n_rows == math.ceil(without_live / 5)
+    scores = StoredTable(spark, tmp_path / "live_prediction/scores").read()
+    assert scores.first().n_rows == math.ceil(without_live / 5)
 
 
 def test_series_that_cannot_be_predicted_are_reported(spark, tmp_path):
@@ -197,5 +198,5 @@ def test_series_that_cannot_be_predicted_are_reported(spark, tmp_path):
     tables = made_up.odd_tables() | {"event_schedule": schedule, "live_sessions": []}
     data_dir = made_up.write_tables(tmp_path / "in", tables)
     assert prediction.live_prediction(spark, data_dir, replace(SMALL, out_dir=tmp_path)).isEmpty()
-    skipped = StoredTable(spark, tmp_path / "skipped_series").read()
+    skipped = StoredTable(spark, tmp_path / "live_prediction/skipped_series").read()
     assert tuples(skipped, "series_id", "reason") == [(1, "no_qualifying"), (2, "no_upcoming_event")]

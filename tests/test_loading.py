@@ -96,7 +96,7 @@ def test_imported_files_give_form_in_the_order_of_their_rows(spark, tmp_path):
         (2023, 2, "Alpha", 25, 25, None),
         (2024, 1, "Zeta", 20, 25, 90),
     ]
-    assert tuples(written(spark, tmp_path / "out", "unusable_rows"), "points") == [(99,)]
+    assert tuples(written(spark, tmp_path / "out", "rows_without_event"), "points") == [(99,)]
 
 
 def test_an_absent_or_empty_folder_has_no_files(spark, tmp_path):
@@ -128,6 +128,15 @@ def test_the_second_load_takes_sound_downloads_from_the_cache(spark, downloads_d
     assert tuples(counts.where("n_rows > 0")) == [("Q", False, 6, 3), ("R", False, 6, 3)]
 
 
+def test_the_audits_count_saved_downloads_as_cached(spark, downloads_dir, tmp_path):
+    settings = Settings(cache_dir=tmp_path / "cache")
+    loading.season_download(spark, downloads_dir, settings)
+    assert tuples(loading.seasons_to_load(spark, downloads_dir, settings), "season") == [(2023,), (2024,)]
+    assert loading.stale_cache_sessions(spark, downloads_dir, settings).isEmpty()
+    present = loading.cache_inventory(spark, downloads_dir, settings).where("file_state = 'present'")
+    assert tuples(present, "season", "n_rows") == [(2022, 2), (2022, 2), (2024, 2), (2024, 2)]
+
+
 def test_a_download_that_stops_before_its_commit_saves_nothing(spark, downloads_dir, tmp_path, monkeypatch):
     settings = Settings(cache_dir=tmp_path / "cache")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -11,6 +11,7 @@ from gridform.learning.classifier import Classifier
 from gridform.operators.ranking import predicted_top
 from gridform.sources.schemas import RESULT_TABLES
 from gridform.sources.versions import VersionedFolder
+from gridform.streaming.accuracy import forecast_accuracy_stream
 from gridform.streaming.feed import live_feature_stream, live_ingest_stream, live_scoring_stream
 from gridform.streaming.runner import run_stream
 from gridform.workspace import Workspace
@@ -103,3 +104,12 @@ def test_work_on_a_batch_is_adaptive(spark, odd_dir):
 
     run_stream(work, "counts", work.stream("forecasts").groupBy("driver").count(), store)
     assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
+
+
+def test_forecasts_that_came_before_their_race_are_judged_once_it_is_stored(spark, tmp_path):
+    tables, settings = made_up.odd_tables(), Settings(out_dir=tmp_path / "out")
+    data_dir = made_up.write_tables(tmp_path / "in", tables | {"race_results": []})
+    assert forecast_accuracy_stream(spark, data_dir, settings).isEmpty()
+    deliver(data_dir, tables, ["race_results"], 0, 1, 2)
+    found = forecast_accuracy_stream(spark, data_dir, settings)
+    assert_same_table(found.toArrow(), run_sql(data_dir, "forecast_accuracy_stream"))
