@@ -79,4 +79,9 @@ def next_events(schedule: DataFrame, as_of: datetime) -> DataFrame:
     sprint_start = F.when(_has_sprint(), first_sprint["starts_at"]).alias("sprint_starts_at")
     upcoming = _still_to_race(schedule, as_of).select(*SERIES_EVENT, "race_starts_at", sprint_start)
     first = first_rows(upcoming, ["series_id"], ["round_no", "event_name"], 1, "_rank").drop("_rank")
-    return first.withColumn("sprint_started", F.coalesce(F.col("sprint_starts_at") < F.lit(as_of), F.lit(False)))
+    return with_sprint_started(first, F.lit(as_of))
+
+
+def with_sprint_started(events: DataFrame, now: Column) -> DataFrame:
+    """Set `sprint_started`: whether an event has a sprint that is known to start before `now`."""
+    return events.withColumn("sprint_started", F.coalesce(F.col("sprint_starts_at") < now, F.lit(False)))

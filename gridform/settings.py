@@ -50,7 +50,7 @@ class Settings:
     """Parameters of a job.
 
     Attributes:
-        as_of: The instant that counts as now. Jobs never read the clock, so a run can be repeated.
+        as_of: The instant that counts as now. Batch jobs never read the clock, so a run can be repeated.
         out_dir: Where a job keeps its tables, models and stream progress. Without it, each run
             takes a new folder under `spark.checkpoint.dir`.
         csv_dir: A folder of season CSV files, read in place of the `season_files` table.

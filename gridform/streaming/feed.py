@@ -11,6 +11,7 @@ from gridform.learning.classifier import Classifier
 from gridform.operators import live
 from gridform.operators.live_form import SeasonForm
 from gridform.operators.ranking import RANKING_COLUMNS, predicted_top_with_field_size
+from gridform.operators.schedule import with_sprint_started
 from gridform.operators.skew import matching
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
@@ -43,6 +44,9 @@ def _follow_next_races(work: Workspace, name: str, derive: Callable[[DataFrame],
     """Replace a next race's rows of a table by `derive` of its features whenever a session of it lands."""
     table = work.output(name)
     next_events = checkpoint(work.next_events)
+    if work.settings.poll_interval:
+        # A stream that runs through the weekend must count the sprints that start after it did.
+        next_events = with_sprint_started(next_events, F.current_timestamp())
     form = SeasonForm.from_history(work.history, work.settings.current_season, next_events, work.settings.window)
 
     def replace_events(events: DataFrame) -> None:

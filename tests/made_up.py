@@ -43,7 +43,9 @@ def write_rows(folder: Path, table: str, rows: list[dict], part: str = "part-0")
     schema = pa.schema([(field.name, to_arrow_type(field.dataType)) for field in SCHEMAS[table]])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{part}.parquet")
+    # A running stream must not see half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), path / ".arriving")
+    (path / ".arriving").rename(path / f"{part}.parquet")
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

@@ -1,5 +1,7 @@
 """Streams end in the batch result, whatever the batches, their order, repeats and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -113,3 +115,27 @@ def test_forecasts_that_came_before_their_race_are_judged_once_it_is_stored(spar
     deliver(data_dir, tables, ["race_results"], 0, 1, 2)
     found = forecast_accuracy_stream(spark, data_dir, settings)
     assert_same_table(found.toArrow(), run_sql(data_dir, "forecast_accuracy_stream"))
+
+
+def test_a_polling_stream_counts_a_sprint_that_starts_after_it_did(spark, tmp_path):
+    event = {"series_id": 1, "season": 2025, "round_no": 1, "event_name": "Zeta"}
+    slots = {"session3_date": "2025-09-13 19:00:00+00:00", "session5_date": "2025-09-14 15:00:00+00:00"}
+    schedule = [event | slots | {"event_format": "sprint", "session3": "Sprint"}]
+    data_dir = made_up.write_tables(tmp_path / "in", {"event_schedule": schedule})
+    settings = Settings(out_dir=tmp_path / "out", poll_interval="1 second")
+    entries = [{"driver": "A", "team": "X", "points": 8.0}]
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live_feature_stream, spark, data_dir, settings)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, (kind, points) in enumerate([("Q", 0), ("S", 8)]):
+                snapshot = event | {"snapshot_id": number, "session_type": kind, "entries": entries}
+                made_up.write_rows(data_dir, "live_sessions", [snapshot], f"delivery-{number}")
+                query.processAllAvailable()
+                stored = StoredTable(spark, settings.out_dir / "live_features").read()
+                assert tuples(stored, "sprint_points") == [(points,)]
+        finally:
+            query.stop()
+        assert job.result().count() == 1
