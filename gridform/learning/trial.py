@@ -1,4 +1,4 @@
-"""A classifier together with the rows that it can be judged on."""
+"""A classifier together with the rows that it can be measured on."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ class Trial:
         return cls(Classifier.fit(train, booster), train, test)
 
     def scored_test(self) -> DataFrame:
-        """The held-out rows with the classifier's verdict."""
+        """The held-out rows with the classifier's probability and class."""
         return self.classifier.score(self.test)
 
     def loss_curve(self, step: int) -> DataFrame:

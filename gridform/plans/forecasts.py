@@ -1,4 +1,4 @@
-"""Jobs that rank and judge the forecasts of outside forecasters."""
+"""Jobs that rank and evaluate the forecasts of outside forecasters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -47,7 +47,7 @@ def downloaded_rows(calls: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def run_outcomes(calls: DataFrame) -> DataFrame:
-    """Judge `latest_calls` per run: 'stopped' by the rate limit, 'saved' with race and qualifying, or 'incomplete'."""
+    """How the runs of `latest_calls` ended: 'stopped' by the rate limit, fit to be 'saved', or 'incomplete'."""
     worked = F.col("error_text").isNull()
     row_counts = {
         f"{word}_rows": F.sum(F.when(worked & (F.col("session_type") == kind), F.col("n_entries")).otherwise(0))

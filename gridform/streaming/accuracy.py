@@ -22,12 +22,12 @@ def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Setti
     """Keep each forecaster's confusion counts and accuracy per season current in `forecast_accuracy`.
 
     A revision must take its predecessor out of the counts, so the touched seasons are counted again from
-    `judged_forecasts`, the standing forecasts with their outcomes. Race results are read when the job
-    starts; forecasts that came before their race wait in that table and are judged at a later start.
+    the table `standing_forecasts`, which also has their outcomes. Race results are read when the job
+    starts; forecasts that came before their race wait in that table and get their outcome at a later start.
     """
     work = Workspace(spark, data_dir, settings)
     labels = checkpoint(outcomes(work.cleaned(RACE, all_seasons=True)))
-    judged = work.output("judged_forecasts", ["season"])
+    stored = work.output("standing_forecasts", ["season"])
     table = work.output("forecast_accuracy")
 
     def counts(forecasts: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Setti
         return scores.select(*FORECASTER_SEASON, *CELLS, "accuracy")
 
     def recount(standing: DataFrame) -> None:
-        judged.upsert(label_forecasts(standing, touched_by(standing, labels, EVENT)), FORECAST_KEY)
-        table.upsert(counts(touched_by(standing, judged.read(), FORECASTER_SEASON)), FORECASTER_SEASON)
+        stored.upsert(label_forecasts(standing, touched_by(standing, labels, EVENT)), FORECAST_KEY)
+        table.upsert(counts(touched_by(standing, stored.read(), FORECASTER_SEASON)), FORECASTER_SEASON)
 
-    if judged.exists():
-        judged.replace(label_forecasts(judged.read().drop("top5"), labels))
-        table.replace(counts(judged.read()))
+    if stored.exists():
+        stored.replace(label_forecasts(stored.read().drop("top5"), labels))
+        table.replace(counts(stored.read()))
     return run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), recount)

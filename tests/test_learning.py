@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridform import Booster, Grid, Settings, StoredTable
 from gridform.columns import ENTRANT, EVENT, NUMERIC_FEATURES
 from gridform.learning.classifier import Classifier, Encoder, TrainingSet
-from gridform.learning.tuning import Search
+from gridform.learning.tuning import Search, cross_validate
 from gridform.plans import prediction
 from gridform.sources.versions import VersionedFolder
 from tests import made_up
@@ -167,6 +167,26 @@ def test_grid_scores_equal_those_of_separate_fits(spark, odd_dir, train, tmp_pat
     assert Classifier.load(VersionedFolder(spark, tmp_path / "model")).booster == candidates[report.mean_score.idxmax()]
 
 
+def test_a_search_fits_only_what_it_has_not_recorded_for_the_same_rows(train, tmp_path, monkeypatch):
+    fitted, fit = [], TrainingSet.fit
+
+    def noting_fit(rows, booster):
+        fitted.append(booster.max_depth)
+        return fit(rows, booster)
+
+    def search(rows, *depths):
+        fitted.clear()
+        return cross_validate(rows, [Booster(n_trees=1, max_depth=depth) for depth in depths], 2, 4, str(tmp_path))
+
+    monkeypatch.setattr(TrainingSet, "fit", noting_fit)
+    rows = train.withColumn("row_index", F.col("result_id"))
+    begun = search(rows, 1)
+    assert search(rows, 1, 2).scores.items() >= begun.scores.items()
+    assert fitted == [2, 2]
+    search(rows.withColumn("grid_pos", F.col("grid_pos") + 1), 1)
+    assert fitted == [1, 1]
+
+
 def test_backtest_ranks_the_latest_events_with_the_tuned_model(spark, odd_dir, features, tmp_path):
     found = prediction.backtest(spark, odd_dir, replace(SMALL, out_dir=tmp_path))
     tuned = Classifier.load(VersionedFolder(spark, tmp_path / "model"))

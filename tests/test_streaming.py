@@ -108,7 +108,7 @@ def test_work_on_a_batch_is_adaptive(spark, odd_dir):
     assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
 
 
-def test_forecasts_that_came_before_their_race_are_judged_once_it_is_stored(spark, tmp_path):
+def test_forecasts_that_came_before_their_race_are_counted_once_it_is_stored(spark, tmp_path):
     tables, settings = made_up.odd_tables(), Settings(out_dir=tmp_path / "out")
     data_dir = made_up.write_tables(tmp_path / "in", tables | {"race_results": []})
     assert forecast_accuracy_stream(spark, data_dir, settings).isEmpty()
