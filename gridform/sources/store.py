@@ -91,11 +91,14 @@ class StoredTable:
             files = self.spark.read.load(path, file_format, stored, **FORMAT_OPTIONS[file_format])
             return files.select(*columns, F.lit(version).alias("_version"))
 
-        rows = append_by_name(load(part["version"], "rows", schema.names) for part in parts)
-        if len(parts) > 1:
+        *older, rows = [load(part["version"], "rows", schema.names) for part in parts]
+        if older:
             written = append_by_name(load(part["version"], part["keys_in"], keys) for part in parts[1:])
             replaced = written.groupBy(*keys).agg(F.max("_version").alias("_replaced_in"))
-            rows = attach(rows, replaced, keys, "left_anti", only_if=F.col("_version") < F.col("_replaced_in"))
+            # An anti join would be pushed below the union and run once for every part.
+            looked_up = attach(append_by_name(older), replaced, keys)
+            standing = looked_up.where(F.col("_version") >= F.coalesce("_replaced_in", F.lit(0)))
+            rows = rows.unionByName(standing.drop("_replaced_in"))
         return rows.drop("_version")
 
     def unused_folders(self) -> list[str]:

@@ -7,6 +7,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from gridform import StoredTable
 from gridform.operators import skew
 from gridform.operators.frames import newest
 from gridform.operators.rolling import Lag, closing_means, with_lags
@@ -104,6 +105,12 @@ def lopsided(spark):
     return rows.withColumn("key", F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 1, F.col("id") % 1000))
 
 
+def largest_task_share(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == 60_000
+    return tasks.value_counts(normalize=True).max()
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -115,9 +122,7 @@ def lopsided(spark):
     ids=["lags", "numbers per key", "numbers overall", "attach"],
 )
 def test_no_task_gets_the_whole_hot_key(lopsided, operator):
-    tasks = operator(lopsided).withColumn("task", F.spark_partition_id()).toPandas()["task"]
-    assert len(tasks) == 60_000
-    assert tasks.value_counts(normalize=True).max() < 0.2
+    assert largest_task_share(operator(lopsided)) < 0.2
 
 
 def test_repeated_keys_are_thinned_out_before_the_shuffle(lopsided):
@@ -131,3 +136,11 @@ def test_the_keys_of_a_batch_are_broadcast_only_if_they_fit(lopsided, monkeypatc
     found = skew.touched_by(lopsided.where(F.col("id") < n_keys), lopsided, ["id"])
     assert join in final_plan(found)
     assert found.count() == n_keys
+
+
+@pytest.mark.parametrize("upserted", ["key > 500", "key < 500"])
+def test_reading_an_upserted_table_splits_a_hot_key(lopsided, tmp_path, upserted):
+    table = StoredTable(lopsided.sparkSession, tmp_path)
+    table.replace(lopsided)
+    table.upsert(lopsided.where(upserted), ["key"])
+    assert largest_task_share(table.read()) < 0.2
