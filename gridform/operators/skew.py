@@ -44,6 +44,15 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return attach(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def broadcast_if_small(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Mark `rows` for broadcast if they are measured to fit; else a join will shuffle them as usual.
+
+    `payload_bytes` is what a row takes beyond a few numbers. The rows should be cheap to read again.
+    """
+    size = rows.agg(F.sum(F.lit(payload_bytes).cast("bigint") + BYTES_PER_BROADCAST_ROW)).first()[0]
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def touched_by(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table that share a key with a batch, found without shuffling the table if possible.
 

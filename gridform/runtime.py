@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridform.sources.files import full_uri, locate, write_bytes
+
 T = TypeVar("T")
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
-SESSION_OPTIONS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No result is ever too late for the streams, so their state must be able to outgrow the heap.
+PACKAGE_ARCHIVE = "gridform-modules.zip"
+_SHIPPING = Lock()
+
+# Spark reads whole row groups of wide rows at once, so small ones bound a reader's memory.
+SCRATCH_ROW_GROUP_BYTES = 16 * 2**20
+
+# No row is ever too late for the streams, so their state must be able to outgrow the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SESSION_OPTIONS = STATE_ON_DISK | {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(name: str = "gridform", options: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended options. The jobs also run on any other session."""
@@ -56,6 +72,65 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """A new folder for intermediate tables in the shared folder, removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_run_folder(spark)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, path = locate(self._spark, self._folder)
+        file_system.delete(path, True)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame) -> str:
+        """Write `rows` as Parquet and give their location."""
+        location = self.new_path()
+        rows.write.option("parquet.block.size", SCRATCH_ROW_GROUP_BYTES).parquet(location)
+        return location
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once. Unlike a checkpoint, they are compressed and can be read column by column."""
+        return self._spark.read.schema(rows.schema).parquet(self.write(rows))
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options of the session for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    with _SHIPPING:
+        if any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = full_uri(spark, f"{new_run_folder(spark)}/{PACKAGE_ARCHIVE}")
+        write_bytes(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(location)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group; results keep their order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -15,7 +15,7 @@ from gridform.functions.times import parse_duration
 from gridform.functions.values import empty_to_null, parse_number
 from gridform.operators.frames import no_rows
 from gridform.sources.schemas import SCHEMAS
-from gridform.sources.versions import path_exists
+from gridform.sources.files import path_exists
 
 # Each column's name in the header of a file, and how its text is read.
 CSV_COLUMNS = {

@@ -14,8 +14,8 @@ from pyspark.sql.types import (
 )
 
 from gridform.operators.frames import no_rows
+from gridform.sources.files import path_exists
 from gridform.sources.schemas import OPTIONAL_TABLES, SCHEMAS
-from gridform.sources.versions import path_exists
 
 
 class SchemaError(ValueError):
@@ -42,11 +42,17 @@ def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a table as a stream, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    return stream_files(spark, f"{data_dir}/{table}.parquet", SCHEMAS[table], files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
+    """A Parquet file, or the files that arrive in a folder, as a stream."""
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path only if it is a folder; the braces make it a pattern, which fits a file too.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:

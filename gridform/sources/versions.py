@@ -8,19 +8,9 @@ import json
 
 from pyspark.sql import SparkSession
 
-MANIFEST = "_manifest.json"
-
-
-def _locate(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, so that any storage Spark can reach will do."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+from gridform.sources.files import list_names, path_exists, read_bytes, write_bytes
 
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at a location."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+MANIFEST = "_manifest.json"
 
 
 class VersionedFolder:
@@ -36,11 +26,7 @@ class VersionedFolder:
 
     def versions(self) -> list[int]:
         """All versions that were begun, finished or not, oldest first."""
-        file_system, path = _locate(self.spark, self.path)
-        if not file_system.exists(path):
-            return []
-        names = [entry.getPath().getName() for entry in file_system.listStatus(path)]
-        return sorted(int(name) for name in names if name.isdecimal())
+        return sorted(int(name) for name in list_names(self.spark, self.path) if name.isdecimal())
 
     def next_version(self) -> int:
         """A version number that no write has used."""
@@ -48,24 +34,12 @@ class VersionedFolder:
 
     def commit(self, version: int, manifest: dict) -> None:
         """Make a fully written version the current one."""
-        file_system, final = _locate(self.spark, f"{self.location(version)}/{MANIFEST}")
-        draft = final.suffix(".draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
-        if not file_system.rename(draft, final):
-            raise OSError(f"Could not commit {self.location(version)}")
+        write_bytes(self.spark, f"{self.location(version)}/{MANIFEST}", json.dumps(manifest).encode())
 
     def current(self) -> dict | None:
         """The manifest of the last committed version, or None before the first commit."""
         for version in reversed(self.versions()):
-            file_system, path = _locate(self.spark, f"{self.location(version)}/{MANIFEST}")
-            if file_system.exists(path):
-                stream = file_system.open(path)
-                try:
-                    return json.loads(bytes(stream.readAllBytes()))
-                finally:
-                    stream.close()
+            manifest = f"{self.location(version)}/{MANIFEST}"
+            if path_exists(self.spark, manifest):
+                return json.loads(read_bytes(self.spark, manifest))
         return None
