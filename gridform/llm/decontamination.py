@@ -146,7 +146,8 @@ class Decontaminator:
     def _verify(self, candidates: DataFrame, profiles: DataFrame) -> DataFrame:
         """The candidates whose `similarity` reaches the threshold; a shingle counts as often as it occurs."""
         contents = profiles.select("item", "item_weight", "item_terms", "repeats")
-        paired = candidates.join(broadcast_if_small(contents, 8 * F.size("item_terms") + 32 * F.size("repeats")), "item")
+        content_bytes = 8 * F.size("item_terms") + 32 * F.size("repeats")
+        paired = candidates.join(broadcast_if_small(contents, content_bytes), "item")
 
         def add_repeats(total: Column, repeat: Column) -> Column:
             in_window = F.size("terms") - F.size(F.array_remove("terms", repeat["term"]))

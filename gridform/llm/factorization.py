@@ -112,7 +112,9 @@ class FactorizationMachine:
         return np.exp(-np.logaddexp(0, -logits)), sums
 
 
-def _descend(shared: Broadcast, training: Training, round_no: int, n_examples: int, batches: Batches) -> Iterator[Columns]:
+def _descend(
+    shared: Broadcast, training: Training, round_no: int, n_examples: int, batches: Batches
+) -> Iterator[Columns]:
     """One shard's pass from the shared machine; gives its bias, parameters and summed squared gradients."""
     parts = list(batches)
     if not parts:

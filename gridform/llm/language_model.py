@@ -185,7 +185,8 @@ class LanguageModel:
         with Scratch(spark) as scratch:
             partly = scratch.keep(map_texts(texts_of(docs), score_chunk, schema))
             rare = attach(partly.select("doc_id", F.explode("rare").alias("token")), self.counted, ["token"], "inner")
-            found = rare.groupBy("doc_id").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
+            more = F.sum(F.log10(F.col("n") + 1)).alias("more")
+            found = rare.groupBy("doc_id").agg(F.count("*").alias("n_found"), more)
             by_count = F.col("by_count") + F.coalesce("more", F.lit(0))
             per_token = log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
             scores = partly.join(found, "doc_id", "left").select(
