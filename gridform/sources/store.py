@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridform.operators.frames import append_by_name
 from gridform.operators.skew import attach
+from gridform.sources.files import locate
 from gridform.sources.versions import VersionedFolder
 
 # With these, commas, quotes, line breaks and outer spaces come back as they were written.
@@ -31,7 +32,9 @@ class StoredTable:
     """Parquet or CSV files that can be replaced whole or by key, each write taking effect at once.
 
     An upsert writes only the rows it is given, and `read` hides the rows they replace. Once there are
-    more than `max_parts` such writes, they are folded into one.
+    `max_parts` such writes, they are folded in. If the season is among their keys, that rewrites only
+    the seasons they touched. Each fold also removes what this object wrote and had given up before it,
+    so a frame from `read` stays readable until the second fold after it.
     """
 
     def __init__(
@@ -47,6 +50,7 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self.max_parts = max_parts
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -54,8 +58,10 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        manifest = {"schema": rows.schema.jsonValue(), "format": self.file_format, "keys": None, "parts": []}
-        self._add_part(manifest, rows, None)
+        version = self._write(rows, self.file_format)
+        bases = [{"version": version, "seasons": None, "outdated": []}]
+        manifest = {"schema": rows.schema.jsonValue(), "format": self.file_format, "bases": bases}
+        self.folder.commit(version, manifest | {"keys": None, "upserts": []})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], touched: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in `rows`. Doing the same again changes nothing.
@@ -72,47 +78,72 @@ class StoredTable:
         schema = StructType.fromJson(manifest["schema"])
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{self.folder.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        if manifest["keys"] not in (None, list(keys)) or len(manifest["parts"]) >= self.max_parts:
-            self.replace(self.read())
+        if manifest["keys"] not in (None, list(keys)) or len(manifest["upserts"]) >= self.max_parts:
+            self._fold(manifest)
             manifest = self.folder.current()
-        touched_keys = None if touched is None else touched.select(*keys).distinct()
-        self._add_part(manifest | {"keys": list(keys)}, rows.select(*schema.names), touched_keys)
+        version = self._write(rows.select(*schema.names), manifest["format"])
+        if touched is not None:
+            location, options = f"{self.folder.location(version)}/keys", FORMAT_OPTIONS[manifest["format"]]
+            touched.select(*keys).distinct().write.save(location, manifest["format"], **options)
+        upsert = {"version": version, "keys_in": "rows" if touched is None else "keys"}
+        self.folder.commit(version, manifest | {"keys": list(keys), "upserts": [*manifest["upserts"], upsert]})
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the frame that is returned."""
         manifest = self.folder.current()
         if manifest is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        schema, keys, parts = StructType.fromJson(manifest["schema"]), manifest["keys"], manifest["parts"]
-
-        def load(version: int, name: str, columns: Sequence[str]) -> DataFrame:
-            stored = schema if name == "rows" else StructType([schema[key] for key in keys])
-            path, file_format = f"{self.folder.location(version)}/{name}", manifest["format"]
-            files = self.spark.read.load(path, file_format, stored, **FORMAT_OPTIONS[file_format])
-            return files.select(*columns, F.lit(version).alias("_version"))
-
-        *older, rows = [load(part["version"], "rows", schema.names) for part in parts]
-        if older:
-            written = append_by_name(load(part["version"], part["keys_in"], keys) for part in parts[1:])
-            replaced = written.groupBy(*keys).agg(F.max("_version").alias("_replaced_in"))
+        parts = [self._load(manifest, part) for part in manifest["bases"] + manifest["upserts"]]
+        if manifest["upserts"]:
+            keys = manifest["keys"]
+            replaced = self._written_keys(manifest).groupBy(*keys).agg(F.max("_version").alias("_replaced_in"))
             # An anti join would be pushed below the union and run once for every part.
-            looked_up = attach(append_by_name(older), replaced, keys)
-            standing = looked_up.where(F.col("_version") >= F.coalesce("_replaced_in", F.lit(0)))
-            rows = rows.unionByName(standing.drop("_replaced_in"))
-        return rows.drop("_version")
+            looked_up = attach(append_by_name(parts[:-1]), replaced, keys)
+            parts = [parts[-1], looked_up.where(F.col("_version") >= F.coalesce("_replaced_in", F.lit(0)))]
+        return append_by_name(parts).drop("_version", "_replaced_in")
 
     def unused_folders(self) -> list[str]:
         """The older version folders that the table no longer needs, for a retention job to remove."""
-        in_use = [part["version"] for part in (self.folder.current() or {"parts": []})["parts"]]
+        manifest = self.folder.current()
+        in_use = [part["version"] for part in manifest["bases"] + manifest["upserts"]] if manifest else []
         older = [version for version in self.folder.versions() if version < max(in_use, default=0)]
         return [self.folder.location(version) for version in older if version not in in_use]
 
-    def _add_part(self, manifest: dict, rows: DataFrame, touched_keys: DataFrame | None) -> None:
+    def _write(self, rows: DataFrame, file_format: str) -> int:
         version = self.folder.next_version()
-        location, file_format = self.folder.location(version), manifest["format"]
-        options = FORMAT_OPTIONS[file_format]
-        rows.write.save(f"{location}/rows", file_format, partitionBy=self.partition_by, **options)
-        if touched_keys is not None:
-            touched_keys.write.save(f"{location}/keys", file_format, **options)
-        part = {"version": version, "keys_in": "rows" if touched_keys is None else "keys"}
-        self.folder.commit(version, manifest | {"parts": [*manifest["parts"], part]})
+        location = self.folder.location(version)
+        rows.write.save(f"{location}/rows", file_format, partitionBy=self.partition_by, **FORMAT_OPTIONS[file_format])
+        self._own_folders.add(location)
+        return version
+
+    def _load(self, manifest: dict, part: dict, name: str = "rows") -> DataFrame:
+        schema, file_format = StructType.fromJson(manifest["schema"]), manifest["format"]
+        stored = schema if name == "rows" else StructType([schema[key] for key in manifest["keys"]])
+        path = f"{self.folder.location(part['version'])}/{name}"
+        files = self.spark.read.load(path, file_format, stored, **FORMAT_OPTIONS[file_format])
+        current = files.where(~_in_seasons(part["outdated"])) if part.get("outdated") else files
+        return current.select(*stored.names, F.lit(part["version"]).alias("_version"))
+
+    def _written_keys(self, manifest: dict) -> DataFrame:
+        parts = (self._load(manifest, upsert, upsert["keys_in"]) for upsert in manifest["upserts"])
+        return append_by_name(part.select(*manifest["keys"], "_version") for part in parts)
+
+    def _fold(self, manifest: dict) -> None:
+        for location in self._own_folders.intersection(self.unused_folders()):
+            file_system, path = locate(self.spark, location)
+            file_system.delete(path, True)
+            self._own_folders.remove(location)
+        if "season" not in manifest["keys"]:
+            self.replace(self.read())
+            return
+        seasons = [row.season for row in self._written_keys(manifest).select("season").distinct().collect()]
+        version = self._write(self.read().where(_in_seasons(seasons)), manifest["format"])
+        older = [base | {"outdated": list({*base["outdated"], *seasons})} for base in manifest["bases"]]
+        needed = [base for base in older if base["seasons"] is None or set(base["seasons"]) - set(base["outdated"])]
+        bases = [*needed, {"version": version, "seasons": seasons, "outdated": []}]
+        self.folder.commit(version, manifest | {"bases": bases, "keys": None, "upserts": []})
+
+
+def _in_seasons(seasons: list[int | None]) -> Column:
+    season = F.col("season")
+    return F.when(season.isNull(), None in seasons).otherwise(season.isin([own for own in seasons if own is not None]))

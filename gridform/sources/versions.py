@@ -1,7 +1,7 @@
 """Folders whose content changes all at once or not at all.
 
 Every write goes to a new numbered subfolder and counts only once its manifest is in place. A job that
-stops half-way therefore leaves the last good content as it was, and nothing is ever deleted.
+stops half-way therefore leaves the last good content as it was.
 """
 
 import json

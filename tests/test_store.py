@@ -48,9 +48,19 @@ def test_many_upserts_and_changing_keys_are_folded_together(spark, table):
     table.upsert(spark.createDataFrame([(2023, "B", 9.0)], SCHEMA), ["season"])
     reopened = StoredTable(spark, table.folder.path).read()
     assert tuples(reopened) == [(2023, "B", 9), (2024, None, 3), (2024, "A", 2)]
-    unused = table.unused_folders()
-    assert len(unused) == len(table.folder.versions()) - 2
-    assert not any(folder in file for folder in unused for file in reopened.inputFiles())
+    folders = map(table.folder.location, table.folder.versions())
+    unread = [folder for folder in folders if not any(folder in file for file in reopened.inputFiles())]
+    assert table.unused_folders() == unread != []
+
+
+def test_folding_leaves_untouched_seasons_alone_and_retires_only_its_own_parts(spark, table):
+    table.upsert(spark.createDataFrame([(None, "N", 0.0)], SCHEMA), ["season", "name"])
+    later_run = StoredTable(spark, table.folder.path, ["season"], max_parts=1)
+    for points in range(5):
+        later_run.upsert(spark.createDataFrame([(2024, "A", float(points))], SCHEMA), ["season", "name"])
+    assert tuples(later_run.read()) == [(None, "N", 0), (2023, "A", 1), (2024, None, None), (2024, "A", 4)]
+    assert [path.parts[-3] for path in Path(table.folder.path).glob("*/rows/season=2023")] == ["000001"]
+    assert table.folder.versions() == [1, 2, 3, 9, 10, 11, 12]
 
 
 def test_a_failed_write_changes_nothing(spark, table):
