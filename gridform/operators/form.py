@@ -20,6 +20,8 @@ from gridform.runtime import checkpoint
 MID_FIELD = 10.0
 CARS_PER_TEAM = 2
 
+TEAM_FORM = ["team_form_pts", "team_form_pos"]
+
 
 def with_score(weekend: DataFrame) -> DataFrame:
     """Add what form is made of: the event's points as `score` and the earned position as `place`."""
@@ -44,8 +46,8 @@ def team_event_totals(weekend: DataFrame) -> DataFrame:
     )
 
 
-def team_form(weekend: DataFrame, window: int = 3) -> DataFrame:
-    """Each team's points and position form going into every event.
+def with_team_form(totals: DataFrame, window: int = 3) -> DataFrame:
+    """Add to `team_event_totals` each team's points and position form going into the event.
 
     It runs over whole events, because over single cars it would see a team-mate's result of the same race.
     """
@@ -53,12 +55,16 @@ def team_form(weekend: DataFrame, window: int = 3) -> DataFrame:
         Lag("team_form_pts", F.avg("event_points"), window),
         Lag("team_form_pos", F.avg("mean_pos"), window),
     ]
-    return fill_team_form(_team_lags(weekend, lags))
+    return fill_team_form(_with_team_lags(totals, lags))
 
 
-def _team_lags(weekend: DataFrame, lags: Sequence[Lag]) -> DataFrame:
-    totals = checkpoint(team_event_totals(weekend))
-    return with_lags(totals, ["team"], EVENT_ORDER, lags).select(*TEAM_EVENT, *[lag.name for lag in lags])
+def team_form(weekend: DataFrame, window: int = 3) -> DataFrame:
+    """Each team's points and position form going into every event."""
+    return with_team_form(team_event_totals(weekend), window).select(*TEAM_EVENT, *TEAM_FORM)
+
+
+def _with_team_lags(totals: DataFrame, lags: Sequence[Lag]) -> DataFrame:
+    return with_lags(checkpoint(totals), ["team"], EVENT_ORDER, lags)
 
 
 def fill_team_form(rows: DataFrame) -> DataFrame:
@@ -85,8 +91,12 @@ def fill_driver_form(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_form(weekend: DataFrame, window: int = 3) -> DataFrame:
-    """Add team, driver and track form, and on how many races (`n_prior`) and visits (`n_visits`) they rest."""
+def with_form(weekend: DataFrame, window: int = 3, teams: DataFrame | None = None) -> DataFrame:
+    """Add team, driver and track form, and on how many races (`n_prior`) and visits (`n_visits`) they rest.
+
+    If `weekend` has only some drivers' rows, the form of their `teams` must be given.
+    """
+    teams = team_form(weekend, window) if teams is None else teams.select(*TEAM_EVENT, *TEAM_FORM)
     track = ("event_name",)
     lags = [
         Lag("n_prior", F.count("*"), window),
@@ -97,14 +107,14 @@ def with_form(weekend: DataFrame, window: int = 3) -> DataFrame:
         Lag("track_pos", F.avg("place"), window, track),
     ]
     drivers = with_lags(with_score(weekend), ["driver"], ROW_ORDER, lags)
-    formed = fill_driver_form(drivers.join(team_form(weekend, window), TEAM_EVENT, "left"))
+    formed = fill_driver_form(drivers.join(teams, TEAM_EVENT, "left"))
     return formed.withColumns({name: F.col(name).cast("int") for name in ("n_prior", "n_visits")})
 
 
-def build_features(weekend: DataFrame, window: int = 3) -> DataFrame:
+def build_features(weekend: DataFrame, window: int = 3, teams: DataFrame | None = None) -> DataFrame:
     """The classifier's numeric inputs and the label `top5` for every weekend row."""
     label = top_finish(F.col("finish_pos")).alias("top5")
-    return with_form(weekend, window).select(*RESULT_HEAD, *NUMERIC_FEATURES, label)
+    return with_form(weekend, window, teams).select(*RESULT_HEAD, *NUMERIC_FEATURES, label)
 
 
 def form_errors_by_window(weekend: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -112,7 +122,7 @@ def form_errors_by_window(weekend: DataFrame, lengths: Sequence[int]) -> DataFra
 
     All lengths share one sort of the teams and one of the drivers.
     """
-    teams = _team_lags(weekend, [Lag(f"team_{n}", F.avg("event_points"), n) for n in lengths])
+    teams = _with_team_lags(team_event_totals(weekend), [Lag(f"team_{n}", F.avg("event_points"), n) for n in lengths])
     driver_lags = [Lag(f"driver_{n}", F.avg("score"), n) for n in lengths]
     drivers = with_lags(with_score(weekend), ["driver"], ROW_ORDER, driver_lags)
     errors = one_row_each(

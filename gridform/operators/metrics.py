@@ -47,6 +47,31 @@ def confusion_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _with_scores(scored.groupBy(*by).agg(*_cell_counts()))
 
 
+def summed_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `confusion_scores` of coarser groups, from the counts of finer ones."""
+    return _with_scores(counts.groupBy(*by).agg(*[F.sum(cell).alias(cell) for cell in CELLS]))
+
+
+def calibration(scored: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """For each of `n_bands` equal bands of probability, empty ones too: the mean forecast beside the true share."""
+    band_no = F.least(F.floor(F.col("probability") * n_bands), F.lit(n_bands - 1)).cast("int").alias("band_no")
+    measures = F.struct(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("top5") == 1).alias("n_positive"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("top5").alias("top5_share"),
+    )
+    filled = scored.groupBy(*by, band_no).agg(measures.alias("measures"))
+    by_band = F.map_from_entries(F.collect_list(F.struct("band_no", "measures"))).alias("by_band")
+    bands = filled.groupBy(*by).agg(by_band).withColumn("band_no", F.explode(F.lit(list(range(n_bands)))))
+    low = F.col("band_no") / n_bands
+    return (
+        bands.withColumn("measures", F.col("by_band")[F.col("band_no")])
+        .select(*by, "band_no", low.alias("band_low"), (low + 1 / n_bands).alias("band_high"), "measures.*")
+        .fillna(0, ["n_rows", "n_positive"])
+    )
+
+
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts of `confusion_scores` as one row per cell, empty cells included."""
     cells = [{"top5": label, "predicted": guess, "n_rows": F.col(cell)} for cell, (label, guess) in CELLS.items()]

@@ -35,7 +35,11 @@ def driver_snapshot(weekend: DataFrame, window: int = 3, period: Sequence[str] =
 
 def team_snapshot(weekend: DataFrame, window: int = 3, period: Sequence[str] = ()) -> DataFrame:
     """Each team's mean points over its latest events, whoever drove."""
-    totals = team_event_totals(weekend)
+    return snapshot_of_totals(team_event_totals(weekend), window, period)
+
+
+def snapshot_of_totals(totals: DataFrame, window: int = 3, period: Sequence[str] = ()) -> DataFrame:
+    """`team_snapshot` from the `team_event_totals`."""
     recent = closing_means(totals, ["team"], period, EVENT_ORDER, {"next_team_pts": "event_points"}, window)
     return recent.select(*period, "team", "next_team_pts")
 

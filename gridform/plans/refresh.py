@@ -1,21 +1,25 @@
-"""Keeping a stored feature table up to date without rewriting it."""
+"""Keeping a stored feature table up to date without working it out or writing it anew."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import ENTRANT, EVENT, NUMERIC_FEATURES, SESSION_WORDS
+from gridform.columns import ENTRANT, EVENT, NAMES, NUMERIC_FEATURES, SESSION_WORDS, TEAM_EVENT, WEEKEND_FEATURES
 from gridform.operators.changes import feature_changes
 from gridform.operators.cleaning import clean_results
-from gridform.operators.form import build_features
-from gridform.operators.skew import touched_by
+from gridform.operators.form import TEAM_FORM, build_features, team_event_totals, with_team_form
+from gridform.operators.frames import append_by_name
+from gridform.operators.skew import matching, not_matching, touched_by
+from gridform.operators.tails import TEAM_EVENTS
 from gridform.operators.weekend import build_weekend
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.workspace import Workspace
 
-WEEKEND, FEATURES, PROGRESS = "refresh/weekend", "refresh/features", "refresh/progress"
+WEEKEND, TEAMS, FEATURES, CONSUMED = "refresh/weekend", "refresh/teams", "refresh/features", "refresh/consumed"
+
+RESULT_KEY = ["session_type", "season", "result_id"]
 
 
 def feature_table_refresh(
@@ -23,24 +27,22 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Merge new, late and corrected results into the stored features, `refresh/features`.
 
-    The first run stores the table as of `baseline`, by default the start of the current quarter. Every
-    run then merges what was loaded since the one before, and `change_type` tells what last happened
-    to each row. Progress is recorded last, so a run that stops is simply done again.
+    The first run stores the table as of `baseline`, by default the start of the current quarter. Every run
+    then merges the results that it has not consumed yet, whatever their time stamps, and `change_type` tells
+    what last happened to each row. Their ids are recorded last, so a run that stops is simply done again.
     """
     work = Workspace(spark, data_dir, settings)
-    progress = work.output(PROGRESS)
-    if progress.exists():
-        since = F.timestamp_micros(F.lit(progress.read().first().loaded_through_us))
-    else:
-        since = F.lit(baseline or _quarter_start(settings.as_of))
-    known = F.coalesce(F.col("loaded_at") < since, F.lit(False))
-    if not (work.output(WEEKEND).exists() and work.output(FEATURES).exists()):
+    consumed, results = work.output(CONSUMED, ["season"]), work.raw_sessions().where(work.in_loaded_seasons)
+    if not consumed.exists():
+        known = F.col("loaded_at") < F.lit(baseline or _quarter_start(settings.as_of))
         _store_baseline(work, known)
+        consumed.replace(results.where(known).select(*RESULT_KEY))
 
-    arrivals = checkpoint(work.raw_sessions().where(work.in_loaded_seasons & ~known).select(*EVENT, "loaded_at"))
+    unseen = results.join(consumed.read(), RESULT_KEY, "left_anti")
+    arrivals = checkpoint(unseen.select(*RESULT_KEY, "event_name", *NAMES))
     if not arrivals.isEmpty():
         _merge(work, arrivals)
-        progress.replace(arrivals.agg(F.unix_micros(F.max("loaded_at")).alias("loaded_through_us")))
+        consumed.upsert(arrivals.select(*RESULT_KEY), RESULT_KEY)
     return work.output(FEATURES).read()
 
 
@@ -53,25 +55,53 @@ def _weekend(race: DataFrame, quali: DataFrame, sprint: DataFrame) -> DataFrame:
     return build_weekend(race.drop("status"), quali, sprint)
 
 
-def _features(work: Workspace, weekend: DataFrame) -> DataFrame:
-    return build_features(weekend, work.settings.window).select(*ENTRANT, *NUMERIC_FEATURES, "top5")
+def _features(work: Workspace, weekend: DataFrame, teams: DataFrame) -> DataFrame:
+    return build_features(weekend, work.settings.window, teams).select(*ENTRANT, *NUMERIC_FEATURES, "top5")
 
 
 def _store_baseline(work: Workspace, known: Column) -> None:
     sessions = [clean_results(work.raw(kind).where(work.in_loaded_seasons & known), kind) for kind in SESSION_WORDS]
     weekend = _weekend(*sessions)
-    features = _features(work, weekend).withColumn("change_type", F.lit("unchanged"))
+    teams = work.publish(TEAMS, with_team_form(team_event_totals(weekend), work.settings.window), ["season"])
+    features = _features(work, weekend, teams).withColumn("change_type", F.lit("unchanged"))
     work.publish_all({WEEKEND: weekend, FEATURES: features}, ["season"])
 
 
 def _merge(work: Workspace, arrivals: DataFrame) -> None:
-    """Rebuild the events that have arrivals, then write the features that differ from the stored ones.
+    """Rebuild the events that have arrivals, then the form of just the teams and drivers that this can affect.
 
+    Those drivers are the ones that arrivals name, that get another filled lap time, or whose team's form moves.
     Form only looks back, so seasons before the first touched one feed it but are not compared.
     """
-    weekend, features = work.output(WEEKEND, ["season"]), work.output(FEATURES, ["season"])
-    sessions = [clean_results(touched_by(arrivals, work.raw(kind), EVENT), kind) for kind in SESSION_WORDS]
-    weekend.upsert(_weekend(*sessions), EVENT)
-    open_seasons = F.col("season") >= arrivals.agg(F.min("season")).first()[0]
-    fresh = _features(work, checkpoint(weekend.read())).where(open_seasons)
-    features.upsert(feature_changes(features.read().where(open_seasons), fresh), ENTRANT)
+    weekend, teams, features = (work.output(name, ["season"]) for name in (WEEKEND, TEAMS, FEATURES))
+    rebuilt = _weekend(*[clean_results(touched_by(arrivals, work.raw(kind), EVENT), kind) for kind in SESSION_WORDS])
+    weekend.upsert(rebuilt, EVENT)
+    is_open = F.col("season") >= arrivals.agg(F.min("season")).first()[0]
+
+    stored_teams = touched_by(arrivals, teams.read(), ["team"])
+    fresh_teams = checkpoint(_renewed_teams(stored_teams, rebuilt, arrivals, is_open, work.settings.window))
+    moved_teams = checkpoint(_differing(fresh_teams, stored_teams.where(is_open), [*TEAM_EVENT, *TEAM_FORM]))
+    refilled = _differing(rebuilt, touched_by(arrivals, features.read(), EVENT), [*ENTRANT, *WEEKEND_FEATURES])
+    affected = [arrivals, refilled, touched_by(moved_teams, weekend.read(), TEAM_EVENT)]
+    drivers = checkpoint(append_by_name(rows.select("driver") for rows in affected).distinct())
+
+    careers = checkpoint(touched_by(drivers, weekend.read(), ["driver"]))
+    other_teams = not_matching(touched_by(careers.where(is_open), teams.read(), TEAM_EVENT), arrivals, ["team"])
+    fresh = _features(work, careers, fresh_teams.unionByName(other_teams)).where(is_open)
+    features.upsert(feature_changes(touched_by(drivers, features.read().where(is_open), ["driver"]), fresh), ENTRANT)
+    # The teams come after the features, so that a run that is done again still finds their form moved.
+    teams.upsert(fresh_teams, ["team", "season"])
+
+
+def _renewed_teams(
+    stored: DataFrame, rebuilt: DataFrame, arrivals: DataFrame, is_open: Column, window: int
+) -> DataFrame:
+    """Totals and form of the arrivals' teams in the open seasons, with `window` earlier events as context."""
+    totals = team_event_totals(matching(rebuilt, arrivals, ["team"]))
+    untouched = not_matching(stored, arrivals, EVENT).select(*totals.columns)
+    context = TEAM_EVENTS.of(untouched.where(~is_open), window)
+    return with_team_form(append_by_name([context, untouched.where(is_open), totals]), window).where(is_open)
+
+
+def _differing(fresh: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    return fresh.select(*columns).subtract(stored.select(*columns))

@@ -1,8 +1,9 @@
 """A stream over the forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridform.columns import EVENT, RACE
+from gridform.columns import EVENT, NAMES, RACE
 from gridform.operators.forecasts import (
     FORECAST_KEY,
     FORECASTER_SEASON,
@@ -10,35 +11,42 @@ from gridform.operators.forecasts import (
     outcomes,
     standing_forecasts,
 )
-from gridform.operators.metrics import CELLS, confusion_scores
+from gridform.operators.metrics import CELLS, confusion_scores, summed_scores
 from gridform.operators.skew import touched_by
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.streaming.runner import run_stream
 from gridform.workspace import Workspace
 
+FORECASTER_EVENT = ["forecaster", *EVENT]
+
 
 def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each forecaster's confusion counts and accuracy per season current in `forecast_accuracy`.
 
-    A revision must take its predecessor out of the counts, so the touched seasons are counted again from
-    the table `standing_forecasts`, which also has their outcomes. Race results are read when the job
-    starts; forecasts that came before their race wait in that table and get their outcome at a later start.
+    A revision must take its predecessor out of the counts. So the touched events are counted again from the
+    table `standing_forecasts` into `forecast_event_counts`, and seasons are summed from that. Race results
+    are read when the job starts, and the events whose outcomes have changed since the last start are recounted.
     """
     work = Workspace(spark, data_dir, settings)
     labels = checkpoint(outcomes(work.cleaned(RACE, all_seasons=True)))
-    stored = work.output("standing_forecasts", ["season"])
-    table = work.output("forecast_accuracy")
-
-    def counts(forecasts: DataFrame) -> DataFrame:
-        scores = confusion_scores(forecasts.dropna(subset="top5"), FORECASTER_SEASON)
-        return scores.select(*FORECASTER_SEASON, *CELLS, "accuracy")
-
-    def recount(standing: DataFrame) -> None:
-        stored.upsert(label_forecasts(standing, touched_by(standing, labels, EVENT)), FORECAST_KEY)
-        table.upsert(counts(touched_by(standing, stored.read(), FORECASTER_SEASON)), FORECASTER_SEASON)
-
-    if stored.exists():
-        stored.replace(label_forecasts(stored.read().drop("top5"), labels))
-        table.replace(counts(stored.read()))
-    return run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), recount)
+    standing, by_event = (work.output(name, ["season"]) for name in ("standing_forecasts", "forecast_event_counts"))
+    judged, table = work.output("judged_events"), work.output("forecast_accuracy")
+
+    def recount(touched: DataFrame, keys: list[str]) -> None:
+        labeled = label_forecasts(touched_by(touched, standing.read(), keys), touched_by(touched, labels, EVENT))
+        counts = checkpoint(confusion_scores(labeled, FORECASTER_EVENT).select(*FORECASTER_EVENT, *CELLS))
+        by_event.upsert(counts, FORECASTER_EVENT)
+        seasons = summed_scores(touched_by(counts, by_event.read(), FORECASTER_SEASON), FORECASTER_SEASON)
+        counted = seasons.where(F.col("n_rows") > 0).select(*FORECASTER_SEASON, *CELLS, "accuracy")
+        table.upsert(counted, FORECASTER_SEASON, touched=counts)
+
+    def take_in(forecasts: DataFrame) -> None:
+        standing.upsert(forecasts, FORECAST_KEY)
+        recount(forecasts, FORECASTER_EVENT)
+
+    digests = labels.groupBy(*EVENT).agg(F.bit_xor(F.xxhash64(*NAMES, "top5")).alias("digest"))
+    if judged.exists() and standing.exists():
+        recount(checkpoint(digests.subtract(judged.read()).union(judged.read().subtract(digests))), EVENT)
+    judged.replace(digests)
+    return run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), take_in)

@@ -1,6 +1,9 @@
 """Streams over the live feed."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +14,7 @@ from gridform.learning.classifier import Classifier
 from gridform.operators import live
 from gridform.operators.live_form import SeasonForm
 from gridform.operators.ranking import RANKING_COLUMNS, predicted_top_with_field_size
-from gridform.operators.schedule import with_sprint_started
-from gridform.operators.skew import matching
+from gridform.operators.skew import matching, touched_by
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.streaming.runner import run_stream
@@ -40,21 +42,49 @@ def weekend_readiness_stream(spark: SparkSession, data_dir: str, settings: Setti
     return run_stream(work, "event_readiness", readiness, lambda events: table.upsert(events, EVENT))
 
 
+class _NextRaces:
+    """Keeps a table at `derive` of the features of each series' next race, whichever race that is by now.
+
+    The newest qualifying and sprint of every event wait in the table `<name>_snapshots`, as they can land
+    before their race is the next. Now is `as_of`, and for a polling stream as much later as it has run.
+    """
+
+    def __init__(self, work: Workspace, name: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+        self._work, self._derive, self._started = work, derive, monotonic()
+        self._table, self._waiting = work.output(name), work.output(f"{name}_snapshots", ["season"])
+        self._move_on(work, checkpoint(work.next_events))
+
+    def take_in(self, snapshots: DataFrame) -> None:
+        """Handle a batch of events with their newest `snapshots`."""
+        self._waiting.upsert(snapshots, EVENT)
+        if self._work.settings.poll_interval:
+            self._follow_the_clock()
+        upcoming = matching(snapshots, self._events, EVENT)
+        self._table.upsert(self._rows_for(upcoming), EVENT, touched=upcoming)
+
+    def _follow_the_clock(self) -> None:
+        settings = self._work.settings
+        now = settings.as_of + timedelta(seconds=monotonic() - self._started)
+        later = Workspace(self._work.spark, self._work.data_dir, replace(settings, as_of=now))
+        events = checkpoint(later.next_events)
+        if not events.subtract(self._events).union(self._events.subtract(events)).isEmpty():
+            self._move_on(later, events)
+
+    def _move_on(self, work: Workspace, events: DataFrame) -> None:
+        """Make `events` the next races: read the history anew, rebuild their rows and drop all others."""
+        self._events = events
+        self._form = SeasonForm.from_history(work.history, work.settings.current_season, events, work.settings.window)
+        if self._waiting.exists():
+            self._table.replace(self._rows_for(touched_by(events, self._waiting.read(), EVENT)))
+
+    def _rows_for(self, upcoming: DataFrame) -> DataFrame:
+        unraced = live.unraced_weekend(live.snapshot_results(upcoming.select(F.inline("snapshots"))), self._events)
+        return self._derive(self._form.narrowed_to(unraced).features(unraced))
+
+
 def _follow_next_races(work: Workspace, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace a next race's rows of a table by `derive` of its features whenever a session of it lands."""
-    table = work.output(name)
-    next_events = checkpoint(work.next_events)
-    if work.settings.poll_interval:
-        # A stream that runs through the weekend must count the sprints that start after it did.
-        next_events = with_sprint_started(next_events, F.current_timestamp())
-    form = SeasonForm.from_history(work.history, work.settings.current_season, next_events, work.settings.window)
-
-    def replace_events(events: DataFrame) -> None:
-        upcoming = matching(events, next_events, EVENT)
-        unraced = live.unraced_weekend(live.snapshot_results(upcoming.select(F.inline("snapshots"))), next_events)
-        table.upsert(derive(form.narrowed_to(unraced).features(unraced)), EVENT, touched=upcoming)
-
-    return run_stream(work, name, live.newest_before_race(work.stream("live_sessions")), replace_events)
+    updates = live.newest_before_race(work.stream("live_sessions"))
+    return run_stream(work, name, updates, _NextRaces(work, name, derive).take_in)
 
 
 def live_feature_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,16 +1,21 @@
 """Streams over the result tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import ENTRANT, EVENT, RACE, SPRINT
+from gridform.columns import ENTRANT, EVENT, NAMES, RACE, SPRINT
 from gridform.functions.values import has_names
 from gridform.operators import snapshots
 from gridform.operators.cleaning import SESSION_VALUES, append_sessions, clean_results
+from gridform.operators.form import team_event_totals
 from gridform.operators.frames import newest
 from gridform.operators.skew import touched_by
+from gridform.operators.tails import DRIVER_RACES, TEAM_EVENTS, Tail
 from gridform.operators.weekend import WEEKEND_COLUMNS, build_weekend, fill_positions, join_sessions
-from gridform.runtime import checkpoint
+from gridform.runtime import checkpoint, run_together
 from gridform.settings import DEFAULTS, Settings
 from gridform.sources.schemas import RESULT_TABLES
 from gridform.streaming.runner import run_stream
@@ -43,22 +48,35 @@ def weekend_table_stream(spark: SparkSession, data_dir: str, settings: Settings
 def current_form_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every driver's form current in `streamed_form` as race results and their corrections arrive.
 
-    A batch rewrites the drivers it names and those whose latest team it names. A correction can turn a
-    finish into a mechanical failure and so bring any older race back into the window; all races are
-    therefore kept, in `streamed_history`.
+    A batch rewrites the drivers it names and those whose latest team it names, from the short tables
+    `streamed_driver_tails` and `streamed_team_tails`. All races are kept in `streamed_history`, but its
+    other seasons are read only after a correction, which can bring any older race back into the window.
     """
-    work = Workspace(spark, data_dir, settings)
+    work, window = Workspace(spark, data_dir, settings), settings.window
     sprint = checkpoint(work.cleaned(SPRINT).select(*ENTRANT, "sprint_points"))
-    history = work.output("streamed_history", ["season"])
-    table = work.output("streamed_form")
+    history, table = work.output("streamed_history", ["season"]), work.output("streamed_form")
+    tails = {owner: work.output(f"streamed_{owner}_tails") for owner in NAMES}
+
+    def extend(tail: Tail, fresh: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def history_of(owners: DataFrame) -> DataFrame:
+            return rows_of(touched_by(owners, history.read(), [tail.owner]))
+
+        stored = tails[tail.owner]
+        renewed = tail.extended(stored.read(), fresh, window, history_of) if stored.exists() else tail.of(fresh, window)
+        stored.upsert(renewed, [tail.owner])
+        return stored.read()
 
     def rewrite_drivers(races: DataFrame) -> None:
-        history.upsert(fill_positions(join_sessions(races, None, touched_by(races, sprint, EVENT))), ENTRANT)
-        results, affected = history.read(), races.select("driver")
+        arrived = checkpoint(fill_positions(join_sessions(races, None, touched_by(races, sprint, EVENT))))
+        history.upsert(arrived, ENTRANT)
+        totals = checkpoint(team_event_totals(touched_by(races, history.read(), TEAM_EVENTS.identity)))
+        extensions = [(DRIVER_RACES, arrived, lambda rows: rows), (TEAM_EVENTS, totals, team_event_totals)]
+        recent_races, recent_totals = run_together(spark, [partial(extend, *each) for each in extensions])
+        affected = races.select("driver")
         if table.exists():
             affected = affected.unionByName(touched_by(races, table.read(), ["team"]).select("driver"))
-        drivers = checkpoint(snapshots.driver_snapshot(touched_by(affected, results, ["driver"]), settings.window))
-        teams = snapshots.team_snapshot(touched_by(drivers, results, ["team"]), settings.window)
+        drivers = checkpoint(snapshots.driver_snapshot(touched_by(affected, recent_races, ["driver"]), window))
+        teams = snapshots.snapshot_of_totals(touched_by(drivers, recent_totals, ["team"]), window)
         table.upsert(snapshots.combine_snapshots(drivers, teams), ["driver"])
 
     races = clean_results(work.stream(RESULT_TABLES[RACE]).where(work.in_loaded_seasons), RACE).drop("status")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridform.operators.frames import no_rows
-from gridform.runtime import checkpoint
+from gridform.runtime import Scratch
 from gridform.workspace import Workspace
 
 
@@ -22,12 +22,12 @@ def run_stream(
     Progress is kept under `progress/<name>` in the output folder, so a later run goes on where this one
     ended. The rows of the stream `quarantined` are appended to the Parquet folder `quarantine/<name>`.
     """
-    nothing = no_rows(work.spark, updates.schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Without the checkpoint, every action would go through the state store again. The union moves the
-        # rows out of the stream's own session, where adaptive execution is off and skewed joins stay whole.
-        apply(nothing.unionByName(checkpoint(batch)))
+        # Without the copy, every action would go through the state store again. It also moves the rows
+        # out of the stream's own session, where adaptive execution is off and skewed joins stay whole.
+        with Scratch(work.spark) as scratch:
+            apply(scratch.keep(batch))
 
     writers = {"updates": updates.writeStream.outputMode("update").foreachBatch(on_batch)}
     if quarantined is not None:
@@ -46,7 +46,7 @@ def run_stream(
     table = work.output(name)
     if not table.exists():
         # Without a single input file there was no batch to give the table its columns.
-        apply(nothing)
+        apply(no_rows(work.spark, updates.schema))
     return table.read()
 
 

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +12,12 @@ from gridform import Booster, Settings, StoredTable
 from gridform.catalog import JOBS
 from gridform.learning.classifier import Classifier
 from gridform.operators.ranking import predicted_top
+from gridform.plans.live import live_feature_rows
 from gridform.sources.schemas import RESULT_TABLES
 from gridform.sources.versions import VersionedFolder
 from gridform.streaming.accuracy import forecast_accuracy_stream
 from gridform.streaming.feed import live_feature_stream, live_ingest_stream, live_scoring_stream
+from gridform.streaming.results import current_form_stream
 from gridform.streaming.runner import run_stream
 from gridform.workspace import Workspace
 from tests import made_up
@@ -117,25 +120,79 @@ def test_forecasts_that_came_before_their_race_are_counted_once_it_is_stored(spa
     assert_same_table(found.toArrow(), run_sql(data_dir, "forecast_accuracy_stream"))
 
 
-def test_a_polling_stream_counts_a_sprint_that_starts_after_it_did(spark, tmp_path):
-    event = {"series_id": 1, "season": 2025, "round_no": 1, "event_name": "Zeta"}
-    slots = {"session3_date": "2025-09-13 19:00:00+00:00", "session5_date": "2025-09-14 15:00:00+00:00"}
-    schedule = [event | slots | {"event_format": "sprint", "session3": "Sprint"}]
+def two_weekends():
+    """A sprint weekend on the default day, and a plain one a week later."""
+    first, second = ({"series_id": 1, "season": 2025, "round_no": no, "event_name": f"E{no}"} for no in (1, 2))
+    sprint = {"event_format": "sprint", "session3": "Sprint", "session3_date": "2025-09-13 19:00:00+00:00"}
+    starts = [{"session5_date": f"2025-09-{day} 15:00:00+00:00"} for day in (14, 21)]
+    return first, second, [first | sprint | starts[0], second | starts[1]]
+
+
+def land(data_dir, number, event, kind, drivers="A"):
+    entries = [{"driver": driver, "team": "X", "points": 8.0} for driver in drivers]
+    snapshot = event | {"snapshot_id": number, "session_type": kind, "entries": entries}
+    made_up.write_rows(data_dir, "live_sessions", [snapshot], f"delivery-{number}")
+
+
+def test_a_polling_stream_counts_a_later_sprint_and_moves_on_to_the_next_race(spark, tmp_path, monkeypatch):
+    first, second, schedule = two_weekends()
     data_dir = made_up.write_tables(tmp_path / "in", {"event_schedule": schedule})
-    settings = Settings(out_dir=tmp_path / "out", poll_interval="1 second")
-    entries = [{"driver": "A", "team": "X", "points": 8.0}]
+    settings, hours = Settings(out_dir=tmp_path / "out", poll_interval="1 second"), 0
+    monkeypatch.setattr("gridform.streaming.feed.monotonic", lambda: hours * 3600)
+    landings = [(0, first, "Q", 0), (2, first, "S", 8), (168, second, "Q", 0)]
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(live_feature_stream, spark, data_dir, settings)
         while not (spark.streams.active or job.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
-            for number, (kind, points) in enumerate([("Q", 0), ("S", 8)]):
-                snapshot = event | {"snapshot_id": number, "session_type": kind, "entries": entries}
-                made_up.write_rows(data_dir, "live_sessions", [snapshot], f"delivery-{number}")
+            for hours, event, kind, points in landings:
+                land(data_dir, hours, event, kind)
                 query.processAllAvailable()
                 stored = StoredTable(spark, settings.out_dir / "live_features").read()
-                assert tuples(stored, "sprint_points") == [(points,)]
+                assert tuples(stored, "event_name", "sprint_points") == [(event["event_name"], points)]
         finally:
             query.stop()
         assert job.result().count() == 1
+
+
+def test_the_streams_of_the_next_races_roll_over_with_one_output_folder(spark, tmp_path):
+    first, second, schedule = two_weekends()
+    won = {"driver": "A", "team": "X", "finish_pos": 1, "points": 25}
+    history = [first | won | {"season": season, "result_id": season, "points": 4} for season in (2023, 2024)]
+    data_dir = made_up.write_tables(tmp_path / "in", {"event_schedule": schedule, "race_results": history})
+    settings = Settings(out_dir=tmp_path / "out", booster=Booster(n_trees=1, max_depth=1))
+
+    def assert_current(expected_ranks):
+        streamed, at_once = (job(spark, data_dir, settings) for job in (live_feature_stream, live_feature_rows))
+        assert tuples(streamed) == tuples(at_once)
+        assert tuples(live_scoring_stream(spark, data_dir, settings), "event_name", "pred_rank") == expected_ranks
+
+    land(data_dir, 1, first, "Q")
+    land(data_dir, 2, second, "Q", "AB")
+    assert_current([("E1", 1)])
+    made_up.write_rows(data_dir, "race_results", [first | won | {"result_id": 1}], "later")
+    settings = replace(settings, as_of=settings.as_of + timedelta(days=7))
+    assert_current([("E2", 1), ("E2", 2)])
+    assert VersionedFolder(spark, settings.out_dir / "model").versions() == [1]
+
+
+def test_form_reads_earlier_seasons_only_for_a_correction(spark, tmp_path):
+    def race(result_id, season, place, status="Finished"):
+        event = {"series_id": 1, "season": season, "round_no": 1, "event_name": "Zeta", "status": status}
+        return event | {"result_id": result_id, "driver": "A", "team": "X", "finish_pos": place, "points": place}
+
+    def form_after(*rows):
+        made_up.write_rows(data_dir, "race_results", list(rows), f"delivery-{rows[0]['result_id']}")
+        return tuples(current_form_stream(spark, data_dir, Settings(out_dir=tmp_path / "out")))
+
+    data_dir = made_up.write_tables(tmp_path / "in", {})
+    assert form_after(*[race(no, 2020 + no, 3 * no) for no in (1, 2, 3, 4)]) == [("A", "X", 9, 9, 9)]
+    earlier = {path: path.read_bytes() for path in tmp_path.glob("out/streamed_history/*/rows/*/*.parquet")}
+    # The history is damaged on purpose, so that reading it would fail.
+    for path, content in earlier.items():
+        path.write_bytes(bytes(len(content)))
+    assert form_after(race(5, 2025, 15)) == [("A", "X", 12, 12, 12)]
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert form_after(race(6, 2025, 15, "Engine")) == [("A", "X", 12, 9, 12)]
