@@ -28,6 +28,16 @@ def parse_duration(text: Column) -> Column:
     return F.when(text.rlike(_DURATION), micros_to_seconds(micros))
 
 
+def format_duration(seconds: Column) -> Column:
+    """The text that `parse_duration` reads as these seconds, to the microsecond; null if they are negative."""
+    micros = F.rint(seconds * MICROS_PER_SECOND).try_cast("bigint")
+    days, hours, minutes, whole_seconds = (
+        F.call_function("div", micros, F.lit(length * MICROS_PER_SECOND)) for length in (86_400, 3_600, 60, 1)
+    )
+    parts = (days, hours % 24, minutes % 60, whole_seconds % 60)
+    return F.when(micros >= 0, F.format_string("%d days %02d:%02d:%02d.%06d", *parts, micros % MICROS_PER_SECOND))
+
+
 def lap_seconds(lap: Column, stored_as: DataType) -> Column:
     """A lap time in seconds, whether it is stored as duration text, as an interval or in seconds."""
     if isinstance(stored_as, StringType):

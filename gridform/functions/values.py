@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast would also take Java literals such as "1f" and "0x1p3".
-_NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\s*\z"
+# Spark's own cast would also take "inf" and Java literals such as "1f" and "0x1p3".
+_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
 def nan_to_null(number: Column | str) -> Column:
@@ -29,8 +29,9 @@ def entry_count() -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The decimal number that the text spells; null for anything else, NaN included."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """The finite decimal number that the text spells; null for anything else, as it would poison every mean."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def share(part: Column, whole: Column) -> Column:

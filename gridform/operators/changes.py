@@ -6,7 +6,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.columns import ENTRANT, NAMES, NUMERIC_FEATURES, SERIES_EVENT
+from gridform.columns import ENTRANT, NAMES, NUMERIC_FEATURES, SERIES_EVENT, SERIES_SEASON
+from gridform.functions.values import empty_to_null
+from gridform.operators.frames import newest
+from gridform.operators.skew import matching
+from gridform.runtime import checkpoint
 
 SESSION_RESULT_COLUMNS = [
     "session_type",
@@ -19,8 +23,9 @@ SESSION_RESULT_COLUMNS = [
     "best_quali_s",
 ]
 
-# Features that move by no more than this count as unchanged.
+# Features and results that move by no more than this count as unchanged.
 FEATURE_TOLERANCE = 1e-6
+RESULT_TOLERANCE = 1e-7
 
 
 def as_session_results(clean_sessions: DataFrame) -> DataFrame:
@@ -47,5 +52,28 @@ def feature_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return marked.where(F.col("change_type").isNotNull())
 
 
-def _differ(first: Column, second: Column) -> Column:
-    return (first.isNull() != second.isNull()) | (F.abs(first - second) > FEATURE_TOLERANCE)
+def cache_disagreements(cached_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The entrants that are 'only_cached', 'only_stored' or 'changed', in sessions that both sides have.
+
+    `cached_rows` are those of the season files, where an entrant's last row stands; `stored` is `as_session_results`.
+    """
+    session = [*SERIES_SEASON, "event_name", "session_type"]
+    key, values = [*session, *NAMES], ["pos", "grid_pos", "status", "points", "best_quali_s"]
+    timed = cached_rows.dropna(subset=key).withColumn("best_quali_s", F.least("q1_s", "q2_s", "q3_s"))
+    of_cache = newest(timed.select(*key, "row_no", F.struct(*values).alias("cached")), key, ["row_no"])
+    stored = stored.withColumn("status", empty_to_null(F.col("status")))
+    of_store = stored.select(*key, F.struct(*values).alias("stored"))
+
+    in_cache, in_store = F.col("cached"), F.col("stored")
+    moved = [_differ(in_cache[name], in_store[name], RESULT_TOLERANCE) for name in values if name != "status"]
+    changed = reduce(or_, moved, ~in_cache["status"].eqNullSafe(in_store["status"]))
+    finding = F.when(in_store.isNull(), "only_cached").when(in_cache.isNull(), "only_stored").when(changed, "changed")
+    sides = [F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("cached", "stored")]
+    compared = checkpoint(of_cache.join(of_store, key, "full").select(*key, finding.alias("finding"), *sides))
+    has_both = [F.bool_or(~F.col("finding").eqNullSafe(f"only_{side}")) for side in ("cached", "stored")]
+    shared = compared.groupBy(*session).agg((has_both[0] & has_both[1]).alias("is_shared")).where("is_shared")
+    return matching(compared.dropna(subset="finding"), shared, session)
+
+
+def _differ(first: Column, second: Column, tolerance: float = FEATURE_TOLERANCE) -> Column:
+    return (first.isNull() != second.isNull()) | (F.abs(first - second) > tolerance)

@@ -62,15 +62,15 @@ def append_sessions(sessions: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def rejected_rows(raw_sessions: DataFrame) -> DataFrame:
+def rejected_rows(raw_sessions: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Every result id of the appended raw sessions that loses rows in cleaning, with the reason.
 
     'no_name' lacks a driver or team, 'superseded' was issued again under `kept_id`, and 'repeated'
-    stays but loses its copies. Dropped and cleaned rows add up to the input.
+    stays but loses its copies. Dropped rows and the appended `cleaned` ones add up to the input.
     """
     entrant = ["session_type", *ENTRANT]
     issued = raw_sessions.groupBy(*entrant, "result_id").agg(F.count("*").alias("copies"))
-    kept = raw_sessions.where(has_names()).groupBy(*entrant).agg(F.max("result_id").alias("kept_id"))
+    kept = cleaned.select(*entrant, F.col("result_id").alias("kept_id"))
     stays = F.col("kept_id").eqNullSafe(F.col("result_id"))
     reason = F.when(~has_names(), "no_name").when(~stays, "superseded").otherwise("repeated")
     return (

@@ -3,7 +3,7 @@
 The number of names grows with the data, so the vocabulary is a table and encoding is a join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.columns import NUMERIC_FEATURES
@@ -25,10 +25,15 @@ def _categories(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*kept, one_row_each({"column_name": c, "category": F.col(c)} for c in INDICATOR_PREFIXES))
 
 
-def _by_column(values: dict):
+def _by_column(values: dict) -> Column:
     return F.create_map(*[F.lit(part) for pair in values.items() for part in pair])[F.col("column_name")]
 
 
+def column_place() -> Column:
+    """Where a row's `column_name` comes among the encoded columns, from 0."""
+    return _by_column({name: place for place, name in enumerate(INDICATOR_PREFIXES)})
+
+
 def category_counts(rows: DataFrame) -> DataFrame:
     """Every event, driver and team name with the name of its indicator and its number of rows."""
     counts = _categories(rows).groupBy(*CATEGORY).agg(F.count("*").alias("n_rows"))
@@ -37,8 +42,7 @@ def category_counts(rows: DataFrame) -> DataFrame:
 
 def build_vocabulary(rows: DataFrame) -> DataFrame:
     """Give every name, however rare, an index after the numeric features: events, drivers, then teams."""
-    column_order = _by_column({name: place for place, name in enumerate(INDICATOR_PREFIXES)})
-    numbered = with_row_number(category_counts(rows), [], [column_order, "category"], "_number")
+    numbered = with_row_number(category_counts(rows), [], [column_place(), "category"], "_number")
     feature_index = (F.col("_number") - 1 + len(NUMERIC_FEATURES)).alias("feature_index")
     return numbered.select(*CATEGORY, feature_index, "feature_name", "n_rows")
 
@@ -51,13 +55,16 @@ def with_indicator_indexes(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rows.withColumn("n_unseen", sum(F.col(index).isNull().cast("int") for index in INDEX_COLUMNS.values()))
 
 
-def sparse_matrix(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The design matrix as one row per cell: all numeric features, and only the indicators that are 1."""
+def sparse_matrix(features: DataFrame, named: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The design matrix as one row per cell: all numeric features, and only the indicators that are 1.
+
+    The indicators come from `named`, the same rows before their form, so that form is worked out only once.
+    """
     cells = one_row_each(
         {"feature_index": F.lit(index).cast("bigint"), "feature_name": name, "feature_value": F.col(name)}
         for index, name in enumerate(NUMERIC_FEATURES)
     )
-    indicators = attach(_categories(features, "result_id"), vocabulary, CATEGORY, "inner").select(
+    indicators = attach(_categories(named, "result_id"), vocabulary, CATEGORY, "inner").select(
         "result_id", "feature_index", "feature_name", F.lit(1.0).alias("feature_value")
     )
     return features.select("result_id", cells).unionByName(indicators)

@@ -28,7 +28,7 @@ def clean_sprint(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def rejected_results(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every stored row that cleaning removes, written to `rejected_results`."""
     work = Workspace(spark, data_dir, settings)
-    return work.publish("rejected_results", rejected_rows(work.raw_sessions()), ["season"])
+    return work.publish("rejected_results", rejected_rows(work.raw_sessions(), work.cleaned_sessions()), ["season"])
 
 
 def clean_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,9 +38,10 @@ def clean_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     work = Workspace(spark, data_dir, settings)
     names = {kind: f"clean_{word}" for kind, word in SESSION_WORDS.items()}
-    cleaned = {name: work.cleaned(kind, all_seasons=True) for kind, name in names.items()}
-    work.publish_all(cleaned | {"rejected_results": rejected_rows(work.raw_sessions())}, ["season"])
-    return append_sessions({kind: work.output(name).read() for kind, name in names.items()})
+    work.publish_all({name: work.cleaned(kind, all_seasons=True) for kind, name in names.items()}, ["season"])
+    cleaned = append_sessions({kind: work.output(name).read() for kind, name in names.items()})
+    work.output("rejected_results", ["season"]).replace(rejected_rows(work.raw_sessions(), cleaned))
+    return cleaned
 
 
 def joined_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -35,7 +35,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str, settings: Settings =
 def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Encode every row as its numeric features and three indicators, one output row per cell."""
     work = Workspace(spark, data_dir, settings)
-    return encoding.sparse_matrix(work.features, encoding.build_vocabulary(work.weekend))
+    return encoding.sparse_matrix(work.features, work.weekend, encoding.build_vocabulary(work.weekend))
 
 
 def encoding_width_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

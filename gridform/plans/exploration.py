@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from gridform.columns import NUMERIC_FEATURES, QUALI, RACE, SESSION_WORDS, SPRINT
 from gridform.operators import profiling
-from gridform.operators.cleaning import append_sessions
 from gridform.operators.form import with_form
 from gridform.operators.frames import append_by_name, first_rows, one_row_each
 from gridform.operators.ranking import form_leaderboard
 from gridform.operators.snapshots import form_snapshot
+from gridform.operators.spellings import spelling_variants
 from gridform.operators.weekend import WEEKEND_COLUMNS, build_weekend, fill_positions, join_sessions
 from gridform.runtime import checkpoint, run_together
 from gridform.settings import DEFAULTS, Settings
@@ -91,8 +91,7 @@ def quali_position_counts(spark: SparkSession, data_dir: str, settings: Settings
 
 def preview_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 20) -> DataFrame:
     """Show the first `count` cleaned rows of each session type and season."""
-    work = Workspace(spark, data_dir, settings)
-    sessions = append_sessions({kind: work.cleaned(kind, all_seasons=True) for kind in SESSION_WORDS})
+    sessions = Workspace(spark, data_dir, settings).cleaned_sessions()
     first = first_rows(sessions, ["session_type", "season"], ["round_no", "event_name", "result_id"], count, "row_no")
     return first.select("session_type", "row_no", *WEEKEND_COLUMNS)
 
@@ -112,6 +111,11 @@ def row_lookup(
     return profiling.look_up_rows(_whole_weekend(Workspace(spark, data_dir, settings)), lookups)
 
 
+def name_variants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List spellings of a driver or team that differ only in case, padding or Unicode form, and so split form."""
+    return spelling_variants(Workspace(spark, data_dir, settings).cleaned_sessions())
+
+
 def exploration_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Review races and qualifying from the raw columns up, and close with each driver's form on race points.
 

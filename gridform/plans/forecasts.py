@@ -62,3 +62,8 @@ def top5_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Measure how many of each forecaster's five picks really finished in the top five."""
     work = Workspace(spark, data_dir, settings)
     return forecasts.hit_rates(_picks(work), work.cleaned(RACE, all_seasons=True))
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each forecaster's share of top-five finishes within ten bands of forecast probability."""
+    return metrics.calibration(_labeled(Workspace(spark, data_dir, settings)), FORECASTER)

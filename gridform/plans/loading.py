@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import QUALI, RACE, RESULT_HEAD, SERIES_SEASON, SESSION, SESSION_WORDS
+from gridform.columns import QUALI, RACE, RESULT_HEAD, SEASON_FILE, SERIES_SEASON, SESSION, SESSION_WORDS
 from gridform.functions.values import nan_to_null
 from gridform.operators import changes, coverage
-from gridform.operators.cleaning import QUALI_LAPS, append_sessions, clean_results
+from gridform.operators.cleaning import QUALI_LAPS, clean_results
 from gridform.operators.form import build_features
 from gridform.operators.live import session_results
-from gridform.operators.skew import matching, not_matching, spread
+from gridform.operators.skew import broadcast_if_small, matching, not_matching, spread
 from gridform.operators.weekend import build_weekend
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.sources import downloads, season_csv
 from gridform.sources.schemas import RESULT_TABLES
-from gridform.sources.seasons import SeasonCache, SeasonLoad, as_raw_results, load_seasons, results_in_file_order
+from gridform.sources.season_folder import write_season_files
+from gridform.sources.seasons import (
+    SeasonCache,
+    SeasonLoad,
+    as_raw_results,
+    files_to_complete,
+    load_seasons,
+    results_in_file_order,
+)
 from gridform.sources.store import StoredTable
-from gridform.sources.tables import write_table
+from gridform.sources.tables import write_tables
 from gridform.workspace import Workspace
 
 BY_SESSION_AND_SEASON = ["session_type", "season"]
@@ -86,6 +94,12 @@ def stale_cache_sessions(spark: SparkSession, data_dir: str, settings: Settings
     return coverage.uncached_sessions(trusted, cache.rows())
 
 
+def cache_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the entrants on whom cache and stored results disagree, as cached files never get corrections."""
+    work = Workspace(spark, data_dir, settings)
+    return changes.cache_disagreements(_cache(work).rows(), changes.as_session_results(work.cleaned_sessions()))
+
+
 def session_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flatten each season's last download into result rows, written to `downloaded_results`."""
     work = Workspace(spark, data_dir, settings)
@@ -126,6 +140,27 @@ def season_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return rows
 
 
+def season_cache_sync(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Complete a folder of season CSV files from the sound downloads, and read all of it back.
+
+    The folder is `csv_dir`. Without one it is `csv_cache`, which first gets the files of the table
+    `season_files` that it lacks. `origin` is 'download' in the files that this run made from downloads.
+    """
+    work = Workspace(spark, data_dir, settings)
+    folder = str(settings.csv_dir or f"{work.out_dir}/csv_cache")
+
+    def in_folder() -> DataFrame:
+        return season_csv.season_files(season_csv.read_season_folder(spark, folder))
+
+    if not settings.csv_dir:
+        write_season_files(spread(_cached_files(work)), folder, replace=False)
+    incomplete = checkpoint(_incomplete_seasons(work, SeasonCache(in_folder())))
+    downloaded = files_to_complete(incomplete, work.table("session_fetches"), settings.first_sprint_season)
+    write_season_files(downloaded, folder, replace=True)
+    origins = broadcast_if_small(downloaded.select(*SEASON_FILE, F.lit("download").alias("origin")))
+    return season_csv.parse_rows(in_folder()).join(origins, SEASON_FILE, "left").fillna("cache", ["origin"])
+
+
 def features_from_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the feature table straight from cached files and downloads, written to `features_from_files`.
 
@@ -141,17 +176,17 @@ def features_from_files(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def import_season_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Turn season CSV files alone into the three result tables, so that the other jobs can run on them.
+    """Turn season CSV files and saved downloads into the three result tables, for the other jobs to run on.
 
-    The tables go to the new folder `imported`, which is never overwritten, and are returned as one.
+    The tables replace those in the folder `imported` all at once, and are returned as one.
     Rows that name no event are written to `rows_without_event`.
     """
     work = Workspace(spark, data_dir, settings)
-    folder = f"{work.out_dir}/imported"
-    rows = checkpoint(results_in_file_order(spread(_cached_files(work)))).withColumn("loaded_at", F.lit(settings.as_of))
+    folder, loaded_at = f"{work.out_dir}/imported", F.lit(settings.as_of)
+    rows = checkpoint(results_in_file_order(spread(_cache(work).all_files()))).withColumn("loaded_at", loaded_at)
     has_event = F.col("event_name").isNotNull()
-    for kind, name in RESULT_TABLES.items():
-        write_table(rows.where(has_event & (F.col("session_type") == kind)), folder, name)
+    tables = {name: rows.where(has_event & (F.col("session_type") == kind)) for kind, name in RESULT_TABLES.items()}
+    write_tables(spark, tables, folder)
     work.output("rows_without_event").replace(rows.where(~has_event))
     return Workspace(spark, folder, settings).raw_sessions().drop("loaded_at")
 
@@ -185,9 +220,8 @@ def results_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     happened to each row.
     """
     work = Workspace(spark, data_dir, settings)
-    cleaned = append_sessions({kind: work.cleaned(kind, all_seasons=True) for kind in SESSION_WORDS})
     table = work.output("session_results", ["season"])
-    table.replace(changes.as_session_results(cleaned).withColumn("change_type", F.lit("kept")))
+    table.replace(changes.as_session_results(work.cleaned_sessions()).withColumn("change_type", F.lit("kept")))
     table.upsert(changes.result_changes(table.read(), session_results(work.table("live_sessions"))), SESSION)
     return table.read()
 

@@ -16,7 +16,7 @@ seasons AS (
 SELECT session_type, (earlier + row_no)::BIGINT AS result_id, series_id, season, round_no, event_name, driver, team,
        CASE WHEN session_type <> 'Q' THEN pos END AS finish_pos, grid_pos, status, points,
        written[1] AS q1, written[2] AS q2, written[3] AS q3,
-       nullif(TRY_CAST(written[4] AS DOUBLE), 'NaN'::DOUBLE) AS laps,
+       CASE WHEN isfinite(TRY_CAST(written[4] AS DOUBLE)) THEN TRY_CAST(written[4] AS DOUBLE) END AS laps,
        CASE WHEN session_type = 'Q' THEN pos END AS quali_pos
 FROM listed
 JOIN texts USING (series_id, season, session_type, row_no)

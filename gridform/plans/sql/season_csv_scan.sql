@@ -2,8 +2,9 @@ WITH picked AS (
     SELECT series_id, season, session_type, line_no,
            [nullif(fields[list_position(headings, h)], '') FOR h IN ['EventName', 'FullName', 'TeamName', 'Status']]
                AS texts,
-           [nullif(TRY_CAST(fields[list_position(headings, h)] AS DOUBLE), 'NaN'::DOUBLE)
-            FOR h IN ['Position', 'GridPosition', 'Points']] AS numbers,
+           [CASE WHEN isfinite(n) THEN n END
+            FOR n IN [TRY_CAST(fields[list_position(headings, h)] AS DOUBLE)
+                      FOR h IN ['Position', 'GridPosition', 'Points']]] AS numbers,
            [CASE WHEN regexp_full_match(lap, '\d+ days ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
                  THEN epoch_us(TRY_CAST(lap AS INTERVAL)) / 1e6 END
             FOR lap IN [fields[list_position(headings, h)] FOR h IN ['Q1', 'Q2', 'Q3']]] AS laps

@@ -7,7 +7,7 @@ from gridform.columns import SEASON_FILE, SERIES_SEASON, SESSION_WORDS
 from gridform.functions.times import micros_to_seconds
 from gridform.functions.values import empty_to_null, entry_count, nan_to_null
 from gridform.operators.running import with_running_total
-from gridform.operators.skew import attach, matching
+from gridform.operators.skew import attach, matching, touched_by
 from gridform.runtime import checkpoint
 
 # What marks an error as the service's rate limit: "calls/h" as written, or "limit" in any case.
@@ -26,11 +26,12 @@ def latest_calls(fetches: DataFrame) -> DataFrame:
 def downloaded_rows(calls: DataFrame, fetches: DataFrame) -> DataFrame:
     """One row per entry of the `latest_calls` that worked, stamped with its event and numbered as in a file.
 
-    The numbering works on the bare calls, so the bulky entries go through a single shuffle.
+    The numbering works on the bare calls, so only the entries that count are shuffled, and only once.
     """
     answered = calls.where(F.col("error_text").isNull()).select(*SEASON_FILE, "fetch_id", "event_name", "n_entries")
     numbered = with_running_total(answered, SEASON_FILE, ["fetch_id"], F.col("n_entries"), before="earlier")
-    placed = fetches.select("fetch_id", "entries").dropDuplicates(["fetch_id"]).join(numbered, "fetch_id")
+    entries = touched_by(answered, fetches.select("fetch_id", "entries"), ["fetch_id"])
+    placed = entries.dropDuplicates(["fetch_id"]).join(numbered, "fetch_id")
     entry = F.col("entry")
     return placed.select("*", F.posexplode("entries").alias("index", "entry")).select(
         *SEASON_FILE,

@@ -14,8 +14,8 @@ from gridform.columns import SEASON_FILE, SESSION_WORDS
 from gridform.functions.times import parse_duration
 from gridform.functions.values import empty_to_null, parse_number
 from gridform.operators.frames import no_rows
-from gridform.sources.schemas import SCHEMAS
 from gridform.sources.files import path_exists
+from gridform.sources.schemas import SCHEMAS
 
 # Each column's name in the header of a file, and how its text is read.
 CSV_COLUMNS = {
@@ -52,7 +52,7 @@ def read_season_folder(spark: SparkSession, folder: str, default_series: int = 0
     if not path_exists(spark, folder):
         return no_rows(spark, SCHEMAS["season_files"])
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    series = F.regexp_extract("path", r"/(?:series_id=)?(\d+)/[^/]*$", 1).try_cast("bigint")
+    series = F.regexp_extract("path", r"/(?:series_id=)?(-?\d+)/[^/]*$", 1).try_cast("bigint")
     name = [
         F.coalesce(series, F.lit(default_series)).alias("series_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

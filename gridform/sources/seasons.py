@@ -1,19 +1,22 @@
 """Loading whole seasons: from the cache where it is complete, otherwise from the last download."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.columns import RACE, SEASON_FILE, SERIES_SEASON
+from gridform.columns import RACE, SEASON_FILE, SERIES_SEASON, SESSION_WORDS, SPRINT
 from gridform.functions.values import has_names
 from gridform.operators.coverage import cache_status
 from gridform.operators.frames import append_by_name
 from gridform.operators.running import with_row_number, with_running_total
-from gridform.operators.skew import attach, matching, not_matching, spread
+from gridform.operators.skew import attach, matching, not_matching, spread, touched_by
 from gridform.runtime import checkpoint
-from gridform.sources.downloads import downloaded_rows, latest_calls, run_outcomes
+from gridform.sources.downloads import downloaded_rows, latest_calls, rows_to_save, run_outcomes
 from gridform.sources.season_csv import ENTRY_COLUMNS, line_counts, parse_rows
+from gridform.sources.season_folder import as_season_files
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,18 @@ class SeasonCache:
         held = append_by_name(part.select(*SEASON_FILE) for part in (self.files, self.saved) if part is not None)
         return cache_status(schedule, held, first_sprint_season)
 
+    def of_seasons(self, seasons: DataFrame) -> SeasonCache:
+        """The cache without the other seasons, so that their files are never parsed."""
+        saved = None if self.saved is None else touched_by(seasons, self.saved, SERIES_SEASON)
+        return SeasonCache(touched_by(seasons, self.files, SERIES_SEASON), saved)
+
+    def all_files(self) -> DataFrame:
+        """The files, with the saved rows written out in the same form."""
+        if self.saved is None:
+            return self.files
+        written = as_season_files(self.saved)
+        return self._overlay(self.files.select(*written.columns), written)
+
     def rows(self) -> DataFrame:
         """The result rows of all files."""
         return self._overlay(parse_rows(spread(self.files)), self.saved)
@@ -57,13 +72,28 @@ class SeasonLoad:
 def load_seasons(schedule: DataFrame, cache: SeasonCache, fetches: DataFrame, first_sprint_season: int) -> SeasonLoad:
     """Load every season of `schedule` from the cache or from the download log `fetches`, never from both."""
     status = checkpoint(cache.status(schedule, first_sprint_season))
-    cached = matching(cache.rows(), status.where("is_complete"), SERIES_SEASON)
+    cached = cache.of_seasons(status.where("is_complete")).rows()
     calls = latest_calls(matching(fetches, status.where(~F.col("is_complete")), SERIES_SEASON))
     downloaded = downloaded_rows(calls, fetches)
     rows = cached.withColumn("origin", F.lit("cache")).unionByName(downloaded.withColumn("origin", F.lit("download")))
     return SeasonLoad(rows, run_outcomes(calls))
 
 
+def files_to_complete(incomplete: DataFrame, fetches: DataFrame, first_sprint_season: int) -> DataFrame:
+    """The files that sound downloads give for seasons whose `cache_status` is `incomplete`, in a safe order.
+
+    A season's files share a partition, and those that it lacks come last. If writing stops half-way,
+    the season therefore still counts as incomplete and is written again in full.
+    """
+    calls = latest_calls(matching(fetches, incomplete, SERIES_SEASON))
+    files = as_season_files(rows_to_save(downloaded_rows(calls, fetches), run_outcomes(calls)))
+    kind = F.col("session_type")
+    is_absent = F.coalesce(*[F.when(kind == own, ~F.col(f"has_{word}")) for own, word in SESSION_WORDS.items()])
+    is_needed = (kind != SPRINT) | (F.col("season") >= first_sprint_season)
+    by_season = files.join(incomplete, SERIES_SEASON).repartition(*SERIES_SEASON)
+    return checkpoint(by_season.sortWithinPartitions(*SERIES_SEASON, is_absent & is_needed).select(*files.columns))
+
+
 def as_raw_results(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     """Loaded rows with the columns of the result tables, and a `reason` on those that cannot be used.
 

@@ -1,5 +1,7 @@
 """The input tables. Each is a Parquet file or folder named `<table>.parquet`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,6 +18,7 @@ from pyspark.sql.types import (
 from gridform.operators.frames import no_rows
 from gridform.sources.files import path_exists
 from gridform.sources.schemas import OPTIONAL_TABLES, SCHEMAS
+from gridform.sources.versions import VersionedFolder
 
 
 class SchemaError(ValueError):
@@ -35,9 +38,20 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(read_as_stored(spark, data_dir, table), SCHEMAS[table], table)
 
 
-def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
-    """Write an input table in its declared schema; fails if it is there already."""
-    conform(rows, SCHEMAS[table], table).write.parquet(f"{data_dir}/{table}.parquet")
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str) -> None:
+    """Write input tables in their declared schemas as a new version of a folder; all take effect at once."""
+    folder = VersionedFolder(spark, data_dir)
+    version = folder.next_version()
+    for table, rows in tables.items():
+        conform(rows, SCHEMAS[table], table).write.parquet(f"{folder.location(version)}/{table}.parquet")
+    folder.commit(version, {"tables_in": version})
+
+
+def current_tables(spark: SparkSession, data_dir: str) -> str:
+    """Where a folder's tables lie: in the version that `write_tables` last finished, else in the folder itself."""
+    folder = VersionedFolder(spark, data_dir)
+    version = (folder.current() or {}).get("tables_in")
+    return folder.location(version) if version else folder.path
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

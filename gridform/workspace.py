@@ -23,7 +23,7 @@ from gridform.runtime import new_run_folder, run_together
 from gridform.settings import Settings
 from gridform.sources.schemas import RESULT_TABLES
 from gridform.sources.store import StoredTable
-from gridform.sources.tables import read_table, stream_table
+from gridform.sources.tables import current_tables, read_table, stream_table
 from gridform.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self.data_dir = current_tables(spark, data_dir)
         self.settings = settings
         self._tables: dict[str, DataFrame] = {}
 
@@ -79,6 +79,10 @@ class Workspace:
         raw = self.raw(session_type)
         return clean_results(raw if all_seasons else raw.where(self.in_loaded_seasons), session_type)
 
+    def cleaned_sessions(self) -> DataFrame:
+        """The cleaned results of all session types and seasons in one table."""
+        return append_sessions({kind: self.cleaned(kind, all_seasons=True) for kind in RESULT_TABLES})
+
     @cached_property
     def weekend(self) -> DataFrame:
         """The weekend table without the status text, which can be long and is not needed once it is classified."""
@@ -139,7 +143,7 @@ class Workspace:
     @property
     def model_folder(self) -> VersionedFolder:
         """Where the classifier is kept."""
-        return VersionedFolder(self.spark, f"{self.out_dir}/model")
+        return VersionedFolder(self.spark, self.settings.model_dir or f"{self.out_dir}/model")
 
     def output(self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> StoredTable:
         """An output table, which an earlier run with the same `out_dir` may have written already."""

@@ -35,6 +35,7 @@ LAPS = [
 LAP_MICROS = [None, None, 91_471_000, 69_500_001, 100_000_000]
 FORMATS = ["conventional", "conventional", "sprint", "SPRINT_qualifying", "Sprint", "testing", "Testing", None]
 ERRORS = [None] * 20 + ["Timed out\n  twice", "9 calls/h", "9 CALLS/H", "Bad deLIMITer", ""]
+ODD_NUMBERS = ["NC", "4f", "1e1", "inf", "-1e999"]
 CSV_HEADER = ["FullName", "TeamName", "Position", "GridPosition", "Q1", "Q2", "Q3", "Status", "Points", "EventName"]
 
 
@@ -196,7 +197,7 @@ class _Maker(random.Random):
         commas = "," * (len(header) - 1)
         for event_name, field in [*events, ("Unscheduled", [self.entrant()])]:
             for names in [*field, field[0]]:
-                numbers = {name: self.choice([self.position(), "NC", "4f", "1e1"]) for name in ("Position", "Points")}
+                numbers = {name: self.choice([self.position(), *ODD_NUMBERS]) for name in ("Position", "Points")}
                 writer.writerow(
                     {"FullName": names["driver"], "TeamName": names["team"], "EventName": event_name, **numbers}
                     | {"GridPosition": self.position(), "Status": self.choice(STATUSES)}

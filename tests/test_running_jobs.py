@@ -1,5 +1,6 @@
 """Settings, the shared folder, the command line and the shape of the plans."""
 
+import re
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -9,8 +10,13 @@ import pytest
 from gridform import Settings, StoredTable
 from gridform.__main__ import main
 from gridform.catalog import JOBS, summary
+from gridform.operators.cleaning import rejected_rows
 from gridform.plans.calendar import completed_events, upcoming_events
-from gridform.runtime import new_run_folder, run_together, shared_folder
+from gridform.runtime import Scratch, checkpoint, new_run_folder, run_together, session_options, shared_folder
+from gridform.sources.files import path_exists
+from gridform.sources.season_csv import season_files
+from gridform.sources.seasons import SeasonCache, load_seasons
+from gridform.workspace import Workspace
 from tests.helpers import assert_same_table, final_plan, run_sql, tuples
 
 
@@ -78,3 +84,31 @@ def test_season_files_are_parsed_without_a_shuffle_or_python(spark, data_root):
     plan = final_plan(JOBS["season_csv_scan"](spark, data_root / "sf0.001"))
     assert "hashpartitioning" not in plan
     assert "Python" not in plan
+
+
+def test_a_load_chooses_files_and_calls_before_it_parses_or_shuffles_them(cluster_like, odd_dir):
+    work = Workspace(cluster_like, odd_dir, Settings())
+    cache = SeasonCache(season_files(work.table("season_files")))
+    plan = final_plan(load_seasons(work.calendar, cache, work.table("session_fetches"), 2024).rows)
+    semi_join_on_a_scan = r"BroadcastHashJoin.*LeftSemi.*\n(?:.*(?:Project|Filter |ColumnarToRow).*\n)*.*FileScan"
+    assert len(re.findall(semi_join_on_a_scan, plan)) == 2
+    assert not re.search("SortMergeJoin.*LeftSemi", plan)
+
+
+def test_rejected_rows_scan_each_raw_table_once(cluster_like, odd_dir):
+    work = Workspace(cluster_like, odd_dir, Settings())
+    assert final_plan(rejected_rows(work.raw_sessions(), checkpoint(work.cleaned_sessions()))).count("FileScan") == 3
+
+
+def test_the_feature_matrix_works_out_form_once(spark, data_root):
+    plan = final_plan(JOBS["feature_matrix"](spark, data_root / "sf0.001"))
+    assert plan.count("Exchange hashpartitioning(driver") == plan.count("Exchange hashpartitioning(team") == 1
+
+
+def test_scratch_tables_and_session_options_last_for_their_block(spark):
+    with Scratch(spark) as scratch, session_options(spark, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
+        location = scratch.write(spark.range(3))
+        assert path_exists(spark, location)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert not path_exists(spark, location)
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("made.up", None)) == ("8", None)
