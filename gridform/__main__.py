@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--window", type=int, default=DEFAULTS.window, help="how many events form looks back on")
     add("--csv-dir", help="a folder of season CSV files to read in place of the table season_files")
     add("--cache-dir", help="where downloaded seasons are saved")
+    add("--model-dir", help="where the classifier is saved and loaded")
     add("--files-per-batch", type=int, help="the most input files that a stream takes into one batch")
     add("--poll-interval", help="keep a stream running and look for input this often, such as '30 seconds'")
     add("--save-as", metavar="PATH", help="store the job's result as a table here")

@@ -1 +1 @@
-"""The top-five classifier and its tuning, on MLlib."""
+"""The top-five classifier, its distributed fitting and its tuning."""

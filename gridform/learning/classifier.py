@@ -2,136 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from math import ceil
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import ENTRANT, NUMERIC_FEATURES
+from gridform.columns import NUMERIC_FEATURES
 from gridform.functions.results import predicted_class
-from gridform.functions.values import nan_to_null
-from gridform.operators.encoding import INDICATOR_PREFIXES, category_counts
-from gridform.operators.frames import append_by_name
-from gridform.runtime import checkpoint
+from gridform.learning.boosting import Forest, boost
+from gridform.learning.training import TrainingSets
+from gridform.learning.trees import FIRST_NAME_SLOT, N_BINS, NO_TEST, Tree, chance, number_slots
+from gridform.operators.encoding import INDICATOR_PREFIXES
+from gridform.runtime import ship_package
 from gridform.settings import Booster
+from gridform.sources.files import read_bytes, write_bytes
 from gridform.sources.versions import VersionedFolder
 
-# MLlib's trees take no missing values. This lies below every real one, so a split can set them apart.
-MISSING = -1.0
-
-# Every level of every tree is a pass over the training rows, so tasks must be worth their overhead.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
+_INPUTS = [*NUMERIC_FEATURES, *INDICATOR_PREFIXES]
+_ARRAYS = ("tests", "values", "gains")
 
 
 @dataclass(frozen=True)
-class Encoder:
-    """Turns feature rows into vectors: the numeric features, then one 0/1 entry per name in `indicators`."""
-
-    indicators: tuple[str, ...]
-
-    @classmethod
-    def fit(cls, train: DataFrame, min_rows: float) -> Encoder:
-        """An encoder for the event, driver and team names that occur in at least `min_rows` rows."""
-        frequent = category_counts(train).where(F.col("n_rows") >= min_rows)
-        return cls(tuple(sorted(row.feature_name for row in frequent.select("feature_name").collect())))
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector as `features`. A name without an indicator sets none."""
-        inputs = {f"_{name}": F.coalesce(nan_to_null(name), F.lit(MISSING)) for name in NUMERIC_FEATURES}
-        encoded, parts = rows.withColumns(inputs), list(inputs)
-        if self.indicators:
-            names = F.array(*[F.concat(F.lit(prefix), column) for column, prefix in INDICATOR_PREFIXES.items()])
-            one_hot = CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_flags", binary=True)
-            encoded = one_hot.transform(encoded.withColumn("_names", names))
-            parts.append("_flags")
-        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
-        return assembled.select(*rows.columns, "features")
+class Ensemble:
+    """All that scoring needs. Its size is bounded by the trees: `tested_names` has only names that some node tests.
 
+    `tests`, `values` and `gains` have a row per tree, as in `Tree` and `Forest`.
+    """
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows, encoded once for any number of fits."""
+    base_margin: float
+    edges: list[list[float]]
+    tested_names: dict[str, int]
+    tests: np.ndarray
+    values: np.ndarray
+    gains: np.ndarray
 
-    encoder: Encoder
-    vectors: DataFrame
-    n_rows: int
-
-    @classmethod
-    def prepare(cls, train: DataFrame, min_leaf_share: float, parallel_fits: int = 1) -> TrainingSet:
-        """Encode `train`, which is read three times, for trees whose leaves hold at least that share of it.
-
-        No such tree can split on a name with fewer rows than a leaf, so leaving those indicators out
-        changes nothing. At most 3 / `min_leaf_share` remain, however many names there are.
-        Rows are placed and ordered by key, so that subsampling picks the same ones in every run.
-        """
-        n_rows = train.count()
-        if n_rows == 0:
-            raise ValueError("There are no rows to train on")
-        encoder = Encoder.fit(train, min_leaf_share * n_rows)
-        cores = ceil(train.sparkSession.sparkContext.defaultParallelism / parallel_fits)
-        tasks = max(min(cores, ceil(n_rows / MIN_ROWS_PER_TASK)), ceil(n_rows / MAX_ROWS_PER_TASK))
-        placed = train.repartition(tasks, *ENTRANT).sortWithinPartitions(*ENTRANT)
-        return cls(encoder, checkpoint(encoder.encode(placed).select("features", "top5")), n_rows)
-
-    def fit(self, booster: Booster) -> Classifier:
-        """Boost trees on all rows."""
-        learner = GBTClassifier(
-            labelCol="top5",
-            maxIter=booster.n_trees,
-            maxDepth=booster.max_depth,
-            stepSize=booster.learning_rate,
-            subsamplingRate=booster.subsample,
-            minWeightFractionPerNode=booster.min_leaf_share,
-            seed=booster.seed,
-        )
-        return Classifier(booster, self.encoder, learner.fit(self.vectors))
+    def chances(self, rows: pd.DataFrame) -> np.ndarray:
+        """Each row's chance of a top-five finish. A name that no node tests fails every test on names."""
+        numbers = number_slots(rows[NUMERIC_FEATURES].to_numpy(float).T, self.edges)
+        names = [(prefix + rows[name]).map(self.tested_names).fillna(0) for name, prefix in INDICATOR_PREFIXES.items()]
+        slots = np.ascontiguousarray(np.vstack([numbers, np.array(names, np.int64)]))
+        return chance(sum((tree.predict(slots) for tree in map(Tree, self.tests, self.values)), self.base_margin))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Fitted trees with the settings and the encoder that belong to them."""
+    """Fitted trees with their settings and the vocabulary of all names that they could choose from."""
 
     booster: Booster
-    encoder: Encoder
-    trees: GBTClassificationModel
+    ensemble: Ensemble
+    vocabulary: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame, booster: Booster) -> Classifier:
-        """Fit on feature rows that have the label `top5`."""
-        return TrainingSet.prepare(train, booster.min_leaf_share).fit(booster)
+        """Fit on all feature rows of `train`, which have the label `top5`."""
+        return fit_together(TrainingSets.prepare([train]), [booster])[0][booster]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a top-five finish and the class `predicted` to feature rows."""
-        scored = self.trees.transform(self.encoder.encode(rows))
-        chances = scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
-        return chances.withColumn("predicted", predicted_class(F.col("probability")))
+        chances = probabilities(rows.sparkSession, [self])[0]
+        return rows.withColumn("probability", chances).withColumn("predicted", predicted_class(F.col("probability")))
 
     def first_trees(self, n_trees: int) -> Classifier:
         """The classifier as it was after `n_trees` trees, which is what a fit of that length gives."""
-        if n_trees >= self.booster.n_trees:
-            return self
-        # MLlib has a public constructor for this, but only on the JVM.
-        whole = self.trees._java_obj
-        build = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        shorter = build(f"{whole.uid()}_{n_trees}", whole.trees()[:n_trees], whole.treeWeights()[:n_trees])
-        return Classifier(replace(self.booster, n_trees=n_trees), self.encoder, GBTClassificationModel(shorter))
-
-    def score_stages(self, rows: DataFrame, lengths: Iterable[int]) -> DataFrame:
+        shorter = replace(self.ensemble, **{name: getattr(self.ensemble, name)[:n_trees] for name in _ARRAYS})
+        return Classifier(replace(self.booster, n_trees=len(shorter.tests)), shorter, self.vocabulary)
+
+    def score_stages(self, rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
         """`score` every row once for each number of trees in `lengths`, which is added as `n_trees`."""
-        return append_by_name(self.first_trees(n).score(rows).withColumn("n_trees", F.lit(n)) for n in lengths)
+        scored = score_with_each(rows, [self.first_trees(length) for length in lengths], "_stage")
+        return scored.withColumn("n_trees", F.lit(list(lengths))[F.col("_stage")]).drop("_stage")
+
+    def splits(self) -> DataFrame:
+        """The `feature_name` and the `gain` of every split."""
+        ensemble, is_split = self.ensemble, self.ensemble.tests != NO_TEST
+        names = {slot: name for name, slot in ensemble.tested_names.items()}
+        tested = [names.get(slot) or NUMERIC_FEATURES[slot // N_BINS] for slot in ensemble.tests[is_split].tolist()]
+        columns = {"feature_name": pa.array(tested, pa.string()), "gain": ensemble.gains[is_split]}
+        return self.vocabulary.sparkSession.createDataFrame(pa.table(columns))
 
     def save(self, folder: VersionedFolder) -> None:
-        """Store trees, settings and indicator names as the folder's current version."""
-        version = folder.next_version()
-        self.trees.save(f"{folder.location(version)}/trees")
-        manifest = {"version": version, "booster": asdict(self.booster), "indicators": self.encoder.indicators}
-        folder.commit(version, manifest)
+        """Store trees, settings and vocabulary as the folder's current version."""
+        version, parts, trees = folder.next_version(), asdict(self.ensemble), io.BytesIO()
+        np.savez_compressed(trees, **{name: parts.pop(name) for name in _ARRAYS})
+        write_bytes(folder.spark, f"{folder.location(version)}/trees.npz", trees.getvalue())
+        self.vocabulary.write.parquet(f"{folder.location(version)}/vocabulary")
+        folder.commit(version, {"version": version, "booster": asdict(self.booster), "ensemble": parts})
 
     @classmethod
     def load(cls, folder: VersionedFolder) -> Classifier:
@@ -139,5 +99,49 @@ class Classifier:
         manifest = folder.current()
         if manifest is None:
             raise FileNotFoundError(f"No model has been saved to {folder.path}")
-        trees = GBTClassificationModel.load(f"{folder.location(manifest['version'])}/trees")
-        return cls(Booster(**manifest["booster"]), Encoder(tuple(manifest["indicators"])), trees)
+        location = folder.location(manifest["version"])
+        trees = np.load(io.BytesIO(read_bytes(folder.spark, f"{location}/trees.npz")))
+        vocabulary = folder.spark.read.parquet(f"{location}/vocabulary")
+        return cls(Booster(**manifest["booster"]), Ensemble(**manifest["ensemble"], **trees), vocabulary)
+
+
+def fit_together(sets: TrainingSets, boosters: Sequence[Booster]) -> list[dict[Booster, Classifier]]:
+    """For each training set, a classifier for each of the settings. All fits share their passes over the rows."""
+    set_numbers = range(len(sets.edges))
+    forests = boost(sets.blocks(boosters), [(no, booster) for no in set_numbers for booster in boosters], sets.n_blocks)
+    names = _names_of_tests(sets.vocabulary, forests.values())
+
+    def classifier(set_no: int, forest: Forest) -> Classifier:
+        tests, values, gains = map(np.array, (*zip(*forest.trees, strict=True), forest.gains))
+        tested = {names[slot]: slot for slot in np.unique(tests[tests >= FIRST_NAME_SLOT]).tolist()}
+        ensemble = Ensemble(sets.base_margins[set_no], sets.edges[set_no], tested, tests, values, gains)
+        return Classifier(forest.booster, ensemble, sets.vocabulary)
+
+    return [{booster: classifier(no, forests[no, booster]) for booster in boosters} for no in set_numbers]
+
+
+def probabilities(spark: SparkSession, classifiers: Sequence[Classifier]) -> Column:
+    """For a feature row, the array of the chances that the classifiers give it."""
+    ship_package(spark)
+    ensembles = spark.sparkContext.broadcast([classifier.ensemble for classifier in classifiers])
+
+    @F.arrow_udf("array<double>")
+    def top5_chances(inputs: pa.Array) -> pa.Array:
+        rows = pa.Table.from_struct_array(inputs).to_pandas()
+        chances = np.column_stack([ensemble.chances(rows) for ensemble in ensembles.value])
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * chances.shape[1], chances.ravel())
+
+    return top5_chances(F.struct(*_INPUTS))
+
+
+def score_with_each(rows: DataFrame, classifiers: Sequence[Classifier], number: str) -> DataFrame:
+    """`Classifier.score` every row with each classifier in one pass; column `number` counts them from 0."""
+    scored = rows.select("*", F.posexplode(probabilities(rows.sparkSession, classifiers)).alias(number, "probability"))
+    return scored.withColumn("predicted", predicted_class(F.col("probability")))
+
+
+def _names_of_tests(vocabulary: DataFrame, forests: Iterable[Forest]) -> dict[int, str]:
+    """The feature names behind the slots that the trees test, which are no more than their nodes."""
+    slots = np.unique(np.concatenate([tree.tests for forest in forests for tree in forest.trees]))
+    tested = F.broadcast(vocabulary.sparkSession.createDataFrame(pa.table({"slot": slots})))
+    return dict(vocabulary.join(tested, "slot").select("slot", "feature_name").collect())

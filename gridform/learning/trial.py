@@ -7,8 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridform.columns import NUMERIC_FEATURES
+from gridform.functions.values import share
 from gridform.learning.classifier import Classifier
+from gridform.operators.encoding import category_counts
+from gridform.operators.frames import one_row_each
 from gridform.operators.metrics import log_loss
+from gridform.operators.running import with_row_number
 from gridform.operators.splits import TEST, TRAIN, train_and_test
 from gridform.runtime import checkpoint
 from gridform.settings import Booster
@@ -32,6 +37,25 @@ class Trial:
         """The held-out rows with the classifier's probability and class."""
         return self.classifier.score(self.test)
 
+    def importances(self, vocabulary: DataFrame) -> DataFrame:
+        """For the numeric features and all names of `vocabulary`: train rows, splits, and their share of the gain."""
+        counts = self.train.agg(*[F.count(name).alias(name) for name in NUMERIC_FEATURES])
+        numbers = counts.select(
+            one_row_each(
+                {"feature_index": index, "feature_name": name, "n_rows": F.col(name)}
+                for index, name in enumerate(NUMERIC_FEATURES)
+            )
+        )
+        in_train = category_counts(self.train).select("feature_name", "n_rows")
+        names = vocabulary.select("feature_index", "feature_name").join(in_train, "feature_name", "left")
+        gain_share = share(F.sum("gain"), F.lit(float(self.classifier.ensemble.gains.sum())))
+        used = self.classifier.splits().groupBy("feature_name")
+        used = used.agg(F.count("*").alias("n_splits"), gain_share.alias("importance"))
+        features = numbers.unionByName(names).join(used, "feature_name", "left").fillna(0)
+        columns = ["feature_index", "feature_name", F.col("n_rows").alias("n_train_rows"), "n_splits", "importance"]
+        order = [F.desc("importance"), "feature_index"]
+        return with_row_number(checkpoint(features.select(*columns)), [], order, "importance_rank")
+
     def loss_curve(self, step: int) -> DataFrame:
         """The mean log loss on both sets after every `step` trees; `is_best` marks the lowest on the test set."""
         n_trees = self.classifier.booster.n_trees

@@ -1,51 +1,47 @@
 """Measuring the classifier season by season, always on a season later than all it has seen."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.learning.classifier import TrainingSet
+from gridform.learning.classifier import fit_together
+from gridform.learning.training import TrainingSets
 from gridform.operators.frames import append_by_name, no_rows
 from gridform.operators.metrics import quality
-from gridform.runtime import checkpoint, run_together
+from gridform.runtime import checkpoint
 from gridform.settings import Booster
 
 _SCORED = "season int, n_train bigint, top5 int, predicted int, probability double, grid_score double"
 
 
-def walk_forward(features: DataFrame, booster: Booster, parallel_fits: int) -> DataFrame:
+def walk_forward(features: DataFrame, booster: Booster) -> DataFrame:
     """One row per season whose predecessors hold both labels. `features` is read many times.
 
     Beside the classifier's accuracy and ROC area stands `grid_auc`, the area of the starting grid alone.
     """
-    spark = features.sparkSession
-    seasons = _testable_seasons(features)
-
-    def score_season(season: int) -> DataFrame:
-        earlier = features.where(F.col("season") < season)
-        train = TrainingSet.prepare(earlier, booster.min_leaf_share, min(parallel_fits, len(seasons)))
-        return (
-            train.fit(booster)
-            .score(features.where(F.col("season") == season))
-            .withColumns({"n_train": F.lit(train.n_rows), "grid_score": -F.col("grid_pos")})
-            .select("season", "n_train", "top5", "predicted", "probability", "grid_score")
-        )
-
-    per_season = run_together(spark, [partial(score_season, season) for season in seasons], parallel_fits)
-    scored = checkpoint(append_by_name([no_rows(spark, _SCORED), *per_season]))
+    n_train = _testable_seasons(features)
+    earlier = [features.where(F.col("season") < season) for season in n_train]
+    fitted = fit_together(TrainingSets.prepare(earlier), [booster]) if earlier else []
+    per_season = [
+        classifiers[booster]
+        .score(features.where(F.col("season") == season))
+        .withColumns({"n_train": F.lit(n_train[season]), "grid_score": -F.col("grid_pos")})
+        .select("season", "n_train", "top5", "predicted", "probability", "grid_score")
+        for season, classifiers in zip(n_train, fitted, strict=True)
+    ]
+    scored = checkpoint(append_by_name([no_rows(features.sparkSession, _SCORED), *per_season]))
     by_grid = quality(scored, ["season"], "grid_score").select("season", F.col("roc_auc").alias("grid_auc"))
     by_model = quality(scored, ["season", "n_train"]).withColumnRenamed("n_rows", "n_test")
     report = by_model.join(by_grid, "season")
     return report.select("season", "n_train", "n_test", "n_positive", "grid_auc", "accuracy", "roc_auc")
 
 
-def _testable_seasons(features: DataFrame) -> list[int]:
-    """The seasons after the one in which the second label first appears."""
-    labels = features.groupBy("season").agg(F.collect_set("top5")).collect()
-    seen, testable = set(), []
-    for season, found in sorted(labels):
+def _testable_seasons(features: DataFrame) -> dict[int, int]:
+    """The seasons after the one in which the second label first appears, each with the rows before it."""
+    labels = features.groupBy("season").agg(F.collect_set("top5"), F.count("*")).collect()
+    seen, n_earlier, testable = set(), 0, {}
+    for season, found, n_rows in sorted(labels):
         if len(seen) == 2:
-            testable.append(season)
+            testable[season] = n_earlier
         seen.update(found)
+        n_earlier += n_rows
     return testable

@@ -74,6 +74,12 @@ def unraced_weekend(results: DataFrame, next_events: DataFrame) -> DataFrame:
     return fill_lap_times(fill_positions(placeholders))
 
 
+def landed_before_start(feed: DataFrame, events: DataFrame) -> DataFrame:
+    """The snapshots of `events` that had arrived when their race started."""
+    in_time = F.col("landed_at") < F.col("race_starts_at")
+    return attach(feed, events.select(*EVENT, "race_starts_at"), EVENT, "left_semi", in_time)
+
+
 def skipped_series(schedule: DataFrame, next_events: DataFrame, unraced: DataFrame) -> DataFrame:
     """The series without placeholder rows, because they have 'no_upcoming_event' or 'no_qualifying' yet."""
     series = schedule.select("series_id").distinct()

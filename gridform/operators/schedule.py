@@ -73,15 +73,24 @@ def upcoming_events(schedule: DataFrame, as_of: datetime) -> DataFrame:
     return _still_to_race(schedule, as_of).select(*SERIES_EVENT, "event_format", "race_starts_at").distinct()
 
 
+def _sprint_start() -> Column:
+    first_sprint = F.get(F.filter(_slots(), lambda slot: slot["session_name"] == SPRINT_SESSION_NAME), 0)
+    return F.when(_has_sprint(), first_sprint["starts_at"]).alias("sprint_starts_at")
+
+
 def next_events(schedule: DataFrame, as_of: datetime) -> DataFrame:
     """Each series' first upcoming event, with the start of its sprint and whether that has passed."""
-    first_sprint = F.get(F.filter(_slots(), lambda slot: slot["session_name"] == SPRINT_SESSION_NAME), 0)
-    sprint_start = F.when(_has_sprint(), first_sprint["starts_at"]).alias("sprint_starts_at")
-    upcoming = _still_to_race(schedule, as_of).select(*SERIES_EVENT, "race_starts_at", sprint_start)
+    upcoming = _still_to_race(schedule, as_of).select(*SERIES_EVENT, "race_starts_at", _sprint_start())
     first = first_rows(upcoming, ["series_id"], ["round_no", "event_name"], 1, "_rank").drop("_rank")
     return with_sprint_started(first, F.lit(as_of))
 
 
+def events_at_their_start(schedule: DataFrame) -> DataFrame:
+    """Every event whose race has a known start, as `next_events` would give it at that moment."""
+    timed = schedule.select(*SERIES_EVENT, _start_of(RACE_SLOT).alias("race_starts_at"), _sprint_start())
+    return with_sprint_started(timed.dropna(subset="race_starts_at").distinct(), F.col("race_starts_at"))
+
+
 def with_sprint_started(events: DataFrame, now: Column) -> DataFrame:
     """Set `sprint_started`: whether an event has a sprint that is known to start before `now`."""
     return events.withColumn("sprint_started", F.coalesce(F.col("sprint_starts_at") < now, F.lit(False)))

@@ -9,22 +9,19 @@ from itertools import product
 
 @dataclass(frozen=True)
 class Booster:
-    """Settings of one gradient-boosted tree model.
-
-    `min_leaf_share` is the least share of the training rows that a leaf must hold. It keeps trees
-    from learning single results by heart, and it bounds the width of the model's input.
-    """
+    """Settings of one gradient-boosted tree model; `subsample` is the share of the rows that each tree sees."""
 
     n_trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
     subsample: float = 1.0
-    min_leaf_share: float = 0.005
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_leaf_share < 0.5:
-            raise ValueError("min_leaf_share must lie between 0 and 0.5")
+        if self.n_trees < 1 or not 1 <= self.max_depth <= 12:
+            raise ValueError("n_trees must be at least 1, and max_depth from 1 to 12")
+        if not 0 < self.subsample <= 1:
+            raise ValueError("subsample must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)
@@ -55,7 +52,8 @@ class Settings:
             takes a new folder under `spark.checkpoint.dir`.
         csv_dir: A folder of season CSV files, read in place of the `season_files` table.
         cache_dir: Where downloaded seasons are saved; by default `season_cache` in `out_dir`.
-        event: A season and event name that leaderboards and held-out rankings keep to.
+        model_dir: Where the classifier is saved and loaded; by default `model` in `out_dir`.
+        event: A season and event name that leaderboards and rankings of held-out races keep to.
         window: How many events form looks back on.
         first_season: The first season that is loaded.
         first_training_season: The first season a model sees; earlier ones only warm up the form.
@@ -64,7 +62,6 @@ class Settings:
         n_folds: The number of cross-validation folds.
         booster: The settings of an untuned model.
         grid: The settings that tuning tries.
-        parallel_fits: How many independent models are fitted at the same time.
         files_per_batch: The most input files that a stream takes into one batch.
         poll_interval: With a value such as "30 seconds", streams keep running and look for input
             that often. Without one they work off what has arrived and stop.
@@ -74,6 +71,7 @@ class Settings:
     out_dir: str | None = None
     csv_dir: str | None = None
     cache_dir: str | None = None
+    model_dir: str | None = None
     event: tuple[int, str] | None = None
     window: int = 3
     first_season: int = 2018
@@ -83,7 +81,6 @@ class Settings:
     n_folds: int = 3
     booster: Booster = Booster()
     grid: Grid = Grid()
-    parallel_fits: int = 12
     files_per_batch: int | None = None
     poll_interval: str | None = None
 

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from statistics import fmean
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gridform import Booster, Grid, Settings, StoredTable
 from gridform.columns import ENTRANT, EVENT, NUMERIC_FEATURES
-from gridform.learning.classifier import Classifier, Encoder, TrainingSet
+from gridform.learning import tuning
+from gridform.learning.classifier import Classifier
 from gridform.learning.tuning import Search, cross_validate
 from gridform.plans import prediction
 from gridform.sources.versions import VersionedFolder
@@ -74,23 +76,39 @@ def test_the_default_classifier_beats_the_starting_grid(spark, data_root):
     assert roc_area(rows.top5, rows.probability) > roc_area(rows.top5, -rows.grid_pos)
 
 
-def test_the_vector_holds_numbers_and_known_names_only(spark):
-    rows = spark.createDataFrame([("Zeta", "New", "Zeta")], "event_name string, driver string, team string")
-    rows = rows.withColumns({name: F.lit(2.0) for name in NUMERIC_FEATURES} | {"best_quali_s": F.lit(math.nan)})
-    encoder = Encoder(("EventName_Zeta", "FullName_Zeta", "TeamName_Zeta"))
-    assert list(encoder.encode(rows).first().features.toArray()) == [2, 2, -1, 2, 2, 2, 2, 2, 2, 1, 0, 1]
+def test_the_full_grid_finds_settings_as_good_as_the_starting_grid(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    report = prediction.grid_search(spark, data_dir).toPandas()
+    rows = sql_frame(data_dir, "stratified_folds").merge(sql_frame(data_dir, "feature_table"))
+    rows = rows.assign(front=rows.grid_pos <= 5, hit=(rows.grid_pos <= 5) * rows.top5)
+    by_fold = rows.groupby("fold_no")[["hit", "front", "top5"]].sum()
+    assert list(report.candidate_no) == list(range(1, 37))
+    assert list(report.index[report.is_best]) == [report.mean_score.idxmax()]
+    assert report.mean_score.max() >= (2 * by_fold.hit / (by_fold.front + by_fold.top5)).mean() - 0.03
+
+
+def test_a_driver_with_few_rows_changes_the_prediction(spark):
+    rows = spark.range(12_000).selectExpr(
+        "1L AS series_id", "2020 AS season", "string(id) AS event_name", "string(id % 400) AS driver", "'7' AS team"
+    )
+    label = (F.col("driver") == "7") | (F.col("event_name").cast("int") < 3_200)
+    rows = rows.withColumns({name: F.lit(math.nan) for name in NUMERIC_FEATURES} | {"top5": label.cast("int")})
+    model = Classifier.fit(rows, Booster(n_trees=5, max_depth=2))
+    assert model.vocabulary.count() == 12_000 + 400 + 1
+    assert list(model.ensemble.tested_names) == ["FullName_7"]
+    entrants = rows.where("event_name IN ('7', '8', '9')").replace("9", "Newcomer", "driver")
+    assert tuples(model.score(entrants), "driver", "predicted") == [("7", 1), ("8", 0), ("Newcomer", 0)]
 
 
-def test_leaving_out_names_too_rare_for_a_leaf_changes_nothing(train):
-    # Labels follow the names here, so the trees use indicators wherever they may.
+def test_a_model_is_the_same_from_one_block_and_from_many(train, monkeypatch):
+    # Labels follow the names here, so that their sums must be merged across blocks too.
     rows = train.withColumn("top5", (F.xxhash64("driver") > F.xxhash64("team")).cast("int"))
-    booster = replace(SMALL.booster, min_leaf_share=0.1)
-    pruned, whole = TrainingSet.prepare(rows, booster.min_leaf_share), Encoder.fit(rows, min_rows=1)
-    assert 0 < len(pruned.encoder.indicators) < len(whole.indicators)
-    models = [pruned.fit(booster), TrainingSet(whole, whole.encode(rows), pruned.n_rows).fit(booster)]
-    assert models[0].trees.featureImportances.toArray()[len(NUMERIC_FEATURES) :].sum() > 0.3
-    first, second = (dict(tuples(model.score(rows), "result_id", "probability")) for model in models)
-    assert first == pytest.approx(second)
+    booster = Booster(n_trees=11, max_depth=3, subsample=0.8)
+    whole = Classifier.fit(rows.coalesce(1), booster)
+    monkeypatch.setattr("gridform.learning.training.MAX_ROWS_PER_BLOCK", math.ceil(rows.count() / 7))
+    divided = Classifier.fit(rows.repartition(7), booster)
+    assert whole.ensemble.tested_names
+    assert tuples(divided.score(rows)) == tuples(whole.score(rows))
 
 
 def test_the_first_trees_of_a_model_are_a_shorter_model_whatever_the_input_order(train):
@@ -168,17 +186,17 @@ def test_grid_scores_equal_those_of_separate_fits(spark, odd_dir, train, tmp_pat
 
 
 def test_a_search_fits_only_what_it_has_not_recorded_for_the_same_rows(train, tmp_path, monkeypatch):
-    fitted, fit = [], TrainingSet.fit
+    fitted, fit = [], tuning.fit_together
 
-    def noting_fit(rows, booster):
-        fitted.append(booster.max_depth)
-        return fit(rows, booster)
+    def noting_fit(sets, boosters):
+        fitted.extend(booster.max_depth for booster in boosters for _ in sets.base_margins)
+        return fit(sets, boosters)
 
     def search(rows, *depths):
         fitted.clear()
-        return cross_validate(rows, [Booster(n_trees=1, max_depth=depth) for depth in depths], 2, 4, str(tmp_path))
+        return cross_validate(rows, [Booster(n_trees=1, max_depth=depth) for depth in depths], 2, str(tmp_path))
 
-    monkeypatch.setattr(TrainingSet, "fit", noting_fit)
+    monkeypatch.setattr(tuning, "fit_together", noting_fit)
     rows = train.withColumn("row_index", F.col("result_id"))
     begun = search(rows, 1)
     assert search(rows, 1, 2).scores.items() >= begun.scores.items()
@@ -220,3 +238,60 @@ def test_series_that_cannot_be_predicted_are_reported(spark, tmp_path):
     assert prediction.live_prediction(spark, data_dir, replace(SMALL, out_dir=tmp_path)).isEmpty()
     skipped = StoredTable(spark, tmp_path / "live_prediction/skipped_series").read()
     assert tuples(skipped, "series_id", "reason") == [(1, "no_qualifying"), (2, "no_upcoming_event")]
+
+
+def test_importances_cover_every_feature_and_add_up(spark, odd_dir, train, classifier):
+    found = prediction.feature_importance(spark, odd_dir, SMALL).toPandas().set_index("feature_name")
+    names = sql_frame(odd_dir, "category_vocabulary").sort_values("feature_index").feature_name
+    assert list(found.sort_values("feature_index").index) == [*NUMERIC_FEATURES, *names]
+    assert found.n_train_rows["best_quali_s"] == train.dropna(subset="best_quali_s").count()
+    assert found.n_train_rows["TeamName_Privateer"] == train.where("team = 'Privateer'").count()
+    splits, used = classifier.splits().toPandas().groupby("feature_name").gain, found[found.n_splits > 0]
+    assert used.n_splits.to_dict() == splits.count().to_dict()
+    assert used.importance.to_dict() == pytest.approx((splits.sum() / splits.sum().sum()).to_dict())
+    ranked = found.sort_values(["importance", "feature_index"], ascending=[False, True])
+    assert list(ranked.importance_rank) == list(range(1, len(found) + 1))
+
+
+def test_requested_events_are_ranked_with_the_stored_model(spark, odd_dir, classifier, held_out, tmp_path):
+    classifier.save(VersionedFolder(spark, tmp_path))
+    stored = Settings(model_dir=tmp_path)
+    found = spark.createDataFrame(prediction.named_event_ranking(spark, odd_dir, stored).toArrow())
+    assert ranking_of(found.where("pred_rank > 0")) == top_five(held_out, EVENT)
+    assert set(tuples(found, *EVENT)) == set(tuples(spark.read.parquet(f"{odd_dir}/event_schedule.parquet"), *EVENT))
+    assert set(tuples(found.where("pred_rank > 0"), "n_trees", "max_depth")) == {(4, 3)}
+    unknown = prediction.rank_with_stored_model(spark, odd_dir, replace(stored, event=(2025, "Nowhere")))
+    assert tuples(unknown) == [(2025, "Nowhere", 0, 0, *[None] * 9)]
+    assert VersionedFolder(spark, tmp_path).versions() == [1]
+
+
+def test_a_replay_sees_the_feed_as_it_stood_at_each_start(spark, tmp_path):
+    start = datetime(2025, 5, 4, 13, tzinfo=UTC)
+    slots = {"session5_date": "2025-05-04 15:00:00+02:00"}
+    old, zeta, late, unraced = (
+        {"series_id": 1, "season": season, "round_no": 1, "event_name": name}
+        for season, name in [(2024, "Zeta"), (2025, "Zeta"), (2025, "Late"), (2025, "Unraced")]
+    )
+    outcomes = [(old, 1, 25), (zeta, 9, 2), (late, 1, 25), (unraced, None, None)]
+    race = [
+        event | {"result_id": number, "driver": "A", "team": "X", "finish_pos": place, "grid_pos": 7, "points": points}
+        for number, (event, place, points) in enumerate(outcomes)
+    ]
+    early = start - timedelta(seconds=1)
+    landings = [(zeta, early, "AB"), (zeta, start, "BA"), (late, start, "A"), (unraced, early, "A")]
+    feed = [
+        event
+        | {"snapshot_id": number, "session_type": "Q", "landed_at": landed, "published_at": landed}
+        | {"entries": [{"driver": driver, "team": "X", "pos": place} for place, driver in enumerate(order, 1)]}
+        for number, (event, landed, order) in enumerate(landings)
+    ]
+    schedule = [event | slots for event in (zeta, zeta, late, unraced)]
+    tables = {"race_results": race, "live_sessions": feed, "event_schedule": schedule}
+    data_dir = made_up.write_tables(tmp_path / "in", tables)
+    found = prediction.live_replay(spark, data_dir, replace(SMALL, out_dir=tmp_path))
+    assert tuples(found, "event_name", "driver", "grid_pos", "track_pts", "raced_grid_pos", "top5", "pred_rank") == [
+        ("Zeta", "A", 1, 25, 7, 0, 1),
+        ("Zeta", "B", 2, 12.5, None, None, 2),
+    ]
+    assert tuples(StoredTable(spark, tmp_path / "live_replay/without_qualifying").read(), "event_name") == [("Late",)]
+    assert StoredTable(spark, tmp_path / "live_replay/scores").read().first().n_rows == 1

@@ -1,17 +1,22 @@
 """Schemas, the season cache, quarantines and reruns of the jobs that write."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from gridform import Settings, StoredTable
-from gridform.plans import cleaning, exploration, forecasts, form, loading
+from gridform import Booster, Settings, StoredTable
+from gridform.operators.form import build_features
+from gridform.plans import cleaning, exploration, forecasts, form, loading, prediction
 from gridform.plans.refresh import feature_table_refresh
 from gridform.sources import season_csv
 from gridform.sources.schemas import RESULT_TABLES, SCHEMAS
-from gridform.sources.tables import SchemaError, conform
+from gridform.sources.season_folder import as_season_files
+from gridform.sources.seasons import files_to_complete
+from gridform.sources.tables import SchemaError, conform, read_table
 from gridform.sources.versions import VersionedFolder
+from gridform.workspace import Workspace
 from tests import made_up
 from tests.helpers import assert_same_table, run_sql, tuples
 
@@ -208,6 +213,79 @@ def test_refreshes_follow_arrivals_through_a_stop_and_a_repeat(spark, tmp_path,
     assert set(repeated.inputFiles()) == set(resumed.inputFiles())
 
 
+def test_a_refresh_takes_late_stamps_and_reworks_only_affected_drivers(spark, tmp_path, monkeypatch):
+    noon = datetime(2025, 9, 1, 12, tzinfo=UTC)
+    race = [
+        {"result_id": round_no * 10 + number, "loaded_at": noon, "series_id": 1, "season": 2025, "round_no": round_no}
+        | {"event_name": f"E{round_no}", "driver": driver, "team": team, "grid_pos": 9, "points": 1}
+        for round_no in (1, 2, 3)
+        for number, (driver, team) in enumerate(["AX", "BX", "CY"] if round_no < 3 else ["DZ"])
+    ]
+    data_dir, settings = made_up.write_tables(tmp_path / "in", {"race_results": race}), Settings(out_dir=tmp_path)
+    feature_table_refresh(spark, data_dir, settings)
+
+    earlier = {"loaded_at": noon.replace(hour=11), "result_id": 99}
+    qualified = {"quali_pos": 2, "q1": "0 days 00:01:30"}
+    made_up.write_rows(data_dir, "quali_results", [race[-1] | earlier | qualified], "late")
+    made_up.write_rows(data_dir, "race_results", [race[0] | earlier | {"points": 25}], "late")
+    reworked = set()
+
+    def noting_features(weekend, *arguments):
+        reworked.update(row.driver for row in weekend.collect())
+        return build_features(weekend, *arguments)
+
+    monkeypatch.setattr("gridform.plans.refresh.build_features", noting_features)
+    features = feature_table_refresh(spark, data_dir, settings).drop("change_type")
+    assert_same_table(features.toArrow(), run_sql(data_dir, "feature_table").select(features.columns))
+    assert tuples(features.where("driver = 'D'"), "quali_pos", "best_quali_s") == [(2, 90)]
+    assert reworked == {"A", "B", "D"}
+
+
+def test_downloads_can_be_imported_twice_fitted_on_and_ranked_without_a_second_fit(spark, downloads_dir, tmp_path):
+    settings = Settings(out_dir=tmp_path / "out", booster=Booster(n_trees=1, max_depth=1))
+    loading.season_download(spark, downloads_dir, settings)
+    first, second = (loading.import_season_files(spark, downloads_dir, settings) for _ in range(2))
+    assert tuples(first) == tuples(second)
+    work = Workspace(spark, settings.out_dir / "imported", settings)
+    assert tuples(work.features, "season", "team", "best_quali_s") == [(2022, " X", 91.471001), (2024, " X", 91.471001)]
+    work.trial().classifier.save(work.model_folder)
+    ranked = prediction.rank_with_stored_model(spark, work.data_dir, replace(settings, event=(2024, "Zeta")))
+    assert tuples(ranked, "pred_rank", "driver") == [(1, 'Lee, "B"')]
+    assert work.model_folder.versions() == [1]
+
+
+def test_a_cache_sync_writes_sound_downloads_and_can_be_repeated(spark, downloads_dir, tmp_path):
+    settings, folder = Settings(out_dir=tmp_path / "out"), tmp_path / "out" / "csv_cache" / "1"
+    first = tuples(loading.season_cache_sync(spark, downloads_dir, settings))
+    assert {row[-1] for row in first} == {"download"}
+    assert {path.stem for path in folder.iterdir()} == {"race_2022", "quali_2022", "race_2024", "quali_2024"}
+    assert (folder / "race_2022.csv").read_text().splitlines()[1:] == [
+        '"Lee, ""B"""," X",1.0,,0 days 00:01:31.471001,,,,,"Zeta",2022',
+        ',,,,,,,,,"Zeta",2022',
+    ]
+    second = tuples(loading.season_cache_sync(spark, downloads_dir, settings))
+    assert [row[:-1] for row in second] == [row[:-1] for row in first]
+    assert {(row[1], row[-1]) for row in second} == {(2022, "cache"), (2024, "download")}
+
+
+def test_the_file_that_completes_a_season_is_written_last(spark, downloads_dir):
+    flags = "series_id long, season int, has_race boolean, has_quali boolean, has_sprint boolean"
+    incomplete = spark.createDataFrame([(1, 2022, True, False, False), (1, 2024, False, True, True)], flags)
+    files = files_to_complete(incomplete, read_table(spark, downloads_dir, "session_fetches"), 2024)
+    assert {file.season: file.session_type for file in files.collect()} == {2022: "Q", 2024: "R"}
+
+
+def test_rows_survive_as_season_files_but_for_what_no_file_can_hold(spark):
+    schema = (
+        "series_id long, season int, session_type string, row_no int, event_name string, driver string, team string,"
+        "pos double, grid_pos double, status string, points double, q1_s double, q2_s double, q3_s double"
+    )
+    head = (1, 2024, "S", 1, ' "Å", ', "Zoe\u0308")
+    rows = spark.createDataFrame([(*head, "a\r\nb", 1e-9, float("inf"), None, -0.1, 1123199.999999, -1.0, 0.0)], schema)
+    expected = (*head, "a  b", 1e-9, None, None, -0.1, 1123199.999999, None, 0)
+    assert tuples(season_csv.parse_rows(as_season_files(rows))) == [expected]
+
+
 def test_the_review_writes_its_side_tables(spark, odd_dir, tmp_path):
     exploration.exploration_report(spark, odd_dir, Settings(out_dir=tmp_path))
     folder = tmp_path / "exploration"
