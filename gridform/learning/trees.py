@@ -51,7 +51,8 @@ def chance(margins: np.ndarray) -> np.ndarray:
 def gradients(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each row's gradient and curvature of the log loss."""
     chances = chance(margins)
-    return (np.rint((chances - labels) / GRAIN) + 1j * np.ceil(chances * (1 - chances) / GRAIN)) * GRAIN
+    grains = np.column_stack([np.rint((chances - labels) / GRAIN), np.ceil(chances * (1 - chances) / GRAIN)])
+    return (grains * GRAIN).view(complex).ravel()
 
 
 def best_value(sums: np.ndarray) -> np.ndarray:
@@ -73,12 +74,14 @@ class Tree(NamedTuple):
     def leaves(self, slots: np.ndarray) -> np.ndarray:
         """For each row, a column of `slots`, the place of its node in the last level."""
         n_rows = slots.shape[1]
-        rows, starts, nodes = np.arange(n_rows), column_of(self.tests) * n_rows, np.ones(n_rows, np.int64)
+        rows, starts, nodes = np.arange(n_rows), column_of(self.tests) * n_rows, np.ones(1, np.int64)
         lowest = np.where(self.tests < FIRST_NAME_SLOT, 0, self.tests)
+        width = (self.tests + 1 - lowest).astype(np.uint64)
         for _ in range(len(self.values).bit_length() - 1):
-            own = slots.take(starts[nodes] + rows)
-            nodes += nodes + ((lowest[nodes] <= own) & (own <= self.tests[nodes]))
-        return nodes - len(self.values)
+            # Read as unsigned, a slot below the lowest one that passes is far beyond the width too.
+            above_lowest = (slots.take(starts.take(nodes) + rows) - lowest.take(nodes)).view(np.uint64)
+            nodes = nodes + nodes + (above_lowest < width.take(nodes))
+        return np.broadcast_to(nodes - len(self.values), n_rows)
 
     def predict(self, slots: np.ndarray) -> np.ndarray:
         """What the tree adds to each row's log odds."""
@@ -114,11 +117,11 @@ class Histogram:
     @classmethod
     def of(cls, slots: np.ndarray, nodes: np.ndarray, addends: np.ndarray, n_nodes: int) -> Histogram:
         """Add up rows. `nodes` and `addends` have a line for each tree, and no two trees share a node."""
-        flat, n_bins = addends.ravel(), n_nodes * N_BINS
-        by_number = [_sum_by((nodes * N_BINS + own % N_BINS).ravel(), flat, n_bins) for own in slots[:N_NUMBERS]]
-        bins = np.stack(by_number).reshape(N_NUMBERS, n_nodes, N_BINS)
+        flat, firsts, bins = addends.ravel(), nodes * FIRST_NAME_SLOT, np.zeros((n_nodes, N_NUMBERS, N_BINS), complex)
+        for own in slots[:N_NUMBERS]:
+            np.add.at(bins.reshape(-1), (firsts + own).ravel(), flat)
         by_name = [_sum_by_key((own * n_nodes + nodes).ravel(), flat) for own in slots[N_NUMBERS:]]
-        return cls(bins[0].sum(axis=1), bins, *map(np.concatenate, zip(*by_name, strict=True)))
+        return cls(bins[:, 0].sum(axis=1), bins, *map(np.concatenate, zip(*by_name, strict=True)))
 
     @classmethod
     def merged(cls, parts: list[Histogram]) -> Histogram:
@@ -145,9 +148,8 @@ class Histogram:
         if self.bins is None:
             return best
         filled = np.flatnonzero(self.bins.imag)
-        column, within = np.divmod(filled, n_nodes * N_BINS)
         up_to = self.bins.cumsum(axis=2).take(filled)
-        return best.better_of(self._best_of(within // N_BINS, column * N_BINS + within % N_BINS, up_to))
+        return best.better_of(self._best_of(*np.divmod(filled, FIRST_NAME_SLOT), up_to))
 
     def _best_of(self, nodes: np.ndarray, slots: np.ndarray, passing: np.ndarray) -> Splits:
         allowed = np.flatnonzero(np.minimum(passing.imag, self.totals.imag[nodes] - passing.imag) >= LEAST_CURVATURE)

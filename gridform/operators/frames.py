@@ -15,6 +15,11 @@ def append_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def unshared_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two frames has."""
+    return first.subtract(second).union(second.subtract(first))
+
+
 def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator for `select` that turns each input row into one row per record of columns or values."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]

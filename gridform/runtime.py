@@ -40,6 +40,8 @@ SESSION_OPTIONS = STATE_ON_DISK | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column expression takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -11,6 +11,7 @@ from gridform.operators.forecasts import (
     outcomes,
     standing_forecasts,
 )
+from gridform.operators.frames import unshared_rows
 from gridform.operators.metrics import CELLS, confusion_scores, summed_scores
 from gridform.operators.skew import touched_by
 from gridform.runtime import checkpoint
@@ -47,6 +48,8 @@ def forecast_accuracy_stream(spark: SparkSession, data_dir: str, settings: Setti
 
     digests = labels.groupBy(*EVENT).agg(F.bit_xor(F.xxhash64(*NAMES, "top5")).alias("digest"))
     if judged.exists() and standing.exists():
-        recount(checkpoint(digests.subtract(judged.read()).union(judged.read().subtract(digests))), EVENT)
+        changed = checkpoint(unshared_rows(digests, judged.read()))
+        if not changed.isEmpty():
+            recount(changed, EVENT)
     judged.replace(digests)
     return run_stream(work, "forecast_accuracy", standing_forecasts(work.stream("forecasts")), take_in)

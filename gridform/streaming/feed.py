@@ -12,6 +12,7 @@ from gridform.columns import EVENT, SESSION
 from gridform.functions.values import has_names
 from gridform.learning.classifier import Classifier
 from gridform.operators import live
+from gridform.operators.frames import unshared_rows
 from gridform.operators.live_form import SeasonForm
 from gridform.operators.ranking import RANKING_COLUMNS, predicted_top_with_field_size
 from gridform.operators.skew import matching, touched_by
@@ -67,7 +68,7 @@ class _NextRaces:
         now = settings.as_of + timedelta(seconds=monotonic() - self._started)
         later = Workspace(self._work.spark, self._work.data_dir, replace(settings, as_of=now))
         events = checkpoint(later.next_events)
-        if not events.subtract(self._events).union(self._events.subtract(events)).isEmpty():
+        if not unshared_rows(events, self._events).isEmpty():
             self._move_on(later, events)
 
     def _move_on(self, work: Workspace, events: DataFrame) -> None:
