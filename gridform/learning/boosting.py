@@ -19,9 +19,11 @@ from random import Random
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.sql import SparkSession
 
 from gridform.learning.trees import Histogram, Splits, Tree, best_value, gradients
 from gridform.settings import Booster
+from gridform.sources.files import remove_own_folder
 
 # A fit is named by the number of its training set and by its settings.
 Fit = tuple[int, Booster]
@@ -105,7 +107,7 @@ class Forest:
             self.gains.append(np.zeros(1))
 
 
-def boost(blocks: RDD[Block], fits: Iterable[Fit], n_blocks: int) -> dict[Fit, Forest]:
+def boost(spark: SparkSession, blocks: RDD[Block], fits: Iterable[Fit], n_blocks: int) -> dict[Fit, Forest]:
     """Grow all fits to their end. Each has its rows in at most `n_blocks` of the `blocks`."""
     forests = {fit: Forest(fit[1]) for fit in fits}
     blocks, n_steps = _kept(blocks), 0
@@ -115,10 +117,10 @@ def boost(blocks: RDD[Block], fits: Iterable[Fit], n_blocks: int) -> dict[Fit, F
         n_steps += 1
         if n_steps % STEPS_PER_CHECKPOINT == 0:
             blocks, outdated = _kept(blocks.map(partial(Block.after, fronts=fronts))), blocks
-            outdated.unpersist()
+            _release(spark, outdated)
             for fit, front in fronts.items():
                 forests[fit].n_in_margins += len(front.finished)
-    blocks.unpersist()
+    _release(spark, blocks)
     return forests
 
 
@@ -129,6 +131,11 @@ def _kept(blocks: RDD[Block]) -> RDD[Block]:
     return blocks
 
 
+def _release(spark: SparkSession, kept: RDD[Block]) -> None:
+    kept.unpersist()
+    remove_own_folder(spark, kept.getCheckpointFile())
+
+
 def _best_splits(blocks: RDD[Block], fronts: Mapping[Fit, Front], n_blocks: int) -> dict[Fit, Splits]:
     histograms, n_tasks = blocks.flatMap(partial(Block.histograms, fronts=fronts)), blocks.getNumPartitions()
     if n_blocks > 1:

@@ -108,7 +108,8 @@ class Classifier:
 def fit_together(sets: TrainingSets, boosters: Sequence[Booster]) -> list[dict[Booster, Classifier]]:
     """For each training set, a classifier for each of the settings. All fits share their passes over the rows."""
     set_numbers = range(len(sets.edges))
-    forests = boost(sets.blocks(boosters), [(no, booster) for no in set_numbers for booster in boosters], sets.n_blocks)
+    fits = [(no, booster) for no in set_numbers for booster in boosters]
+    forests = boost(sets.rows.sparkSession, sets.blocks(boosters), fits, sets.n_blocks)
     names = _names_of_tests(sets.vocabulary, forests.values())
 
     def classifier(set_no: int, forest: Forest) -> Classifier:

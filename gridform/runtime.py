@@ -16,7 +16,7 @@ from zipfile import ZipFile
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gridform.sources.files import full_uri, locate, write_bytes
+from gridform.sources.files import full_uri, remove_own_folder, write_bytes
 
 T = TypeVar("T")
 
@@ -85,8 +85,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, path = locate(self._spark, self._folder)
-        file_system.delete(path, True)
+        remove_own_folder(self._spark, self._folder)
 
     def new_path(self) -> str:
         """An unused path inside the folder."""

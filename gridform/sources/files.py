@@ -48,3 +48,9 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
     if not file_system.rename(draft, final):
         raise OSError(f"Could not write {location}")
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder with all in it. Only for folders that the caller has named and made itself, in this run."""
+    file_system, path = locate(spark, location)
+    file_system.delete(path, True)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from gridform.operators.frames import append_by_name
 from gridform.operators.skew import attach
-from gridform.sources.files import locate
+from gridform.sources.files import remove_own_folder
 from gridform.sources.versions import VersionedFolder
 
 # With these, commas, quotes, line breaks and outer spaces come back as they were written.
@@ -130,8 +130,7 @@ class StoredTable:
 
     def _fold(self, manifest: dict) -> None:
         for location in self._own_folders.intersection(self.unused_folders()):
-            file_system, path = locate(self.spark, location)
-            file_system.delete(path, True)
+            remove_own_folder(self.spark, location)
             self._own_folders.remove(location)
         if "season" not in manifest["keys"]:
             self.replace(self.read())
