@@ -8,6 +8,7 @@ import pytest
 from gridform import build_session
 from gridform.operators.skew import HOT_GROUP_ROWS_OPTION
 from tests import made_up
+from tests.side_by_side import SideBySide
 
 # These make a few rows behave like many: nothing is broadcast unasked, partitions stay apart,
 # and all but the smallest groups count as hot. The time zone is one that no job should notice.
@@ -19,20 +20,32 @@ CLUSTER_LIKE = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
 
+# With so few rows, most time would go into compiling code that runs once, and into checksum and marker files.
+QUICK_ON_FEW_ROWS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
+
+def pytest_configure(config):
+    config.pluginmanager.register(SideBySide(config))
+
 
 @pytest.fixture(scope="session")
 def spark():
     options = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # With so few rows, most time would go into compiling code that runs once.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = build_session("gridform tests", options)
+    session = build_session("gridform tests", options | QUICK_ON_FEW_ROWS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
