@@ -111,26 +111,25 @@ class Decontaminator:
         starts = starts.select("*", F.posexplode("offsets").alias("low", "offset")).where(F.col("offset") < longest)
         sized = starts.select("*", F.posexplode(integer_array(sizes)).alias("size_no", "size"))
 
-        first_word = F.col("tile") * longest + F.col("offset")
-        span = F.least("size", F.col("n_shingles") - first_word)
-        low, high = F.col("low"), F.coalesce(F.get("n_before", (F.col("offset") + span).cast("int")), F.size("offsets"))
-        sized = sized.withColumns({"upper": F.col("sums")[high], "lower": F.col("sums")[low], "n_known": high - low})
-
-        def inside(name: str) -> Column:
-            return F.col("upper")[name] - F.col("lower")[name]
-
-        weight = inside("weight") + (span - F.col("n_known")) * FULL_WEIGHT
-        best_case = inside("weight") / F.greatest(weight, integer_array(lightest)[F.col("size_no")])
-        lanes = [inside(f"lane{number}") for number in range(tally.width)]
-        return sized.where(best_case >= self.threshold).select(
-            "doc_id",
-            "size",
-            first_word.cast("int").alias("first_word"),
-            span.alias("span"),
-            weight.alias("window_weight"),
-            F.slice("terms", low + 1, "n_known").alias("terms"),
-            tally.fingerprint(lanes, inside("weight")).alias("fingerprint"),
-        )
+        first_word = (F.col("tile") * longest + F.col("offset")).cast("int")
+        span = F.least("size", F.col("n_shingles") - first_word).cast("int")
+        high = F.coalesce(F.get("n_before", F.col("offset") + span), F.size("offsets"))
+        least_weight, kept = integer_array(lightest)[F.col("size_no")], ["doc_id", "size", "terms", "low"]
+        spans = _once(sized, *kept, "sums", first_word=first_word, span=span, high=high, least_weight=least_weight)
+
+        kept += ["first_word", "span", "high"]
+        upper, lower, n_known = F.col("sums")[F.col("high")], F.col("sums")[F.col("low")], F.col("high") - F.col("low")
+        known = upper["weight"] - lower["weight"]
+        weight = known + (F.col("span") - n_known) * FULL_WEIGHT
+        hopeful = spans.where(known / F.greatest(weight, "least_weight") >= self.threshold)
+        ends = _once(hopeful, *kept, upper=upper, lower=lower, known=known, window_weight=weight)
+
+        kept += ["window_weight"]
+        lanes = {name: F.col("upper")[name] - F.col("lower")[name] for name in _lane_names(tally)}
+        tallied = _once(ends, *kept, "known", **lanes)
+        printed = tallied.select(*kept, tally.fingerprint([*map(F.col, lanes)], F.col("known")).alias("fingerprint"))
+        terms = F.slice("terms", F.col("low") + 1, n_known)
+        return _once(printed, "doc_id", "size", "first_word", "span", "window_weight", "fingerprint", terms=terms)
 
     def _near_items(self, windows: DataFrame, profiles: DataFrame) -> DataFrame:
         """Each window once with every `item` of its size whose fingerprint lies within the radius."""
@@ -154,13 +153,25 @@ class Decontaminator:
             return total + _weight_of(repeat["term"]) * F.greatest(F.least(in_window, repeat["n"]) - 1, F.lit(0))
 
         common = F.array_intersect("terms", "item_terms")
-        once = F.aggregate(common, F.lit(0).cast("bigint"), lambda total, term: total + _weight_of(term))
-        # The generator keeps the optimiser from working this out again inside the joins' conditions.
-        measured = paired.withColumn("shared", F.explode(F.array(F.aggregate("repeats", once, add_repeats))))
+        firsts = F.aggregate(common, F.lit(0).cast("bigint"), lambda total, term: total + _weight_of(term))
+        kept = ["doc_id", "item", "first_word", "span", "window_weight", "item_weight"]
+        measured = _once(paired, *kept, shared=F.aggregate("repeats", firsts, add_repeats))
         similarity = F.col("shared") / (F.col("window_weight") + F.col("item_weight") - F.col("shared"))
         return measured.withColumn("similarity", similarity).where(F.col("similarity") >= self.threshold)
 
 
+def _once(rows: DataFrame, *kept: str, **added: Column) -> DataFrame:
+    """Select columns through a generator, which the optimiser cannot merge with the steps around it.
+
+    It would otherwise copy the `added` expressions into every use, and make methods too long to be compiled.
+    """
+    return rows.select(F.inline(F.array(F.struct(*kept, *[value.alias(name) for name, value in added.items()]))))
+
+
+def _lane_names(tally: Tally) -> list[str]:
+    return [f"lane{number}" for number in range(tally.width)]
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(_WORD), 0)
 
@@ -200,16 +211,16 @@ def _tiles(known: DataFrame, longest: int, tally: Tally) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "tile").orderBy("offset")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     lanes = tally.lanes(F.col("shingle"), F.col("weight"))
-    addends = {"weight": F.col("weight")} | {f"lane{number}": lane for number, lane in enumerate(lanes)}
+    addends = {"weight": F.col("weight")} | dict(zip(_lane_names(tally), lanes, strict=True))
     sums = F.struct(*[F.sum(addend).over(so_far).alias(name) for name, addend in addends.items()])
     zeros = F.struct(*[F.lit(0).cast("bigint").alias(name) for name in addends])
     step = F.col("offset") - F.lag("offset", 1, -1).over(in_order)
     summed = tiled.withColumn("hit", F.struct("offset", step.alias("step"), _term(), sums.alias("sums")))
     tiles = summed.groupBy("doc_id", "tile", "n_shingles").agg(F.sort_array(F.collect_list("hit")).alias("hits"))
-    arrays = F.struct(
-        F.col("hits.offset").alias("offsets"),
-        F.col("hits.term").alias("terms"),
-        F.array_prepend("hits.sums", zeros).alias("sums"),
-        F.flatten(F.transform("hits", lambda hit, number: F.array_repeat(number, hit["step"]))).alias("n_before"),
-    )
-    return tiles.select("doc_id", "tile", "n_shingles", F.inline(F.array(arrays)))
+    arrays = {
+        "offsets": F.col("hits.offset"),
+        "terms": F.col("hits.term"),
+        "sums": F.array_prepend("hits.sums", zeros),
+        "n_before": F.flatten(F.transform("hits", lambda hit, number: F.array_repeat(number, hit["step"]))),
+    }
+    return _once(tiles, "doc_id", "tile", "n_shingles", **arrays)
