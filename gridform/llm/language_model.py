@@ -76,11 +76,16 @@ class Vocabulary:
         totals = int(n_tokens.sum()), int(n_distinct.sum())
         return cls(top["token"].combine_chunks(), counts, np.maximum(mass, 1e-12), *totals)
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's leaf (16 times its class plus its subclass), and its count if it is frequent, else 0."""
-        rank = pc.index_in(tokens, self.frequent).fill_null(len(self.counts)).to_numpy()
-        leaves = np.where(rank < min(N_OWN_LEAVES, len(self.counts)), rank, _leaf_by_ending(tokens))
-        return leaves, np.append(self.counts, 0)[rank]
+    def leaves_of(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's leaf: 16 times its class plus its subclass."""
+        rank = pc.index_in(tokens, self.frequent[:N_OWN_LEAVES])
+        return pc.coalesce(rank, pa.array(_leaf_by_ending(tokens))).to_numpy()
+
+    def counts_of(self, distinct: pa.Array) -> np.ndarray:
+        """The count of each of some distinct tokens if it is frequent, else 0."""
+        counts = np.zeros(len(distinct) + 1, np.int64)
+        counts[pc.index_in(self.frequent, distinct).fill_null(-1).to_numpy()] = self.counts
+        return counts[:-1]
 
 
 @dataclass(frozen=True)
@@ -251,7 +256,7 @@ def _train_shard(shared: Broadcast, rate: float, batches: Batches) -> Iterator[C
     table = replace(start, weights=start.weights.copy(), visits=start.visits.copy())
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])
-        table.learn(_contexts(tokens), vocabulary.look_up(tokens.distinct)[0][tokens.codes], rate)
+        table.learn(_contexts(tokens), vocabulary.leaves_of(tokens.distinct)[tokens.codes], rate)
     visits = (table.visits - start.visits).astype(np.float32)
     if visits.any():
         edges = np.arange(WEIGHT_BLOCKS + 1) * len(visits) // WEIGHT_BLOCKS
@@ -275,8 +280,8 @@ def _score_chunk(shared: Broadcast, chunk: pa.RecordBatch) -> Columns:
     """Each text's log10 probability in two sums, but for the counts of its `rare` tokens."""
     vocabulary, table = shared.value
     tokens = _tokens(chunk["text"])
-    leaves, counts = vocabulary.look_up(tokens.distinct)
-    leaves, owners = leaves[tokens.codes], owners_of(tokens.bounds)
+    leaves, counts = vocabulary.leaves_of(tokens.distinct)[tokens.codes], vocabulary.counts_of(tokens.distinct)
+    owners = owners_of(tokens.bounds)
     by_leaf = table.log10_probabilities(_contexts(tokens), leaves) - np.log10(vocabulary.leaf_mass)[leaves]
     rare = np.flatnonzero((counts == 0)[tokens.codes])
     n_rare = np.bincount(owners[rare], minlength=len(chunk))

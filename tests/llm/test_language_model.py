@@ -43,7 +43,7 @@ def test_rare_tokens_are_counted_as_exactly_as_frequent_ones(spark, model, patte
 
 def test_the_next_token_probabilities_add_up_to_one(model):
     known = model.counted.toArrow()
-    leaves, _ = model.vocabulary.look_up(known["token"].combine_chunks())
+    leaves = model.vocabulary.leaves_of(known["token"].combine_chunks())
     outcomes = pa.array([*leaves, *range(128, 256)]).to_numpy()
     shares = [*(known["n"].to_numpy() + 1), *[1] * 128] / model.vocabulary.leaf_mass[outcomes]
     busiest = model.table.visits.argsort()[-3:, None].repeat(len(outcomes), axis=1) - 16
