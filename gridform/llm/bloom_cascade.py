@@ -31,12 +31,17 @@ class BloomFilter:
     n_hashes: int
     words: tuple[int, ...]
 
+    @staticmethod
+    def most_hashes(n_keys: int) -> int:
+        """With how many hashes a filter of so many keys stays within `MAX_FILTER_BITS`."""
+        return int(MAX_FILTER_BITS * log(2) / n_keys)
+
     @classmethod
     def build(cls, keys: DataFrame, n_keys: int, n_hashes: int, seed: int) -> BloomFilter:
         """A half-full filter of the column `key`, which passes about one in 2 ** `n_hashes` other keys."""
-        n_words = ceil(n_keys * n_hashes / log(2) / 64)
-        if n_words * 64 > MAX_FILTER_BITS:
+        if n_hashes > cls.most_hashes(n_keys):
             raise ValueError(f"{n_keys} keys need a filter of more than {MAX_FILTER_BITS} bits; split the list")
+        n_words = ceil(n_keys * n_hashes / log(2) / 64)
         bits = keys.select(F.explode(_bits(F.col("key"), seed, n_hashes, n_words)).alias("bit"))
         packed = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
         filled = dict(zip(*packed.toArrow().to_pydict().values(), strict=True))

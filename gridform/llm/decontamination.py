@@ -19,13 +19,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridform.llm.bloom_cascade import BloomFilter
 from gridform.llm.corpus import integer_array, texts_of, without
 from gridform.llm.simhash import HammingIndex, Tally
 from gridform.operators.frames import no_rows
-from gridform.operators.skew import BYTES_PER_BROADCAST_ROW, MAX_BROADCAST_BYTES, broadcast_if_small
+from gridform.operators.skew import BYTES_PER_BROADCAST_ROW, MAX_BROADCAST_BYTES, attach, broadcast_if_small
 from gridform.runtime import checkpoint
 
 FULL_WEIGHT = 4
+SIEVE_HASHES = 6
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 _MATCHES = "doc_id bigint, item_id bigint, similarity double, first_word int, n_words int"
@@ -66,8 +68,7 @@ class Decontaminator:
         tally = Tally.up_to(2 * longest * FULL_WEIGHT)
         profiles = checkpoint(_profiles(item_shingles.join(weights, "shingle"), tally))
         shingles = self._shingles(texts_of(docs).select("doc_id", _words().alias("words")), "doc_id")
-        known = shingles.join(broadcast_if_small(weights), "shingle")
-        windows = self._windows(_tiles(known, longest, tally), profiles, longest, tally)
+        windows = self._windows(_tiles(_known(shingles, weights), longest, tally), profiles, longest, tally)
         verified = self._verify(self._near_items(windows, profiles), profiles)
 
         best = F.max(F.struct("similarity", -F.col("first_word"), "first_word", "span"))
@@ -185,6 +186,17 @@ def _weight_of(term: Column) -> Column:
     return term.bitwiseAND(7)
 
 
+def _known(shingles: DataFrame, weights: DataFrame) -> DataFrame:
+    """The shingles that have a weight. If those are too many to broadcast, a Bloom filter spares most the shuffle."""
+    n_known = weights.count()
+    if n_known * BYTES_PER_BROADCAST_ROW <= MAX_BROADCAST_BYTES:
+        return shingles.join(F.broadcast(weights), "shingle")
+    if n_hashes := min(SIEVE_HASHES, BloomFilter.most_hashes(n_known)):
+        sieve = BloomFilter.build(weights.select(F.col("shingle").alias("key")), n_known, n_hashes, seed=0)
+        shingles = _once(shingles, *shingles.columns).where(sieve.passes(F.col("shingle")))
+    return attach(shingles, weights, ["shingle"], "inner")
+
+
 def _profiles(weighted: DataFrame, tally: Tally) -> DataFrame:
     """Per item its size, weight and fingerprint, its distinct terms, and the counts of those that it repeats."""
     counted = weighted.groupBy("item", "n_shingles", "shingle", "weight").agg(F.count("*").alias("n"))
