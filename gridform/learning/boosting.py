@@ -1,7 +1,7 @@
 """Growing boosted trees for many fits at once, with one Spark aggregation per step.
 
 The rows lie in blocks. In a step, every block adds up gradients by fit, node and slot; the sums are merged
-by a shuffle; and only each node's winning split reaches the Spark driver.
+by a shuffle; and only each node's winning split is collected.
 
 Growing one tree after the other would take trees times depth steps. Here each tree grows one level behind
 the tree before it, and sees all earlier trees as far as they have grown. That takes trees plus depth steps,

@@ -46,15 +46,15 @@ class TrainingSets:
 
     @classmethod
     def prepare(cls, sets: Sequence[DataFrame]) -> TrainingSets:
-        """Survey the sets, each on its own. Raises `ValueError` if one has no rows."""
+        """Measure the sets, each on its own. Raises `ValueError` if one has no rows."""
         used = ["series_id", *ENTRANT, *[nan_to_null(name).alias(name) for name in NUMERIC_FEATURES], "top5"]
         rows = checkpoint(append_by_name(own.select(*used, F.lit(no).alias("set_no")) for no, own in enumerate(sets)))
         sizes = sorted(rows.groupBy("set_no").agg(F.count("*"), F.sum("top5")).collect())
         if len(sizes) < len(sets):
             raise ValueError("There are no rows to train on")
         slot = FIRST_NAME_SLOT + F.col("feature_index") * N_NAMES + column_place()
-        surveys = [lambda: checkpoint(build_vocabulary(rows).withColumn("slot", slot)), lambda: _edges(rows, len(sets))]
-        vocabulary, edges = run_together(rows.sparkSession, surveys)
+        lookups = [lambda: checkpoint(build_vocabulary(rows).withColumn("slot", slot)), lambda: _edges(rows, len(sets))]
+        vocabulary, edges = run_together(rows.sparkSession, lookups)
         margins = [log((n_top + 0.5) / (n_rows - n_top + 0.5)) for _, n_rows, n_top in sizes]
         most, cores = max(n_rows for _, n_rows, _ in sizes), rows.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(min(cores, ceil(most / MIN_ROWS_PER_BLOCK)), ceil(most / MAX_ROWS_PER_BLOCK))
