@@ -63,10 +63,10 @@ def integer_array(values: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
-def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about `CHUNK_BYTES` of `text`."""
+def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about `chunk_bytes` of `text`."""
     for batch in batches:
-        chunk_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+        chunk_no = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // chunk_bytes
         _, starts, counts = np.unique(chunk_no, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, counts)
 
@@ -77,14 +77,18 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, fields) for columns in work(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, fields) for columns in work(batches))
+        # The worker lives on, and would otherwise hold this task's peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Run `work` on each of the rows' `text_chunks`."""
-    return map_batches(rows, lambda batches: map(work, text_chunks(batches)), schema)
+    return map_batches(rows, lambda batches: map(work, text_chunks(batches, chunk_bytes)), schema)
 
 
 def one_task_each(rows: DataFrame, n_shards: int, shard: Column) -> DataFrame:

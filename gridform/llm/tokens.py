@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +57,14 @@ class Encoder:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
-@lru_cache(maxsize=1)
+# A Python worker keeps a broadcast for as long as its tasks use it, and so it keeps the remembered words.
+_IN_USE: WeakKeyDictionary[Broadcast, _RememberingTokenizer] = WeakKeyDictionary()
+
+
 def _worker_tokenizer(definition: Broadcast) -> _RememberingTokenizer:
-    return _RememberingTokenizer(Tokenizer.from_str(definition.value))
+    if definition not in _IN_USE:
+        _IN_USE[definition] = _RememberingTokenizer(Tokenizer.from_str(definition.value))
+    return _IN_USE[definition]
 
 
 class _RememberingTokenizer:
