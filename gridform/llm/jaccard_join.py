@@ -31,11 +31,13 @@ from gridform.llm.part_enum import PartEnum, shingle_sets
 from gridform.operators.skew import attach, broadcast_if_small
 from gridform.runtime import Scratch, checkpoint
 
+# Signing takes some fifty times the memory of its text.
+BYTES_PER_BATCH = 1_500_000
 SIGNATURES_PER_SHARD = 1_000_000
 SIGNATURES_PER_PARCEL = 1_000_000
 
 # A document counts as this many shingles more than it has, which also bounds the documents in a block.
-DOCUMENT_OVERHEAD = 500
+DOCUMENT_OVERHEAD = 2_500
 
 # The lowest bits of a stored signature say how many documents of its batch have it.
 _COUNT_MASK = 31
@@ -66,7 +68,7 @@ class JaccardJoin:
         """
         texts = texts_of(docs)
         with Scratch(docs.sparkSession) as scratch:
-            signed = scratch.keep(map_texts(texts, self._sign, _SIGNED))
+            signed = scratch.keep(map_texts(texts, self._sign, _SIGNED, BYTES_PER_BATCH))
             sizes = checkpoint(signed.select("doc_id", "n_shingles"))
             members = checkpoint(_cell_members(signed))
         blocks = members.groupBy("cell").agg(self._n_blocks(F.sum("volume")).alias("n_blocks"))

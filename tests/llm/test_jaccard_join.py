@@ -43,7 +43,7 @@ def test_components_of_a_chain_a_hub_and_odd_links(spark):
     assert tuples(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(3, 90), JaccardJoin(5, 80, block_shingles=4_000)])
+@pytest.mark.parametrize("join", [JaccardJoin(3, 90), JaccardJoin(5, 80, block_shingles=16_000)])
 def test_hot_groups_chains_and_boilerplate_lose_no_link(spark, join):
     rng, base, footer, scroll = random.Random(4), prose("base", 120), prose("footer", 90), prose("long", 400).split()
     texts = [base, base.upper()] * 20 + [edited(base, number, rng.randint(1, 4)) for number in range(120)]
@@ -58,7 +58,7 @@ def test_hot_groups_chains_and_boilerplate_lose_no_link(spark, join):
 def test_links_are_found_across_blocks_that_hold_one_document(spark):
     texts = {number: edited(prose(number % 6, 100), number, 1) for number in range(18)}
     texts |= {100 + number: prose(f"pair {number // 2}", 20) for number in range(30)}
-    assert_as_defined(JaccardJoin(block_shingles=200).components(frame(spark, texts)), texts, 5, 80)
+    assert_as_defined(JaccardJoin(block_shingles=900).components(frame(spark, texts)), texts, 5, 80)
 
 
 def test_odd_documents(odd_docs):
