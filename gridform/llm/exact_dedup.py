@@ -126,8 +126,8 @@ def _record_batch(spark: SparkSession, source: str, ledger: str, batch: DataFram
         anchor_texts = texts.toDF("anchor_id", "anchor_file", "anchor_text")
         compared = attach(hits.join(texts, ["doc_id", "file"]), anchor_texts, ["anchor_id", "anchor_file"])
         is_equal = F.col("text") == F.col("anchor_text")
-        verdict = F.when(~F.bool_or(is_equal), F.max(F.when(~is_equal, F.col("text"))))
-        verified = compared.groupBy("doc_id", "digest").agg(verdict.alias("colliding_text"))
+        unlike = F.when(~F.bool_or(is_equal), F.max(F.when(~is_equal, F.col("text"))))
+        verified = compared.groupBy("doc_id", "digest").agg(unlike.alias("colliding_text"))
         firsts = arrivals.where("doc_id = anchor_id").select("doc_id", "digest")
         verified.unionByName(firsts, allowMissingColumns=True).write.mode("append").parquet(ledger)
 

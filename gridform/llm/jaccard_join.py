@@ -4,7 +4,7 @@ Similar documents share `PartEnum` signatures. The documents that share a signat
 the smallest id among them, where their whole shingle sets are compared. No pair is ever listed: a cell
 gives back just enough links to join its groups. Three things keep large groups cheap and the result exact:
 
-- A batch of documents hands in each signature once, however many of them have it.
+- A task hands in a frequent signature once, however many of its documents have it.
 - Each document withholds its most popular signatures, as many as it has spare; those come from boilerplate.
 - A cell too large for one task is cut into blocks, which is enough to join a group of copies. Only documents
   that are then still outside the cell's main group are compared with all its blocks.
@@ -68,7 +68,7 @@ class JaccardJoin:
         """
         texts = texts_of(docs)
         with Scratch(docs.sparkSession) as scratch:
-            signed = scratch.keep(map_texts(texts, self._sign, _SIGNED, BYTES_PER_BATCH))
+            signed = scratch.keep(map_texts(texts, _Signer(self), _SIGNED, BYTES_PER_BATCH))
             sizes = checkpoint(signed.select("doc_id", "n_shingles"))
             members = checkpoint(_cell_members(signed))
         blocks = members.groupBy("cell").agg(self._n_blocks(F.sum("volume")).alias("n_blocks"))
@@ -93,28 +93,6 @@ class JaccardJoin:
     def _n_blocks(self, volume: Column) -> Column:
         return F.ceil(volume / self.block_shingles)
 
-    def _sign(self, chunk: pa.RecordBatch) -> Columns:
-        """Sign a batch. A signature stays with one document that has it, its leader; the others follow that."""
-        scheme, doc_ids = PartEnum(self.percent), chunk["doc_id"].to_numpy()
-        shingles, bounds = shingle_sets(chunk["text"], self.shingle_words)
-        signatures, owners = scheme.signatures(shingles, bounds)
-        by_owner = np.argsort(owners, kind="stable")
-        signatures, owners = signatures[by_owner].view(np.int64) & ~_COUNT_MASK, owners[by_owner]
-        codes = _numbered(signatures)
-        leads = opens_run(np.maximum.accumulate(codes))
-        counted = signatures | np.minimum(np.bincount(codes), _COUNT_MASK)[codes]
-        n_led, n_followed = (np.bincount(owners[kind], minlength=len(chunk)) for kind in (leads, ~leads))
-        leaders = doc_ids[owners[leads][codes[~leads]]]
-        followed = pa.StructArray.from_arrays([counted[~leads], leaders], ["signature", "leader"])
-        return {
-            "doc_id": doc_ids,
-            "n_shingles": np.diff(bounds),
-            "spare": scheme.spare(np.diff(bounds)),
-            "n_signatures": n_led,
-            "signatures": cut(counted[leads], bounds_of(n_led)),
-            "followed": pa.ListArray.from_arrays(bounds_of(n_followed), followed),
-        }
-
     def _compare(self, texts: DataFrame, seats: DataFrame) -> DataFrame:
         """Links between labels. A seat puts a `doc_id` with its `label` in a `block`, and says if it `probes`."""
         by_document = seats.groupBy("doc_id").agg(F.collect_list(F.struct("block", "label", "probes")).alias("seats"))
@@ -183,6 +161,43 @@ class JaccardJoin:
         return counted.where(100 * (F.col("size") - F.col("n_sole")) < self.percent * F.col("size")).select("doc_id")
 
 
+class _Signer:
+    """Signs one task's batches. A signature stays with one document that has it, its leader; the others follow that.
+
+    A signature that recurs keeps its leader for as long as every batch has it.
+    """
+
+    def __init__(self, join: JaccardJoin) -> None:
+        self._scheme, self._shingle_words = PartEnum(join.percent), join.shingle_words
+        self._recurring, self._their_leaders = np.zeros((2, 0), np.int64)
+
+    def __call__(self, chunk: pa.RecordBatch) -> Columns:
+        doc_ids, n_carried = chunk["doc_id"].to_numpy(), len(self._recurring)
+        shingles, bounds = shingle_sets(chunk["text"], self._shingle_words)
+        signatures, owners = self._scheme.signatures(shingles, bounds)
+        by_owner = np.argsort(owners, kind="stable")
+        signatures, owners = signatures[by_owner].view(np.int64) & ~_COUNT_MASK, owners[by_owner]
+
+        codes = _numbered(np.append(self._recurring & ~_COUNT_MASK, signatures))[n_carried:]
+        leads = opens_run(np.maximum.accumulate(codes)) & (codes >= n_carried)
+        counts = np.bincount(codes, minlength=n_carried)
+        led = signatures[leads] | np.minimum(counts[n_carried:], _COUNT_MASK)
+        stored, leaders = np.append(self._recurring, led), np.append(self._their_leaders, doc_ids[owners[leads]])
+        recurs = (counts > 0) & (stored & _COUNT_MASK > 1)
+        self._recurring, self._their_leaders = stored[recurs], leaders[recurs]
+
+        n_led, n_followed = (np.bincount(owners[kind], minlength=len(chunk)) for kind in (leads, ~leads))
+        followed = pa.StructArray.from_arrays([stored[codes[~leads]], leaders[codes[~leads]]], ["signature", "leader"])
+        return {
+            "doc_id": doc_ids,
+            "n_shingles": np.diff(bounds),
+            "spare": self._scheme.spare(np.diff(bounds)),
+            "n_signatures": n_led,
+            "signatures": cut(led, bounds_of(n_led)),
+            "followed": pa.ListArray.from_arrays(bounds_of(n_followed), followed),
+        }
+
+
 def merge_similar(sets: tuple[np.ndarray, ...], labels: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
     """The labels after merging those of every probing set and any set similar to it; the smallest stands.
 

@@ -44,7 +44,8 @@ def test_components_of_a_chain_a_hub_and_odd_links(spark):
 
 
 @pytest.mark.parametrize("join", [JaccardJoin(3, 90), JaccardJoin(5, 80, block_shingles=16_000)])
-def test_hot_groups_chains_and_boilerplate_lose_no_link(spark, join):
+def test_hot_groups_chains_and_boilerplate_lose_no_link(spark, join, monkeypatch):
+    monkeypatch.setattr("gridform.llm.jaccard_join.BYTES_PER_BATCH", 5_000)
     rng, base, footer, scroll = random.Random(4), prose("base", 120), prose("footer", 90), prose("long", 400).split()
     texts = [base, base.upper()] * 20 + [edited(base, number, rng.randint(1, 4)) for number in range(120)]
     texts += [f"{prose(number, rng.randint(2, 40))} {footer}" for number in range(80)]
