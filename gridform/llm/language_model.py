@@ -47,6 +47,8 @@ TOKENS_PER_SHARD = 4_000_000
 MIN_SHARDS, MAX_SHARDS = 4, 4_096
 WEIGHT_BLOCKS = 16
 
+_WHOLE_ROW = np.dtype((np.void, 4 * FAN))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -107,6 +109,11 @@ class FeatureTable:
         priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(priors, np.zeros((2**table_bits, FAN), np.float32), np.zeros(2**table_bits))
 
+    def working_copy(self) -> FeatureTable:
+        """A copy to train. Its arrays get NumPy's own type objects, as `np.add.at` is slow with unpickled ones."""
+        arrays = (self.priors, self.weights, self.visits)
+        return FeatureTable(*(array.view(array.dtype.type).copy() for array in arrays))
+
     def log10_probabilities(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """The log10 probability of each leaf, given the hashes of its context in a column of `contexts`."""
         result = np.zeros(len(leaves))
@@ -119,18 +126,20 @@ class FeatureTable:
     def learn(self, contexts: np.ndarray, leaves: np.ndarray, rate: float) -> None:
         """Make one pass of gradient updates in place. Each step takes tokens from all over the batch."""
         n_steps = ceil(len(leaves) / TOKENS_PER_STEP)
-        flat, columns = self.weights.reshape(-1), np.arange(FAN)
         for first in range(n_steps):
             for rows, odds, totals, chosen in self._softmaxes(contexts[:, first::n_steps], leaves[first::n_steps]):
                 gradient = odds * (-1 / totals)[:, None]
                 gradient.reshape(-1)[chosen] += 1
                 for row in rows:
-                    before = self.visits[row]
-                    np.add.at(self.visits, row, 1.0)
-                    after = self.visits[row]
-                    # Steps shrink as a feature is seen more often, and if one step sees it many times.
-                    size = (rate / (np.sqrt(after + 4) + (after - before) / 8)).astype(np.float32)
-                    np.add.at(flat, (row[:, None] * FAN + columns).ravel(), (gradient * size[:, None]).ravel())
+                    self._step(row, gradient, rate)
+
+    def _step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        before = self.visits.take(rows)
+        np.add.at(self.visits, rows, 1.0)
+        after = self.visits.take(rows)
+        # Steps shrink as a feature is seen more often, and if one step sees it many times.
+        sizes = (rate / (np.sqrt(after + 4) + (after - before) / 8)).astype(np.float32)
+        _add_rows(self.weights, rows, gradient * sizes[:, None], np.flatnonzero(after - before > 1))
 
     def _softmaxes(self, contexts: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For the class and then the subclass: the features' rows, the odds, their totals, the true one's place."""
@@ -204,6 +213,15 @@ class LanguageModel:
             return checkpoint(scores)
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
+    """`np.add.at(table, rows, changes)`, which is slow and needed only at the places where a row is `repeated`."""
+    of_repeated = changes.take(repeated, axis=0)
+    changes.view(_WHOLE_ROW).put(repeated, np.zeros(1, _WHOLE_ROW))
+    changes += table.take(rows, axis=0)
+    table.view(_WHOLE_ROW).put(rows, changes.view(_WHOLE_ROW))
+    np.add.at(table.reshape(-1), (rows[repeated, None] * FAN + np.arange(FAN)).ravel(), of_repeated.ravel())
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = spaced_words(texts)
     codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
@@ -253,7 +271,7 @@ def _train_round(
 
 def _train_shard(shared: Broadcast, rate: float, batches: Batches) -> Iterator[Columns]:
     vocabulary, start = shared.value
-    table = replace(start, weights=start.weights.copy(), visits=start.visits.copy())
+    table = start.working_copy()
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])
         table.learn(_contexts(tokens), vocabulary.leaves_of(tokens.distinct)[tokens.codes], rate)
