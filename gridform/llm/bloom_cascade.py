@@ -44,7 +44,7 @@ class BloomFilter:
         n_words = ceil(n_keys * n_hashes / log(2) / 64)
         bits = keys.select(F.explode(_bits(F.col("key"), seed, n_hashes, n_words)).alias("bit"))
         packed = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-        filled = dict(zip(*packed.toArrow().to_pydict().values(), strict=True))
+        filled = dict(packed.toLocalIterator(prefetchPartitions=True))
         return cls(seed, n_hashes, tuple(filled.get(number, 0) for number in range(n_words)))
 
     def passes(self, key: Column) -> Column:

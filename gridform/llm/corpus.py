@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridform.operators.skew import broadcast_if_small, spread
+from gridform.operators.skew import broadcast_if_small
 from gridform.runtime import checkpoint, ship_package
 
 Batches = Iterable[pa.RecordBatch]
@@ -22,10 +22,16 @@ CHUNK_BYTES = 3 * 2**20
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The documents of a frame, with all its columns. Texts are shuffled only if some id does repeat."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return spread(named)
+    """The documents of a frame, with all its columns.
+
+    Texts are shuffled only if some id does repeat, or if their partitions would leave half the cores idle.
+    """
+    named, cores = docs.where(F.col("doc_id").isNotNull()), docs.sparkSession.sparkContext.defaultParallelism
+    by_id = named.select("doc_id", F.spark_partition_id().alias("part")).groupBy("doc_id")
+    counted = by_id.agg(F.count("*").alias("n_rows"), F.max("part").alias("part"))
+    n_repeated, n_filled = counted.agg(F.count_if(F.col("n_rows") > 1), F.count_distinct("part")).first()
+    if not n_repeated:
+        return named.repartition(cores) if 0 < 2 * n_filled <= cores else named
     standing = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
     return named.groupBy("doc_id").agg(standing.alias("row")).select("row.*")
 
