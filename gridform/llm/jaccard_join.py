@@ -67,10 +67,7 @@ class JaccardJoin:
         and is linked with nothing. Rows without an id are left out, and a repeated id has one row.
         """
         texts = texts_of(docs)
-        with Scratch(docs.sparkSession) as scratch:
-            signed = scratch.keep(map_texts(texts, _Signer(self), _SIGNED, BYTES_PER_BATCH))
-            sizes = checkpoint(signed.select("doc_id", "n_shingles"))
-            members = checkpoint(_cell_members(signed))
+        sizes, members = self.sizes_and_cells(texts)
         blocks = members.groupBy("cell").agg(self._n_blocks(F.sum("volume")).alias("n_blocks"))
         large = checkpoint(blocks.where("n_blocks > 1"))
         members = attach(members, broadcast_if_small(large), ["cell"]).withColumn("label", F.col("doc_id"))
@@ -90,6 +87,15 @@ class JaccardJoin:
         """Of each group of linked documents, keep the one with the smallest id."""
         return without(docs, self.components(docs).where("doc_id != component_id"))
 
+    def sizes_and_cells(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For `texts_of` some documents, each one's `n_shingles`, and its `volume` in every `cell` that it is in.
+
+        Any two linked documents have a cell in common.
+        """
+        with Scratch(texts.sparkSession) as scratch:
+            signed = scratch.keep(map_texts(texts, _Signer(self), _SIGNED, BYTES_PER_BATCH))
+            return checkpoint(signed.select("doc_id", "n_shingles")), checkpoint(_cell_members(signed))
+
     def _n_blocks(self, volume: Column) -> Column:
         return F.ceil(volume / self.block_shingles)
 

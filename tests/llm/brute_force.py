@@ -59,17 +59,25 @@ def roots(nodes, links):
     return {node: find(node) for node in nodes}
 
 
-def jaccard_components(texts, size, percent):
-    """Per id: the number of shingles and the component, from all pairs."""
-    sets = {doc_id: set(shingles(words(text), size)) for doc_id, text in texts.items()}
-    links = [
+def shingle_sets(texts, size):
+    return {doc_id: set(shingles(words(text), size)) for doc_id, text in texts.items()}
+
+
+def jaccard_links(sets, percent):
+    """The pairs of ids whose sets are similar enough, from all pairs."""
+    return [
         (one, other)
         for one, first in sets.items()
         for other, second in sets.items()
         if one < other and (shared := len(first & second))
         if 100 * shared >= percent * (len(first) + len(second) - shared)
     ]
-    return {doc_id: (len(sets[doc_id]), root) for doc_id, root in roots(sets, links).items()}
+
+
+def jaccard_components(texts, size, percent):
+    """Per id: the number of shingles and the component."""
+    sets = shingle_sets(texts, size)
+    return {doc_id: (len(sets[doc_id]), root) for doc_id, root in roots(sets, jaccard_links(sets, percent)).items()}
 
 
 def without_repeated_lines(texts):
