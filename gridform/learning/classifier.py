@@ -23,7 +23,7 @@ from gridform.settings import Booster
 from gridform.sources.files import read_bytes, write_bytes
 from gridform.sources.versions import VersionedFolder
 
-_INPUTS = [*NUMERIC_FEATURES, *INDICATOR_PREFIXES]
+INPUTS = [*NUMERIC_FEATURES, *INDICATOR_PREFIXES]
 _ARRAYS = ("tests", "values", "gains")
 
 
@@ -41,12 +41,21 @@ class Ensemble:
     values: np.ndarray
     gains: np.ndarray
 
-    def chances(self, rows: pd.DataFrame) -> np.ndarray:
-        """Each row's chance of a top-five finish. A name that no node tests fails every test on names."""
+    @property
+    def trees(self) -> list[Tree]:
+        """The trees in the order in which they were grown."""
+        return list(map(Tree, self.tests, self.values))
+
+    def slots(self, rows: pd.DataFrame) -> np.ndarray:
+        """The slots of the `INPUTS`, with a column per row. A name that no node tests fails every test on names."""
         numbers = number_slots(rows[NUMERIC_FEATURES].to_numpy(float).T, self.edges)
         names = [(prefix + rows[name]).map(self.tested_names).fillna(0) for name, prefix in INDICATOR_PREFIXES.items()]
-        slots = np.ascontiguousarray(np.vstack([numbers, np.array(names, np.int64)]))
-        return chance(sum((tree.predict(slots) for tree in map(Tree, self.tests, self.values)), self.base_margin))
+        return np.ascontiguousarray(np.vstack([numbers, np.array(names, np.int64)]))
+
+    def chances(self, rows: pd.DataFrame) -> np.ndarray:
+        """Each row's chance of a top-five finish."""
+        slots = self.slots(rows)
+        return chance(sum((tree.predict(slots) for tree in self.trees), self.base_margin))
 
 
 @dataclass(frozen=True)
@@ -132,7 +141,7 @@ def probabilities(spark: SparkSession, classifiers: Sequence[Classifier]) -> Col
         chances = np.column_stack([ensemble.chances(rows) for ensemble in ensembles.value])
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * chances.shape[1], chances.ravel())
 
-    return top5_chances(F.struct(*_INPUTS))
+    return top5_chances(F.struct(*INPUTS))
 
 
 def score_with_each(rows: DataFrame, classifiers: Sequence[Classifier], number: str) -> DataFrame:

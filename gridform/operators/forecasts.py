@@ -1,18 +1,22 @@
 """Top-five forecasts from outside forecasters, and how they turned out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.columns import ENTRANT, EVENT
 from gridform.functions.results import TOP_PLACES, predicted_class, top_finish
 from gridform.functions.values import has_names
 from gridform.operators.frames import newest
-from gridform.operators.skew import matching
+from gridform.operators.metrics import probability_band
+from gridform.operators.skew import attach, matching
 from gridform.runtime import checkpoint
 
 FORECAST_KEY = ["forecaster", *ENTRANT]
 FORECASTER_SEASON = ["forecaster", "season"]
 
+# A band's record starts with this many faultless forecasts, so that a few surprises correct little.
+TRUSTED_FORECASTS = 20
+
 
 def _fault() -> Column:
     # Spark ranks NaN above every number, so it fails the upper bound.
@@ -61,3 +65,21 @@ def hit_rates(picks: DataFrame, race: DataFrame) -> DataFrame:
             F.count_if(F.col("hits") == TOP_PLACES).alias("perfect_events"),
         )
     )
+
+
+def recalibrate(labeled: DataFrame) -> DataFrame:
+    """Add to `label_forecasts` the probability `recalibrated` by the forecaster's record of `n_earlier` forecasts.
+
+    The record is their mean error in the same tenth of probability, over earlier seasons only, so no outcome
+    corrects its own forecast. Forecasts without an outcome are corrected too, but add nothing to a record.
+    """
+    banded, band = checkpoint(labeled.withColumn("band_no", probability_band())), ["forecaster", "band_no"]
+    error = F.col("top5") - F.col("probability")
+    seasons = banded.groupBy(*band, "season").agg(F.count(error).alias("n"), F.sum(error).alias("error"))
+    earlier = Window.partitionBy(*band).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    n_earlier, total_error = (F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("n", "error"))
+    correction = (total_error / (n_earlier + TRUSTED_FORECASTS)).alias("correction")
+    records = seasons.select(*band, "season", n_earlier.alias("n_earlier"), correction)
+    corrected = F.least(F.greatest(F.col("probability") + F.col("correction"), F.lit(0.0)), F.lit(1.0))
+    with_record = attach(banded, records, [*band, "season"])
+    return with_record.select(*labeled.columns, "n_earlier", corrected.alias("recalibrated"))

@@ -52,9 +52,14 @@ def summed_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return _with_scores(counts.groupBy(*by).agg(*[F.sum(cell).alias(cell) for cell in CELLS]))
 
 
+def probability_band(n_bands: int = 10) -> Column:
+    """In which of `n_bands` equal bands, from 0, a row's probability lies; 1 belongs to the last."""
+    return F.least(F.floor(F.col("probability") * n_bands), F.lit(n_bands - 1)).cast("int")
+
+
 def calibration(scored: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
     """For each of `n_bands` equal bands of probability, empty ones too: the mean forecast beside the true share."""
-    band_no = F.least(F.floor(F.col("probability") * n_bands), F.lit(n_bands - 1)).cast("int").alias("band_no")
+    band_no = probability_band(n_bands).alias("band_no")
     measures = F.struct(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("top5") == 1).alias("n_positive"),

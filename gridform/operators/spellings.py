@@ -46,3 +46,12 @@ def spelling_variants(sessions: DataFrame) -> DataFrame:
     groups = spellings.groupBy(*group).agg(usual, F.count("*").alias("n_spellings")).where("n_spellings > 1")
     variants = attach(spellings, groups, group, "inner")
     return variants.select("column_name", "spelling", "usual_spelling", "n_spellings", *uses)
+
+
+def with_usual_spellings(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """Replace every driver and team that is among the `spelling_variants` with its usual spelling."""
+    for name in NAMES:
+        unusual = variants.where((F.col("column_name") == name) & (F.col("spelling") != F.col("usual_spelling")))
+        looked_up = attach(rows, unusual.select(F.col("spelling").alias(name), "usual_spelling"), [name])
+        rows = looked_up.withColumn(name, F.coalesce("usual_spelling", name)).drop("usual_spelling")
+    return rows

@@ -12,10 +12,13 @@ from gridform.workspace import Workspace
 FORECASTER = ["forecaster"]
 
 
-def _labeled(work: Workspace) -> DataFrame:
+def _standing(work: Workspace) -> DataFrame:
     standing = forecasts.standing_forecasts(work.table("forecasts"))
-    labels = forecasts.outcomes(work.cleaned(RACE, all_seasons=True))
-    return forecasts.label_forecasts(standing, labels).where(F.col("top5").isNotNull())
+    return forecasts.label_forecasts(standing, forecasts.outcomes(work.cleaned(RACE, all_seasons=True)))
+
+
+def _labeled(work: Workspace) -> DataFrame:
+    return _standing(work).where(F.col("top5").isNotNull())
 
 
 def _picks(work: Workspace) -> DataFrame:
@@ -67,3 +70,13 @@ def top5_hit_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def forecast_calibration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each forecaster's share of top-five finishes within ten bands of forecast probability."""
     return metrics.calibration(_labeled(Workspace(spark, data_dir, settings)), FORECASTER)
+
+
+def recalibrated_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Correct each standing forecast by its forecaster's errors in earlier seasons, and show what that gains.
+
+    `error_saved` is the squared error before minus that after; it is null as long as there is no outcome.
+    """
+    corrected = forecasts.recalibrate(_standing(Workspace(spark, data_dir, settings)).drop("predicted"))
+    before, after = ((F.col("top5") - F.col(name)) ** 2 for name in ("probability", "recalibrated"))
+    return corrected.withColumn("error_saved", before - after)

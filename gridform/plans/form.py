@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.columns import ENTRANT, NAMES, SERIES_EVENT
+from gridform.columns import ENTRANT, FORM_FEATURES, NAMES, RACE, RESULT_HEAD, SERIES_EVENT, SPRINT
 from gridform.functions.values import round_half_even
 from gridform.operators import form, ranking
+from gridform.operators.cleaning import clean_results
 from gridform.operators.running import with_row_number
 from gridform.operators.snapshots import form_snapshot, team_snapshot
+from gridform.operators.spellings import spelling_variants, with_usual_spellings
+from gridform.operators.weekend import build_weekend
+from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.workspace import Workspace
 
@@ -77,6 +81,24 @@ def season_end_form(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return form_snapshot(Workspace(spark, data_dir, settings).history, settings.window, ["season"])
 
 
+def form_with_merged_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Work out form with every name in its usual spelling, and show how far that moves each value.
+
+    Each `_shift` is the value minus that under exact names. Of two rows that become one entrant, the newer counts.
+    """
+    work = Workspace(spark, data_dir, settings)
+    variants = checkpoint(spelling_variants(work.cleaned_sessions()))
+    race, sprint = (
+        clean_results(with_usual_spellings(work.raw(kind).where(work.in_loaded_seasons), variants), kind)
+        for kind in (RACE, SPRINT)
+    )
+    merged = form.with_form(build_weekend(race.drop("status"), sprint=sprint), settings.window)
+    as_stored = [F.col(name).alias(f"stored_{name}") for name in (*NAMES, *FORM_FEATURES)]
+    exact = form.with_form(work.history, settings.window).select("result_id", *as_stored)
+    shifts = [(F.col(name) - F.col(f"stored_{name}")).alias(f"{name}_shift") for name in FORM_FEATURES]
+    return merged.join(exact, "result_id").select(*RESULT_HEAD, "stored_driver", "stored_team", *FORM_FEATURES, *shifts)
+
+
 def form_window_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, lengths: Sequence[int] = SWEPT_WINDOWS
 ) -> DataFrame:

@@ -217,3 +217,37 @@ def test_spellings_match_by_full_case_folding_and_canonical_form(spark, tmp_path
     found = JOBS["name_variants"](spark, made_up.write_tables(tmp_path, {"race_results": race}))
     usual = {"Zoël": names[1], names[1]: names[1], "Straße": "STRASSE", "STRASSE": "STRASSE"}
     assert dict(tuples(found, "spelling", "usual_spelling")) == usual
+
+
+def test_merged_spellings_share_one_career(spark, tmp_path):
+    race = [
+        result(1, ZETA_24, "Ann", points=25.0),
+        result(2, MID_24, "ann ", points=1.0),
+        result(3, MID_24, "Ann", points=15.0),
+        result(4, ZETA_25, "ANN", points=2.0),
+        result(5, MID_25, "Ann", points=0.0, team="x"),
+    ]
+    found = JOBS["form_with_merged_names"](spark, made_up.write_tables(tmp_path, {"race_results": race}))
+    # Under exact names, ANN is a rookie on half the team's mean of 25 and 16, and Ann never scored the 2 points.
+    assert tuples(found, *"result_id driver team stored_driver driver_form_pts driver_form_pts_shift".split()) == [
+        (1, "Ann", "X", "Ann", 0, 0),
+        (3, "Ann", "X", "Ann", 25, 0),
+        (4, "Ann", "X", "ANN", 20, 20 - 10.25),
+        (5, "Ann", "X", "Ann", 14, 14 - 20),
+    ]
+
+
+def test_forecasts_are_corrected_by_earlier_seasons_alone(spark, tmp_path):
+    race = [result(number, event, "A", finish_pos=9.0) for number, event in enumerate([ZETA_24, MID_24, ZETA_25])]
+    issued = [(ZETA_24, "A", 0.9), (MID_24, "A", 1.0), (ZETA_24, "B", 0.9), (ZETA_25, "A", 0.95), (MID_25, "A", 0.9)]
+    forecasts = [forecast(number, *guess) for number, guess in enumerate([*issued, (MID_25, "B", 0.2)])]
+    data_dir = made_up.write_tables(tmp_path, {"race_results": race, "forecasts": forecasts})
+    found, too_high = JOBS["recalibrated_forecasts"](spark, data_dir), 1.9 / 22
+    assert tuples(found, "forecast_id", "n_earlier", "recalibrated", "error_saved") == [
+        (0, 0, 0.9, 0),
+        (1, 0, 1.0, 0),
+        (2, 0, 0.9, None),
+        (3, 2, approx(0.95 - too_high), approx(0.95**2 - (0.95 - too_high) ** 2)),
+        (4, 2, approx(0.9 - too_high), None),
+        (5, 0, 0.2, None),
+    ]
