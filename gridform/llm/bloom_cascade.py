@@ -21,6 +21,8 @@ from gridform.runtime import checkpoint
 MAX_FILTER_BITS = 2**28
 # With this many hashes or more, a filter passes at most a 32nd of the other keys.
 LEAST_HASHES = 5
+# A filter's words are fetched in at most this many parts, each by a job of its own.
+FETCH_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class BloomFilter:
         n_words = ceil(n_keys * n_hashes / log(2) / 64)
         bits = keys.select(F.explode(_bits(F.col("key"), seed, n_hashes, n_words)).alias("bit"))
         packed = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-        filled = dict(packed.toLocalIterator(prefetchPartitions=True))
+        filled = dict(packed.coalesce(FETCH_PARTS).toLocalIterator(prefetchPartitions=True))
         return cls(seed, n_hashes, tuple(filled.get(number, 0) for number in range(n_words)))
 
     def passes(self, key: Column) -> Column:
