@@ -19,8 +19,8 @@ def walk_forward(features: DataFrame, booster: Booster) -> DataFrame:
     Beside the classifier's accuracy and ROC area stands `grid_auc`, the area of the starting grid alone.
     """
     n_train = _testable_seasons(features)
-    earlier = [features.where(F.col("season") < season) for season in n_train]
-    fitted = fit_together(TrainingSets.prepare(earlier), [booster]) if earlier else []
+    earlier = [F.col("season") < season for season in n_train]
+    fitted = fit_together(TrainingSets.prepare(features, earlier), [booster]) if earlier else []
     per_season = [
         classifiers[booster]
         .score(features.where(F.col("season") == season))
