@@ -46,3 +46,17 @@ def test_overlapping_sets_in_many_blocks_give_the_models_of_separate_fits(entran
         assert alone.tested_names
         assert together[booster].ensemble.tested_names.keys() == alone.tested_names.keys()
         np.testing.assert_equal(together[booster].ensemble.values, alone.values)
+
+
+def test_features_summed_in_pairs_equal_those_summed_alone():
+    rng, n_rows = np.random.default_rng(5), 20_000
+    numbers = rng.integers(N_BINS, size=(N_NUMBERS, n_rows)) + np.arange(N_NUMBERS)[:, None] * N_BINS
+    named = FIRST_NAME_SLOT + rng.integers(1, 900, size=(N_NAMES, n_rows)) * N_NAMES + np.arange(N_NAMES)[:, None]
+    slots, nodes = np.vstack([numbers, named]).astype(np.uint16), rng.integers(2, 4, size=n_rows)
+    addends, every_slot = gradients(rng.normal(size=n_rows), rng.integers(2, size=n_rows)), np.arange(slots.max() + 1)
+    paired = Histogram.of(slots, [nodes], [addends], 4, OwnNames(every_slot, every_slot % 10 == 0))
+    few_rows = np.split(np.arange(n_rows), 40)
+    alone = Histogram.merged([Histogram.of(slots[:, own], [nodes[own]], [addends[own]], 4) for own in few_rows])
+    np.testing.assert_equal(paired.bins, alone.bins)
+    np.testing.assert_equal(paired.best_splits(), alone.best_splits())
+    assert set(alone.name_keys[alone.name_keys // 4 % 10 == 0]) <= set(paired.name_keys)
