@@ -16,7 +16,7 @@ from gridform.columns import NUMERIC_FEATURES
 from gridform.functions.results import predicted_class
 from gridform.learning.boosting import Forest, boost
 from gridform.learning.training import TrainingSets
-from gridform.learning.trees import FIRST_NAME_SLOT, N_BINS, NO_TEST, Tree, chance, number_slots
+from gridform.learning.trees import FIRST_NAME_SLOT, N_BINS, NO_TEST, Answers, Tree, chance, number_slots
 from gridform.operators.encoding import INDICATOR_PREFIXES
 from gridform.runtime import ship_package
 from gridform.settings import Booster
@@ -50,12 +50,21 @@ class Ensemble:
         """The slots of the `INPUTS`, with a column per row. A name that no node tests fails every test on names."""
         numbers = number_slots(rows[NUMERIC_FEATURES].to_numpy(float).T, self.edges)
         names = [(prefix + rows[name]).map(self.tested_names).fillna(0) for name, prefix in INDICATOR_PREFIXES.items()]
-        return np.ascontiguousarray(np.vstack([numbers, np.array(names, np.int64)]))
+        slots = np.vstack([numbers, np.array(names, np.int64)])
+        return np.ascontiguousarray(slots, np.min_scalar_type(slots.max(initial=0)))
 
     def chances(self, rows: pd.DataFrame) -> np.ndarray:
         """Each row's chance of a top-five finish."""
-        slots = self.slots(rows)
-        return chance(sum((tree.predict(slots) for tree in self.trees), self.base_margin))
+        return self.chances_after(rows, [len(self.tests)])[:, 0]
+
+    def chances_after(self, rows: pd.DataFrame, lengths: Sequence[int]) -> np.ndarray:
+        """A column of `chances` for each number of trees in `lengths`, from one walk through the trees."""
+        answers, trees, n_added = Answers(self.slots(rows)), self.trees, 0
+        margins, stages = np.full(len(rows), self.base_margin), {}
+        for length in sorted(lengths):
+            margins = sum(map(answers.predict, trees[n_added:length]), margins)
+            stages[length], n_added = chance(margins), length
+        return np.column_stack([stages[length] for length in lengths])
 
 
 @dataclass(frozen=True)
@@ -83,7 +92,7 @@ class Classifier:
 
     def score_stages(self, rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
         """`score` every row once for each number of trees in `lengths`, which is added as `n_trees`."""
-        scored = score_with_each(rows, [self.first_trees(length) for length in lengths], "_stage")
+        scored = _one_row_per_chance(rows, probabilities(rows.sparkSession, [self], lengths), "_stage")
         return scored.withColumn("n_trees", F.lit(list(lengths))[F.col("_stage")]).drop("_stage")
 
     def splits(self) -> DataFrame:
@@ -130,15 +139,15 @@ def fit_together(sets: TrainingSets, boosters: Sequence[Booster]) -> list[dict[B
     return [{booster: classifier(no, forests[no, booster]) for booster in boosters} for no in set_numbers]
 
 
-def probabilities(spark: SparkSession, classifiers: Sequence[Classifier]) -> Column:
-    """For a feature row, the array of the chances that the classifiers give it."""
+def probabilities(spark: SparkSession, classifiers: Sequence[Classifier], lengths: Sequence[int] = ()) -> Column:
+    """For a feature row, the array of the chances that the classifiers give it: whole, or cut to all `lengths`."""
     ship_package(spark)
     ensembles = spark.sparkContext.broadcast([classifier.ensemble for classifier in classifiers])
 
     @F.arrow_udf("array<double>")
     def top5_chances(inputs: pa.Array) -> pa.Array:
         rows = pa.Table.from_struct_array(inputs).to_pandas()
-        chances = np.column_stack([ensemble.chances(rows) for ensemble in ensembles.value])
+        chances = np.column_stack([each.chances_after(rows, lengths or [len(each.tests)]) for each in ensembles.value])
         return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * chances.shape[1], chances.ravel())
 
     return top5_chances(F.struct(*INPUTS))
@@ -146,7 +155,11 @@ def probabilities(spark: SparkSession, classifiers: Sequence[Classifier]) -> Col
 
 def score_with_each(rows: DataFrame, classifiers: Sequence[Classifier], number: str) -> DataFrame:
     """`Classifier.score` every row with each classifier in one pass; column `number` counts them from 0."""
-    scored = rows.select("*", F.posexplode(probabilities(rows.sparkSession, classifiers)).alias(number, "probability"))
+    return _one_row_per_chance(rows, probabilities(rows.sparkSession, classifiers), number)
+
+
+def _one_row_per_chance(rows: DataFrame, chances: Column, number: str) -> DataFrame:
+    scored = rows.select("*", F.posexplode(chances).alias(number, "probability"))
     return scored.withColumn("predicted", predicted_class(F.col("probability")))
 
 
