@@ -52,5 +52,21 @@ def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Order, number: str, total: str | None = None
 ) -> DataFrame:
     """Number each group's rows from 1, and optionally add the size of the group."""
+    if not keys:
+        return _numbered_throughout(rows, order, number, total)
     counted = with_running_total(rows, keys, order, F.lit(1), before=number, total=total)
     return counted.withColumn(number, F.col(number) + 1)
+
+
+def _numbered_throughout(rows: DataFrame, order: Order, number: str, total: str | None) -> DataFrame:
+    """Without groups, each slice is numbered where it lies, which spares a second shuffle of the rows."""
+    in_order = in_slices(rows, [], order).sortWithinPartitions(*order)
+    sliced = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+    all_slices = Window.partitionBy(F.lit(0))
+    shift = (F.sum("_size").over(all_slices.orderBy(SLICE)) - F.col("_last_id")).alias("_shift")
+    shifts = sizes.select(SLICE, shift, F.sum("_size").over(all_slices).alias("_total"))
+    added = [(F.col("_id") + F.col("_shift")).alias(number)]
+    if total:
+        added.append(F.col("_total").alias(total))
+    return sliced.join(F.broadcast(shifts), SLICE, "left").select(*rows.columns, *added)
