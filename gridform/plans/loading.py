@@ -15,7 +15,7 @@ from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.sources import downloads, season_csv
 from gridform.sources.schemas import RESULT_TABLES
-from gridform.sources.season_folder import write_season_files
+from gridform.sources.season_folder import read_season_files, write_season_files
 from gridform.sources.seasons import (
     SeasonCache,
     SeasonLoad,
@@ -149,12 +149,12 @@ def season_cache_sync(spark: SparkSession, data_dir: str, settings: Settings = D
     work = Workspace(spark, data_dir, settings)
     folder = str(settings.csv_dir or f"{work.out_dir}/csv_cache")
 
-    def in_folder() -> DataFrame:
-        return season_csv.season_files(season_csv.read_season_folder(spark, folder))
+    def in_folder(with_text: bool = True) -> DataFrame:
+        return season_csv.season_files(read_season_files(spark, folder, with_text))
 
     if not settings.csv_dir:
         write_season_files(spread(_cached_files(work)), folder, replace=False)
-    incomplete = checkpoint(_incomplete_seasons(work, SeasonCache(in_folder())))
+    incomplete = checkpoint(_incomplete_seasons(work, SeasonCache(in_folder(with_text=False))))
     downloaded = files_to_complete(incomplete, work.table("session_fetches"), settings.first_sprint_season)
     write_season_files(downloaded, folder, replace=True)
     origins = broadcast_if_small(downloaded.select(*SEASON_FILE, F.lit("download").alias("origin")))

@@ -52,11 +52,7 @@ def read_season_folder(spark: SparkSession, folder: str, default_series: int = 0
     if not path_exists(spark, folder):
         return no_rows(spark, SCHEMAS["season_files"])
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    series = F.regexp_extract("path", r"/(?:series_id=)?(-?\d+)/[^/]*$", 1).try_cast("bigint")
-    name = [
-        F.coalesce(series, F.lit(default_series)).alias("series_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-    ]
+    name = series_and_name(default_series)
     filled = scan.select(*name, F.col("content").cast("string").alias("csv_text"))
     # A scan passes over empty files, yet they count towards a complete season. Spark's listing has them.
     listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string").select(*name)
@@ -64,6 +60,15 @@ def read_season_folder(spark: SparkSession, folder: str, default_series: int = 0
     return filled.unionByName(empty.withColumn("csv_text", F.lit("")))
 
 
+def series_and_name(default_series: int = 0) -> list[Column]:
+    """The `series_id` and `file_name` of a file's `path`."""
+    series = F.regexp_extract("path", r"/(?:series_id=)?(-?\d+)/[^/]*$", 1).try_cast("bigint")
+    return [
+        F.coalesce(series, F.lit(default_series)).alias("series_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+    ]
+
+
 def season_files(files: DataFrame) -> DataFrame:
     """The files that are named as season files, with the `season` and `session_type` that the name gives."""
     name = F.col("file_name")

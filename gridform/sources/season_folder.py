@@ -1,17 +1,19 @@
-"""Writing result rows as season CSV files, in a folder per series, the way `season_csv` reads them."""
+"""Keeping result rows as season CSV files, in a folder per series, the way `season_csv` reads them."""
 
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.columns import SEASON_FILE, SESSION_WORDS
 from gridform.functions.times import format_duration
 from gridform.sources.files import full_uri
-from gridform.sources.season_csv import CSV_COLUMNS
+from gridform.sources.season_csv import CSV_COLUMNS, series_and_name
+
+BYTES_PER_BATCH = 4 * 2**20
 
 
 def _text_field(text: Column) -> Column:
@@ -71,3 +73,45 @@ def write_season_files(files: DataFrame, folder: str, replace: bool) -> None:
 
     written = files.select("series_id", "file_name", "csv_text").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
+
+
+def read_season_files(spark: SparkSession, folder: str, with_text: bool = True) -> DataFrame:
+    """What `read_season_folder` gives, for a folder that the executors reach as in `write_season_files`.
+
+    The series' folders are dealt out, and each task lists and reads its own. A Spark scan would list every
+    file on the driver and start a task for every few dozen. Without `with_text`, no file is opened.
+    """
+    uri = full_uri(spark, folder)
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        entries = storage.get_file_info(FileSelector(root, allow_not_found=True))
+        yield pa.record_batch({"path": pa.array([entry.path for entry in entries], pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, files, n_bytes = FileSystem.from_uri(uri)[0], [], 0
+        waiting = [entry for batch in batches for entry in storage.get_file_info(batch["path"].to_pylist())]
+        while waiting:
+            entry = waiting.pop()
+            name, content = entry.base_name, b""
+            if name.startswith(".") or (name.startswith("_") and "=" not in name):
+                continue
+            if entry.type == FileType.Directory:
+                waiting += storage.get_file_info(FileSelector(entry.path))
+            elif entry.is_file and name.endswith(".csv"):
+                if with_text:
+                    with storage.open_input_file(entry.path) as file:
+                        content = file.read()
+                files.append({"path": entry.path, "content": content})
+                n_bytes += len(entry.path) + len(content)
+            if n_bytes >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files)
+                files, n_bytes = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string")
+    found = top.repartition(2 * spark.sparkContext.defaultParallelism).mapInArrow(read, "path string, content binary")
+    text = [F.col("content").cast("string").alias("csv_text")] if with_text else []
+    # Spark would take the files for as small as the one row they stem from, and broadcast them in a join.
+    return found.select(*series_and_name(), *text).hint("merge")
