@@ -37,6 +37,8 @@ def feature_table_refresh(
         known = F.col("loaded_at") < F.lit(baseline or _quarter_start(settings.as_of))
         _store_baseline(work, known)
         consumed.replace(results.where(known).select(*RESULT_KEY))
+        # What was just recorded as consumed need not be shuffled to find it there.
+        results = results.where(~known.eqNullSafe(True))
 
     unseen = results.join(consumed.read(), RESULT_KEY, "left_anti")
     arrivals = checkpoint(unseen.select(*RESULT_KEY, "event_name", *NAMES))
