@@ -11,7 +11,7 @@ from gridform.functions.values import has_names
 from gridform.operators import snapshots
 from gridform.operators.cleaning import SESSION_VALUES, append_sessions, clean_results
 from gridform.operators.form import team_event_totals
-from gridform.operators.frames import newest
+from gridform.operators.frames import append_by_name, newest
 from gridform.operators.skew import touched_by
 from gridform.operators.tails import DRIVER_RACES, TEAM_EVENTS, Tail
 from gridform.operators.weekend import WEEKEND_COLUMNS, build_weekend, fill_positions, join_sessions
@@ -26,7 +26,8 @@ def weekend_table_stream(spark: SparkSession, data_dir: str, settings: Settings
     """Keep `streamed_weekend` current while race, qualifying and sprint rows arrive in any order.
 
     One lap time can change the filled times of a whole event, so touched events are rebuilt from the
-    table `streamed_sessions`, which holds every session's newest rows. Nameless rows are quarantined.
+    table `streamed_sessions`, which holds every session's newest rows. Arriving rows are weighed against
+    that table, so the stream keeps no state of its own. Nameless rows are quarantined.
     """
     work = Workspace(spark, data_dir, settings)
     raw = {kind: work.stream(name) for kind, name in RESULT_TABLES.items()}
@@ -35,14 +36,15 @@ def weekend_table_stream(spark: SparkSession, data_dir: str, settings: Settings
     sessions = work.output("streamed_sessions", ["season"])
     table = work.output("streamed_weekend", ["season"])
 
-    def rebuild_events(changed: DataFrame) -> None:
-        sessions.upsert(changed, result_key)
-        rows = checkpoint(touched_by(changed, sessions.read(), EVENT))
+    def rebuild_events(arrived: DataFrame) -> None:
+        known = [touched_by(arrived, sessions.read(), result_key)] if sessions.exists() else []
+        sessions.upsert(newest(append_by_name([arrived, *known]), result_key, ["result_id"]), result_key)
+        rows = checkpoint(touched_by(arrived, sessions.read(), EVENT)) if known else sessions.read()
         parts = [rows.where(F.col("session_type") == kind).select(*values[kind].columns) for kind in values]
         table.upsert(build_weekend(*parts).select(*WEEKEND_COLUMNS), EVENT)
 
-    updates = newest(append_sessions(values), result_key, ["result_id"])
-    return run_stream(work, "streamed_weekend", updates, rebuild_events, append_sessions(raw).where(~has_names()))
+    nameless = append_sessions(raw).where(~has_names())
+    return run_stream(work, "streamed_weekend", append_sessions(values), rebuild_events, nameless)
 
 
 def current_form_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

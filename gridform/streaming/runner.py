@@ -17,7 +17,7 @@ def run_stream(
     apply: Callable[[DataFrame], None],
     quarantined: DataFrame | None = None,
 ) -> DataFrame:
-    """Hand each batch of a streaming aggregate's changed rows to `apply`, then return the table `name` it keeps.
+    """Hand each batch of a stream's new or changed rows to `apply`, then return the table `name` it keeps.
 
     Progress is kept under `progress/<name>` in the output folder, so a later run goes on where this one
     ended. The rows of the stream `quarantined` are appended to the Parquet folder `quarantine/<name>`.

@@ -196,3 +196,12 @@ def test_form_reads_earlier_seasons_only_for_a_correction(spark, tmp_path):
     for path, content in earlier.items():
         path.write_bytes(content)
     assert form_after(race(6, 2025, 15, "Engine")) == [("A", "X", 12, 9, 12)]
+
+
+def test_the_weekend_stream_keeps_the_newest_result_without_a_state_store(spark, tmp_path):
+    entrant = {"series_id": 1, "season": 2025, "round_no": 1, "event_name": "Zeta", "driver": "A", "team": "X"}
+    data_dir, settings = made_up.write_tables(tmp_path / "in", {}), Settings(out_dir=tmp_path / "out")
+    for result_id in (2, 1):
+        made_up.write_rows(data_dir, "race_results", [entrant | {"result_id": result_id}], f"delivery-{result_id}")
+        assert tuples(JOBS["weekend_table_stream"](spark, data_dir, settings), "result_id") == [(2,)]
+    assert not list(settings.out_dir.rglob("state"))
