@@ -35,14 +35,15 @@ def with_score(weekend: DataFrame) -> DataFrame:
 
 def team_event_totals(weekend: DataFrame) -> DataFrame:
     """One row per team and event: its cars, their summed points and their mean earned position."""
-    return (
-        with_score(weekend)
-        .groupBy(*TEAM_EVENT)
-        .agg(
-            F.count("*").alias("n_cars"),
-            F.sum("score").alias("event_points"),
-            F.avg("place").alias("mean_pos"),
-        )
+    return totals_of_scores(with_score(weekend))
+
+
+def totals_of_scores(scored: DataFrame, *kept: str) -> DataFrame:
+    """`team_event_totals` of rows that have their `score` and `place`. Columns that go with the team can be `kept`."""
+    return scored.groupBy(*TEAM_EVENT, *kept).agg(
+        F.count("*").alias("n_cars"),
+        F.sum("score").alias("event_points"),
+        F.avg("place").alias("mean_pos"),
     )
 
 
@@ -77,36 +78,37 @@ def fill_team_form(rows: DataFrame) -> DataFrame:
     )
 
 
-def fill_driver_form(rows: DataFrame) -> DataFrame:
-    """A rookie borrows the team's form, and a first visit to a track borrows the driver's."""
-    points = F.coalesce("driver_form_pts", F.col("team_form_pts") / CARS_PER_TEAM)
-    position = F.coalesce("driver_form_pos", "team_form_pos")
+def fill_driver_form(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """A rookie borrows the team's form, and a first visit to a track the driver's. All columns begin with `prefix`."""
+    points = F.coalesce(f"{prefix}driver_form_pts", F.col(f"{prefix}team_form_pts") / CARS_PER_TEAM)
+    position = F.coalesce(f"{prefix}driver_form_pos", f"{prefix}team_form_pos")
     return rows.withColumns(
         {
-            "driver_form_pts": points,
-            "driver_form_pos": position,
-            "track_pts": F.coalesce("track_pts", points),
-            "track_pos": F.coalesce("track_pos", position),
+            f"{prefix}driver_form_pts": points,
+            f"{prefix}driver_form_pos": position,
+            f"{prefix}track_pts": F.coalesce(f"{prefix}track_pts", points),
+            f"{prefix}track_pos": F.coalesce(f"{prefix}track_pos", position),
         }
     )
 
 
+def driver_lags(window: int, prefix: str = "", within: tuple[str, ...] = ()) -> list[Lag]:
+    """Driver and track form from `score` and `place`, where all these columns begin with `prefix`."""
+    return [
+        Lag(f"{prefix}{kind}_{unit}", F.avg(prefix + source), window, (*within, *also_within))
+        for kind, also_within in (("driver_form", ()), ("track", ("event_name",)))
+        for unit, source in (("pts", "score"), ("pos", "place"))
+    ]
+
+
 def with_form(weekend: DataFrame, window: int = 3, teams: DataFrame | None = None) -> DataFrame:
     """Add team, driver and track form, and on how many races (`n_prior`) and visits (`n_visits`) they rest.
 
     If `weekend` has only some drivers' rows, the form of their `teams` must be given.
     """
     teams = team_form(weekend, window) if teams is None else teams.select(*TEAM_EVENT, *TEAM_FORM)
-    track = ("event_name",)
-    lags = [
-        Lag("n_prior", F.count("*"), window),
-        Lag("driver_form_pts", F.avg("score"), window),
-        Lag("driver_form_pos", F.avg("place"), window),
-        Lag("n_visits", F.count("*"), window, track),
-        Lag("track_pts", F.avg("score"), window, track),
-        Lag("track_pos", F.avg("place"), window, track),
-    ]
-    drivers = with_lags(with_score(weekend), ["driver"], ROW_ORDER, lags)
+    counts = [Lag("n_prior", F.count("*"), window), Lag("n_visits", F.count("*"), window, ("event_name",))]
+    drivers = with_lags(with_score(weekend), ["driver"], ROW_ORDER, [*counts, *driver_lags(window)])
     formed = fill_driver_form(drivers.join(teams, TEAM_EVENT, "left"))
     return formed.withColumns({name: F.col(name).cast("int") for name in ("n_prior", "n_visits")})
 
@@ -123,8 +125,8 @@ def form_errors_by_window(weekend: DataFrame, lengths: Sequence[int]) -> DataFra
     All lengths share one sort of the teams and one of the drivers.
     """
     teams = _with_team_lags(team_event_totals(weekend), [Lag(f"team_{n}", F.avg("event_points"), n) for n in lengths])
-    driver_lags = [Lag(f"driver_{n}", F.avg("score"), n) for n in lengths]
-    drivers = with_lags(with_score(weekend), ["driver"], ROW_ORDER, driver_lags)
+    lags = [Lag(f"driver_{n}", F.avg("score"), n) for n in lengths]
+    drivers = with_lags(with_score(weekend), ["driver"], ROW_ORDER, lags)
     errors = one_row_each(
         {
             "window_length": n,

@@ -3,12 +3,22 @@
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridform.columns import NAMES, RACE
-from gridform.operators.frames import one_row_each
-from gridform.operators.skew import attach
+from gridform.columns import ENTRANT, EVENT_ORDER, FORM_FEATURES, NAMES, RACE, RESULT_HEAD, ROW_ORDER, TEAM_EVENT
+from gridform.functions.results import LAST_PLACE, finish_or_last
+from gridform.operators.form import (
+    TEAM_FORM,
+    driver_lags,
+    fill_driver_form,
+    totals_of_scores,
+    with_score,
+    with_team_form,
+)
+from gridform.operators.frames import append_by_name, one_row_each
+from gridform.operators.rolling import Lag, with_lags
+from gridform.operators.skew import attach, broadcast_if_small
 from gridform.runtime import checkpoint, ship_package
 
 # The characters with Unicode's White_Space property.
@@ -52,6 +62,55 @@ def with_usual_spellings(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Replace every driver and team that is among the `spelling_variants` with its usual spelling."""
     for name in NAMES:
         unusual = variants.where((F.col("column_name") == name) & (F.col("spelling") != F.col("usual_spelling")))
-        looked_up = attach(rows, unusual.select(F.col("spelling").alias(name), "usual_spelling"), [name])
+        lookup = unusual.select(F.col("spelling").alias(name), "usual_spelling")
+        looked_up = attach(rows, broadcast_if_small(lookup, F.octet_length(F.concat(*lookup.columns))), [name])
         rows = looked_up.withColumn(name, F.coalesce("usual_spelling", name)).drop("usual_spelling")
     return rows
+
+
+def form_in_both_spellings(race: DataFrame, sprint: DataFrame, variants: DataFrame, window: int) -> DataFrame:
+    """Each entrant's form under usual spellings and, in columns that begin with `stored_`, under exact ones.
+
+    `race` and `sprint` are named rows, repeats included. The rows of an exact name are among those of its usual
+    spelling, so every shuffle serves both. A row that a newer one replaces under usual spellings is not `is_kept`.
+    """
+    rows = checkpoint(_results_in_both_spellings(race, sprint, variants))
+    lags = [*driver_lags(window, within=("is_kept",)), *driver_lags(window, "stored_", ("stored_driver",))]
+    drivers = with_lags(rows, ["driver"], ROW_ORDER, lags).where("is_kept")
+    exact, usual = _teams_in_both_spellings(rows, window)
+    formed = drivers.join(exact, TEAM_EVENT, "left").join(usual, TEAM_EVENT, "left")
+    formed = formed.withColumns({f"stored_{name}": F.col("forms")[F.col("stored_team")][name] for name in TEAM_FORM})
+    stored = [f"stored_{name}" for name in (*NAMES, *FORM_FEATURES)]
+    return fill_driver_form(fill_driver_form(formed), "stored_").select(*RESULT_HEAD, *FORM_FEATURES, *stored)
+
+
+def _results_in_both_spellings(race: DataFrame, sprint: DataFrame, variants: DataFrame) -> DataFrame:
+    """The newest race row of each exact entrant, with its `score` and `place` under both spellings."""
+    stored = {f"stored_{name}": F.col(name) for name in NAMES}
+    finish_pos = finish_or_last(F.col("finish_pos"), LAST_PLACE).alias("finish_pos")
+    races = race.select(*RESULT_HEAD, finish_pos, "status_category", "points", F.lit(True).alias("is_race"))
+    sprints = sprint.select("result_id", *ENTRANT, "sprint_points", F.lit(False).alias("is_race"))
+    rows = with_usual_spellings(append_by_name([races, sprints]).withColumns(stored), variants)
+
+    def newest_of(*keys: str) -> tuple[Column, Column]:
+        """Whether a row is its entrant's newest race row, and the points of the entrant's newest sprint row."""
+        sprints_first = Window.partitionBy(*keys).orderBy("is_race", F.desc("result_id"))
+        points = F.first("sprint_points").over(sprints_first.rowsBetween(Window.unboundedPreceding, 0))
+        return F.col("is_race") & ~F.lag("is_race", 1, False).over(sprints_first), F.coalesce(points, F.lit(0.0))
+
+    (is_kept, points), (is_newest, stored_points) = newest_of(*ENTRANT), newest_of(*ENTRANT, *stored)
+    marks = {"is_kept": is_kept, "is_newest": is_newest, "usual_points": points, "sprint_points": stored_points}
+    exact = with_score(rows.withColumns(marks).where("is_newest"))
+    exact = exact.withColumnsRenamed({"score": "stored_score", "place": "stored_place"})
+    both = with_score(exact.withColumn("sprint_points", F.col("usual_points")))
+    return both.select(*RESULT_HEAD, *stored, "is_kept", "score", "place", "stored_score", "stored_place")
+
+
+def _teams_in_both_spellings(rows: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Per usual team and event: a map of its exact spellings' `forms`, and its own form."""
+    as_stored = {"usual_team": F.col("team"), "team": F.col("stored_team"), "score": F.col("stored_score")}
+    exact = with_team_form(totals_of_scores(rows.withColumns(as_stored), "usual_team"), window)
+    forms = F.map_from_entries(F.collect_list(F.struct("team", F.struct(*TEAM_FORM)))).alias("forms")
+    by_usual_team = exact.groupBy("usual_team", *EVENT_ORDER).agg(forms).withColumnRenamed("usual_team", "team")
+    usual = with_team_form(totals_of_scores(rows.where("is_kept")), window)
+    return by_usual_team, usual.select(*TEAM_EVENT, *TEAM_FORM)

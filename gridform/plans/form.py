@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from gridform.columns import ENTRANT, FORM_FEATURES, NAMES, RACE, RESULT_HEAD, SERIES_EVENT, SPRINT
 from gridform.functions.values import round_half_even
 from gridform.operators import form, ranking
-from gridform.operators.cleaning import clean_results
+from gridform.operators.cleaning import SESSION_VALUES
 from gridform.operators.running import with_row_number
 from gridform.operators.snapshots import form_snapshot, team_snapshot
-from gridform.operators.spellings import spelling_variants, with_usual_spellings
-from gridform.operators.weekend import build_weekend
+from gridform.operators.spellings import form_in_both_spellings, spelling_variants
 from gridform.runtime import checkpoint
 from gridform.settings import DEFAULTS, Settings
 from gridform.workspace import Workspace
@@ -88,15 +87,10 @@ def form_with_merged_names(spark: SparkSession, data_dir: str, settings: Setting
     """
     work = Workspace(spark, data_dir, settings)
     variants = checkpoint(spelling_variants(work.cleaned_sessions()))
-    race, sprint = (
-        clean_results(with_usual_spellings(work.raw(kind).where(work.in_loaded_seasons), variants), kind)
-        for kind in (RACE, SPRINT)
-    )
-    merged = form.with_form(build_weekend(race.drop("status"), sprint=sprint), settings.window)
-    as_stored = [F.col(name).alias(f"stored_{name}") for name in (*NAMES, *FORM_FEATURES)]
-    exact = form.with_form(work.history, settings.window).select("result_id", *as_stored)
+    race, sprint = (SESSION_VALUES[kind](work.raw(kind).where(work.in_loaded_seasons)) for kind in (RACE, SPRINT))
+    formed = form_in_both_spellings(race, sprint, variants, settings.window)
     shifts = [(F.col(name) - F.col(f"stored_{name}")).alias(f"{name}_shift") for name in FORM_FEATURES]
-    return merged.join(exact, "result_id").select(*RESULT_HEAD, "stored_driver", "stored_team", *FORM_FEATURES, *shifts)
+    return formed.select(*RESULT_HEAD, "stored_driver", "stored_team", *FORM_FEATURES, *shifts)
 
 
 def form_window_sweep(
