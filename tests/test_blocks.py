@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gridform import Booster
 from gridform.columns import NUMERIC_FEATURES
 from gridform.learning.classifier import Classifier, fit_together
-from gridform.learning.training import TrainingSets
+from gridform.learning.training import MAX_ROWS_PER_BLOCK, TrainingSets, _n_blocks
 from gridform.learning.trees import FIRST_NAME_SLOT, N_BINS, N_NAMES, N_NUMBERS, Histogram, OwnNames, gradients
 
 
@@ -60,3 +60,8 @@ def test_features_summed_in_pairs_equal_those_summed_alone():
     np.testing.assert_equal(paired.bins, alone.bins)
     np.testing.assert_equal(paired.best_splits(), alone.best_splits())
     assert set(alone.name_keys[alone.name_keys // 4 % 10 == 0]) <= set(paired.name_keys)
+
+
+def test_cores_share_out_a_grid_before_rows_are_cut_small():
+    assert (_n_blocks(80_000, 8, n_boosters=1), _n_blocks(80_000, 8, n_boosters=18)) == (4, 1)
+    assert _n_blocks(1_000 * MAX_ROWS_PER_BLOCK, 12, n_boosters=18) == 1_008
