@@ -65,3 +65,9 @@ def test_features_summed_in_pairs_equal_those_summed_alone():
 def test_cores_share_out_a_grid_before_rows_are_cut_small():
     assert (_n_blocks(80_000, 8, n_boosters=1), _n_blocks(80_000, 8, n_boosters=18)) == (4, 1)
     assert _n_blocks(1_000 * MAX_ROWS_PER_BLOCK, 12, n_boosters=18) == 1_008
+
+
+def test_a_block_takes_two_bytes_a_slot_and_no_slot_for_a_name_too_rare_to_test(entrants):
+    (block,) = TrainingSets.prepare(entrants, [F.lit(True)]).blocks([Booster()]).collect()
+    assert block.slots.nbytes == 2_000 * (N_NUMBERS + N_NAMES) * 2
+    assert np.count_nonzero(block.names.slots >= FIRST_NAME_SLOT) == 100 + 3
