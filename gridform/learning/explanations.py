@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.learning.classifier import INPUTS, Ensemble
-from gridform.learning.trees import column_of
+from gridform.learning.trees import Answers, column_of
 from gridform.runtime import ship_package
 
 
@@ -52,8 +52,8 @@ def _leaf_counts(ensemble: Ensemble, rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n_trees, n_leaves), np.int64)
         for batch in batches:
-            slots = shared.value.slots(batch.to_pandas())
-            counts += [np.bincount(tree.leaves(slots), minlength=n_leaves) for tree in shared.value.trees]
+            answers = Answers(shared.value.slots(batch.to_pandas()))
+            counts += [np.bincount(answers.leaves(tree), minlength=n_leaves) for tree in shared.value.trees]
         yield pa.record_batch({"leaf": np.arange(counts.size), "n": counts.ravel()})
 
     totals = dict(rows.select(*INPUTS).mapInArrow(count, "leaf bigint, n bigint").groupBy("leaf").sum("n").collect())
@@ -71,9 +71,9 @@ def _node_means(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _credits(ensemble: Ensemble, means: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
-    slots, places, credits = ensemble.slots(rows), np.arange(len(rows)), np.zeros((len(rows), len(INPUTS)))
+    answers, places, credits = Answers(ensemble.slots(rows)), np.arange(len(rows)), np.zeros((len(rows), len(INPUTS)))
     for tree, mean in zip(ensemble.trees, means, strict=True):
-        nodes, tested = tree.leaves(slots) + len(tree.values), column_of(tree.tests)
+        nodes, tested = answers.leaves(tree) + len(tree.values), column_of(tree.tests)
         for _ in range(len(tree.values).bit_length() - 1):
             credits[places, tested[nodes // 2]] += mean[nodes] - mean[nodes // 2]
             nodes = nodes // 2

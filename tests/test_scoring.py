@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from gridform.columns import NUMERIC_FEATURES
-from gridform.learning.classifier import Ensemble
+from gridform.learning.classifier import INPUTS, Ensemble
+from gridform.learning.explanations import _credits
 from gridform.learning.trees import FIRST_NAME_SLOT, NO_TEST, Answers, chance
 
 DRIVER_A = FIRST_NAME_SLOT + 1
@@ -25,3 +26,11 @@ def test_all_stages_come_from_one_walk_through_the_trees(monkeypatch):
     monkeypatch.setattr(Answers, "leaves", lambda answers, tree: walked.append(tree) or leaves(answers, tree))
     assert ENSEMBLE.chances_after(ROWS, [4, 2, 6]) == pytest.approx(chance(np.outer([0.5, -0.25], [4, 2, 6]) - 1))
     assert len(walked) == 6
+
+
+def test_an_explanation_works_out_its_tests_once_for_all_trees(monkeypatch):
+    askers, leaves = set(), Answers.leaves
+    monkeypatch.setattr(Answers, "leaves", lambda answers, tree: askers.add(answers) or leaves(answers, tree))
+    credits = _credits(ENSEMBLE, np.hstack([np.zeros((6, 2)), ENSEMBLE.values]), ROWS)
+    assert list(credits[:, INPUTS.index("driver")]) == [3, -1.5]
+    assert len(askers) == 1
