@@ -153,17 +153,11 @@ class JaccardJoin:
 
     def _too_original(self, texts: DataFrame, members: DataFrame) -> DataFrame:
         """The members with so many shingles that no other member has, that they can be linked with none."""
-
-        def shingled(chunk: pa.RecordBatch) -> Columns:
-            shingles, bounds = shingle_sets(chunk["text"], self.shingle_words)
-            owners = owners_of(bounds)
-            return {"doc_id": chunk["doc_id"].take(owners), "shingle": shingles.view(np.int64)}
-
         sizes = checkpoint(members.select("doc_id", (F.col("volume") - DOCUMENT_OVERHEAD).alias("size")).distinct())
         own_texts = texts.join(broadcast_if_small(sizes), "doc_id", "left_semi")
-        holders = map_texts(own_texts, shingled, "doc_id bigint, shingle bigint").groupBy("shingle")
-        sole = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders")).where("n_holders = 1")
-        counted = sole.groupBy("doc_id").agg(F.count("*").alias("n_sole")).join(sizes, "doc_id")
+        led = map_texts(own_texts, partial(led_shingles, self.shingle_words), "doc_id bigint, signatures binary")
+        sole = map_batches(_in_shards(led, sizes, "size"), _sole_counts, "doc_id bigint, n_sole bigint")
+        counted = sole.groupBy("doc_id").agg(F.sum("n_sole").alias("n_sole")).join(sizes, "doc_id")
         return counted.where(100 * (F.col("size") - F.col("n_sole")) < self.percent * F.col("size")).select("doc_id")
 
 
@@ -204,6 +198,19 @@ class _Signer:
         }
 
 
+def led_shingles(shingle_words: int, chunk: pa.RecordBatch) -> Columns:
+    """A batch's distinct shingles, stored like signatures: each once, with the first document that has it.
+
+    The count takes the place of a few bits, so shingles can be taken for shared, but never for sole, by mistake.
+    """
+    shingles, bounds = shingle_sets(chunk["text"], shingle_words)
+    shingles = shingles.view(np.int64) & ~_COUNT_MASK
+    codes = _numbered(shingles)
+    leads = np.flatnonzero(opens_run(np.maximum.accumulate(codes)))
+    led = shingles[leads] | np.minimum(np.bincount(codes), _COUNT_MASK)
+    return {"doc_id": chunk["doc_id"], "signatures": cut(led, np.searchsorted(leads, bounds))}
+
+
 def merge_similar(sets: tuple[np.ndarray, ...], labels: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
     """The labels after merging those of every probing set and any set similar to it; the smallest stands.
 
@@ -247,11 +254,7 @@ def _deal(n_hands: Column) -> Column:
 
 def _cell_members(signed: DataFrame) -> DataFrame:
     """Each `doc_id`, with its `volume`, in every `cell` where it has to be compared."""
-    n_signatures = signed.agg(F.sum("n_signatures")).first()[0] or 0
-    n_shards = max(signed.sparkSession.sparkContext.defaultParallelism, ceil(n_signatures / SIGNATURES_PER_SHARD))
-    parcel_schema = "shard int, signatures binary, leaders binary, n_each binary"
-    parcels = map_batches(signed.select("doc_id", "signatures"), partial(_parcels, n_shards), parcel_schema)
-    shards = one_task_each(parcels, n_shards, F.col("shard"))
+    shards = _in_shards(signed, signed, "n_signatures")
     shared = map_batches(shards, _shared_signatures, "signature bigint, leader bigint, cell bigint, popularity bigint")
 
     following = signed.select("doc_id", F.inline("followed")).groupBy("signature", "leader")
@@ -265,6 +268,15 @@ def _cell_members(signed: DataFrame) -> DataFrame:
     return ranked.where("rank > spare").select("cell", "doc_id", volume).distinct()
 
 
+def _in_shards(led: DataFrame, sizes: DataFrame, size: str) -> DataFrame:
+    """Parcels of the documents' `signatures`, equal ones in the same task. The sum of `size` bounds their number."""
+    n_signatures = sizes.agg(F.sum(size)).first()[0] or 0
+    n_shards = max(led.sparkSession.sparkContext.defaultParallelism, ceil(n_signatures / SIGNATURES_PER_SHARD))
+    parcel_schema = "shard int, signatures binary, leaders binary, n_each binary"
+    parcels = map_batches(led.select("doc_id", "signatures"), partial(_parcels, n_shards), parcel_schema)
+    return one_task_each(parcels, n_shards, F.col("shard"))
+
+
 def _parcels(n_shards: int, batches: Batches) -> Iterator[Columns]:
     """Signatures packed by shard, with runs of their leaders. A row for each would be several times dearer."""
     for batch in batches:
@@ -286,11 +298,8 @@ def _parcels(n_shards: int, batches: Batches) -> Iterator[Columns]:
             }
 
 
-def _shared_signatures(batches: Batches) -> Iterator[Columns]:
-    """Of one shard, the signatures that several documents have, each with its cell and its popularity."""
-    parcels = list(batches)
-    if not parcels:
-        return
+def _opened(parcels: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's signatures, their leaders and their codes, and for each code how many documents have it."""
 
     def unpacked(name: str, kind: type) -> np.ndarray:
         return np.concatenate([bytes_of(parcel[name])[0] for parcel in parcels]).view(kind)
@@ -298,7 +307,23 @@ def _shared_signatures(batches: Batches) -> Iterator[Columns]:
     signatures = unpacked("signatures", np.int64)
     leaders = np.repeat(unpacked("leaders", np.int64), unpacked("n_each", np.int32))
     codes = _numbered(signatures & ~_COUNT_MASK)
-    popularity = np.bincount(codes, signatures & _COUNT_MASK).astype(np.int64)
+    return signatures, leaders, codes, np.bincount(codes, signatures & _COUNT_MASK).astype(np.int64)
+
+
+def _sole_counts(batches: Batches) -> Iterator[Columns]:
+    """Of one shard of `led_shingles`, how many each document has to itself."""
+    if parcels := list(batches):
+        _, leaders, codes, popularity = _opened(parcels)
+        doc_ids, counts = np.unique(leaders[popularity[codes] == 1], return_counts=True)
+        yield {"doc_id": doc_ids, "n_sole": counts}
+
+
+def _shared_signatures(batches: Batches) -> Iterator[Columns]:
+    """Of one shard, the signatures that several documents have, each with its cell and its popularity."""
+    parcels = list(batches)
+    if not parcels:
+        return
+    signatures, leaders, codes, popularity = _opened(parcels)
     shared = np.flatnonzero(popularity[codes] > 1)
     signatures, leaders, codes = signatures[shared], leaders[shared], codes[shared]
     cells = np.full(len(popularity), np.iinfo(np.int64).max)

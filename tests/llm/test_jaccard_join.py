@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from gridform.llm import jobs
 from gridform.llm.arrays import bounds_of
 from gridform.llm.components import connected_components
-from gridform.llm.jaccard_join import JaccardJoin
+from gridform.llm.jaccard_join import DOCUMENT_OVERHEAD, JaccardJoin, led_shingles
 from gridform.llm.part_enum import PartEnum
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -62,6 +63,16 @@ def test_links_are_found_across_blocks_that_hold_one_document(spark):
     assert_as_defined(JaccardJoin(block_shingles=900).components(frame(spark, texts)), texts, 5, 80)
 
 
+def test_copies_hand_in_their_shingles_once_and_do_not_count_as_original(spark):
+    words = [f"w{number}" for number in range(104)]
+    texts = dict(enumerate([" ".join(words[:52])] * 30 + [" ".join(words[52:])]))
+    led = led_shingles(3, pa.record_batch({"doc_id": list(texts), "text": list(texts.values())}))
+    assert [len(own) // 8 for own in led["signatures"].to_pylist()] == [50, *[0] * 29, 50]
+    docs = frame(spark, texts)
+    members = docs.selectExpr("doc_id", f"{50 + DOCUMENT_OVERHEAD} AS volume")
+    assert tuples(JaccardJoin(3, 90)._too_original(docs, members)) == [(30,)]
+
+
 def test_odd_documents(odd_docs):
     assert_as_defined(JaccardJoin().components(odd_docs), ODD_TEXTS, 5, 80)
 
