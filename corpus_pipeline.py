@@ -7,13 +7,14 @@ without an id is left out, rows with one id are one document, and a null text is
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridform.llm.corpus import small_batches
 from gridform.llm.decontamination import Decontaminator
 from gridform.llm.exact_dedup import drop_exact_copies
 from gridform.llm.jaccard_join import JaccardJoin
 from gridform.llm.jobs import LANGUAGE_PIECES, packing_plan
 from gridform.llm.language import LanguageIdentifier, Pieces
 from gridform.llm.tokens import tokenizer_file
-from gridform.runtime import Scratch, new_run_folder
+from gridform.runtime import Scratch, new_run_folder, shrink_heaps
 from gridform.sources.tables import read_as_stored
 
 
@@ -22,7 +23,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document whose own `lang` is null is judged like any other. If all are null, all documents stay.
     """
-    return LanguageIdentifier.fit(docs, Pieces.from_rank_file(tokenizer_file(LANGUAGE_PIECES))).drop_unidentified(docs)
+    pieces = Pieces.from_rank_file(tokenizer_file(LANGUAGE_PIECES))
+    shrink_heaps(spark)
+    with small_batches(spark):
+        return LanguageIdentifier.fit(docs, pieces).drop_unidentified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,16 +36,20 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% of their five-word shingles, keep the one with the smallest id. Empty ones stay."""
-    return JaccardJoin(shingle_words=5, percent=80).drop_near_copies(docs)
+    shrink_heaps(spark)
+    with small_batches(spark):
+        return JaccardJoin(shingle_words=5, percent=80).drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the table `benchmark`; without items, all stay."""
+    shrink_heaps(spark)
     return Decontaminator().drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's pieces in sequences of 1,024 tokens; an empty text is its end id alone."""
+    shrink_heaps(spark)
     return packing_plan(docs)
 
 

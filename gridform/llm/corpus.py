@@ -1,18 +1,19 @@
 """Frames of documents: one row per id, batches of their texts, and taking documents out."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridform.operators.skew import broadcast_if_small
-from gridform.runtime import checkpoint, ship_package
+from gridform.runtime import checkpoint, session_options, ship_package
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -77,6 +78,11 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa
         yield from map(batch.slice, starts, counts)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark hands rows to Python a chunk at a time. Each side keeps copies of a whole batch."""
+    return session_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Run `work` on the Arrow batches of each partition. It yields the columns of `schema` by name."""
     ship_package(rows.sparkSession)
@@ -86,6 +92,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
         yield from (pa.RecordBatch.from_pydict(columns, fields) for columns in work(batches))
         # The worker lives on, and would otherwise hold this task's peak through all later stages.
         pa.default_memory_pool().release_unused()
+        # This one trims the C heap, where the arrays of numpy lay.
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

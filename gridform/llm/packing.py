@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.arrays import bounds_of, cut, owners_of, ranges
-from gridform.llm.corpus import Columns, map_texts, texts_of
-from gridform.llm.tokens import Encoder
+from gridform.llm.corpus import Columns, map_texts, small_batches, texts_of
+from gridform.llm.tokens import ENCODED_CHUNK_BYTES, Encoder
 from gridform.runtime import checkpoint, ship_package
 
 # Pieces are dealt at random into shards that are packed apart. At this size that costs under 0.1% more sequences.
@@ -42,7 +42,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
         spans = {"piece": piece, "start": end - length, "length": length}
         return {"doc_id": chunk["doc_id"].take(owner), **spans, "ids": cut(ids, bounds_of(length))}
 
-    return map_texts(texts_of(docs), pieces_of, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_texts(texts_of(docs), pieces_of, schema, ENCODED_CHUNK_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
@@ -59,7 +60,8 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECE
         return pa.table({"doc_id": ordered["doc_id"], "piece": ordered["piece"], **places})
 
     ship_package(pieces.sparkSession)
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
+    with small_batches(pieces.sparkSession):
+        pieces = checkpoint(pieces.drop("sequence_id", "offset"))
     n_shards = max(1, ceil(pieces.count() / pieces_per_shard))
     dealt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).alias("shard")
     shards = pieces.select("doc_id", "piece", "length", dealt).groupBy("shard")

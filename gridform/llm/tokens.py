@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from gridform.llm.arrays import bounds_of, bytes_of, cut
+from gridform.llm.arrays import bounds_of, bytes_of, cut, hash_strings
 
 ID_TYPE = np.dtype("<u4")
 
@@ -23,6 +24,9 @@ MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_LENGTH = 32
 WORDS_PER_CALL = 256
 
+# A worker also holds the tokenizer and the remembered words, so it takes less text at once than others do.
+ENCODED_CHUNK_BYTES = 2**20
+
 # The byte-level splitting rule always starts a new piece at a space that precedes a visible character,
 # and at punctuation that follows a letter. The first bytes of Unicode's other spaces are not "visible".
 _PUNCTUATION = ".,;:!?"
@@ -76,7 +80,7 @@ class _RememberingTokenizer:
         vocabulary = tokenizer.get_vocab()
         self._tokenizer = tokenizer
         self._by_word = _splits_at_words(tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _WordMemory()
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -88,34 +92,60 @@ class _RememberingTokenizer:
         data, text_bounds = bytes_of(texts)
         word_bounds = _word_bounds(data, text_bounds)
         words = cut(data, word_bounds, pa.string()).dictionary_encode()
-        known = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        id_bytes, id_bounds = bytes_of(known.take(words.indices))
+        id_bytes, id_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return id_bytes.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        remembered = self._remembered
-        found = list(map(remembered.get, words))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(new, self._ask([words[index] for index in new]), strict=True):
-            found[index] = ids
-            if len(words[index]) <= MAX_REMEMBERED_LENGTH:
-                remembered[words[index]] = ids
-        if len(remembered) > MAX_REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest ones make room.
-            for _ in range(len(remembered) - MAX_REMEMBERED_WORDS * 3 // 4):
-                remembered.popitem()
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        found = self._remembered.ids_of(words)
+        new = words.filter(found.is_null())
+        asked = self._ask(new)
+        self._remembered.add(new, asked)
+        return pc.replace_with_mask(found, found.is_null(), asked).cast(pa.large_binary())
 
-    def _ask(self, words: list[str]) -> list[bytes]:
+    def _ask(self, words: pa.Array) -> pa.Array:
         listed: list[int] = []
         for start in range(0, len(words), WORDS_PER_CALL):
-            some = [words[start : start + WORDS_PER_CALL]]
+            some = [words[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()]
             listed += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(listed, ID_TYPE)
-        _, word_bounds = bytes_of(pa.array(words, pa.large_string()))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        _, word_bounds = bytes_of(words)
+        return cut(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
+
+
+class _WordMemory:
+    """Short words with their ids, in arrays, since a Python object takes several times the bytes of a word.
+
+    A word is found by its hash and then compared, so words with one hash are never taken for each other.
+    """
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._places = hash_strings(self._words), np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, or null if it is not remembered."""
+        places = self._places.take(np.searchsorted(self._hashes, hash_strings(words)), mode="clip")
+        return self._ids.take(pc.if_else(pc.equal(self._words.take(places), words), places, None))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember those of some new words that are short."""
+        short = np.flatnonzero(pc.utf8_length(words).to_numpy() <= MAX_REMEMBERED_LENGTH)
+        if not len(short):
+            return
+        hashes, firsts = np.unique(hash_strings(words)[short], return_index=True)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, len(self) + np.arange(len(hashes)))
+        self._words = pa.concat_arrays([self._words, words.take(short[firsts])], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, ids.take(short[firsts])], pa.system_memory_pool())
+        if len(self) > MAX_REMEMBERED_WORDS:
+            # Frequent words are met early, so the latest ones make room.
+            n_kept = MAX_REMEMBERED_WORDS * 3 // 4 + 1
+            self._words, self._ids, kept = self._words[:n_kept], self._ids[:n_kept], self._places < n_kept
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridform.llm import jobs
+from gridform.llm.corpus import CHUNK_BYTES, map_batches
 from gridform.llm.packing import pack_documents, place_pieces, sum_of_squares
 from tests.helpers import tuples
 from tests.llm import brute_force
@@ -77,3 +78,13 @@ def test_the_job_wastes_under_a_hundredth(spark, data_root):
     assert found.groupby("doc_id").length.sum().to_dict() == {doc_id: len(own) for doc_id, own in ids.items()}
     for piece in found.itertuples():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
+
+
+def test_texts_reach_a_packing_worker_about_a_chunk_at_a_time(spark):
+    def weigh(batches):
+        for batch in batches:
+            yield {"doc_id": batch["id"][:1], "piece": [0], "length": [1], "n_bytes": [batch.nbytes]}
+
+    docs = spark.range(200, numPartitions=1).selectExpr("id", "repeat('a', 100000) AS text")
+    pieces = map_batches(docs, weigh, "doc_id bigint, piece int, length bigint, n_bytes bigint")
+    assert max(row.n_bytes for row in place_pieces(pieces, 8).collect()) < 2 * CHUNK_BYTES
