@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridform.columns import NUMERIC_FEATURES
 from gridform.functions.values import share
 from gridform.learning.classifier import Classifier
-from gridform.operators.encoding import category_counts
 from gridform.operators.frames import one_row_each
 from gridform.operators.metrics import log_loss
 from gridform.operators.running import with_row_number
@@ -46,7 +45,7 @@ class Trial:
                 for index, name in enumerate(NUMERIC_FEATURES)
             )
         )
-        in_train = category_counts(self.train).select("feature_name", "n_rows")
+        in_train = self.classifier.vocabulary.select("feature_name", "n_rows")
         names = vocabulary.select("feature_index", "feature_name").join(in_train, "feature_name", "left")
         gain_share = share(F.sum("gain"), F.lit(float(self.classifier.ensemble.gains.sum())))
         used = self.classifier.splits().groupBy("feature_name")
