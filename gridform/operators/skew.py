@@ -71,6 +71,12 @@ def touched_by(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
     return attach(rows, F.broadcast(wanted) if fits else wanted, keys, "left_semi")
 
 
+def untouched_by(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that share no key with a batch. It is shuffled only if those keys are many."""
+    unwanted = broadcast_if_small(batch.select(*keys).distinct(), F.octet_length(F.concat_ws("", *keys)))
+    return attach(rows, unwanted, keys, "left_anti")
+
+
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary groups and those of hot groups, or None if no group is hot.
 

@@ -16,7 +16,7 @@ from gridform.operators.cleaning import append_sessions, clean_results
 from gridform.operators.form import build_features
 from gridform.operators.live_form import SeasonForm
 from gridform.operators.ranking import is_event
-from gridform.operators.skew import not_matching
+from gridform.operators.skew import untouched_by
 from gridform.operators.splits import split_by_time
 from gridform.operators.weekend import build_weekend
 from gridform.runtime import new_run_folder, run_together
@@ -105,7 +105,7 @@ class Workspace:
 
     def trial(self, without_events: DataFrame | None = None) -> Trial:
         """An untuned classifier, fitted on the earlier feature rows. Events to be predicted can be left out."""
-        rows = self.features if without_events is None else not_matching(self.features, without_events, EVENT)
+        rows = self.features if without_events is None else untouched_by(without_events, self.features, EVENT)
         return Trial.run(self.split(rows), self.settings.booster)
 
     @cached_property

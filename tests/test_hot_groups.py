@@ -144,3 +144,11 @@ def test_reading_an_upserted_table_splits_a_hot_key(lopsided, tmp_path, upserted
     table.replace(lopsided)
     table.upsert(lopsided.where(upserted), ["key"])
     assert largest_task_share(table.read()) < 0.2
+
+
+@pytest.mark.parametrize("most_bytes, join", [(2**20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_few_keys_are_left_out_without_shuffling_the_table(cluster_like, monkeypatch, most_bytes, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", most_bytes)
+    left = skew.untouched_by(cluster_like.range(2, 9), cluster_like.range(10), ["id"])
+    assert tuples(left) == [(0,), (1,), (9,)]
+    assert join in final_plan(left)
