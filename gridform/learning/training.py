@@ -191,8 +191,10 @@ def _unpack(base_margins: list[float], crews: list[list[Booster]], packed: Row)
     matrix = np.vstack([numbers, own_slots.astype(np.min_scalar_type(own_slots.max()))[codes]])
     start = np.full(matrix.shape[1], base_margins[packed.set_no])
     margins = {(packed.set_no, booster): start for booster in crews[packed.crew]}
-    labels, key_hashes = np.frombuffer(packed.labels, np.int8), np.frombuffer(packed.key_hashes, np.uint64)
-    return Block(matrix, labels, key_hashes, margins, names)
+    # Blocks are written again and again as trees are finished, and only subsamples need the hashes.
+    draws = any(booster.subsample < 1 for booster in crews[packed.crew])
+    key_hashes = np.frombuffer(packed.key_hashes if draws else b"", np.uint64)
+    return Block(matrix, np.frombuffer(packed.labels, np.int8), key_hashes, margins, names)
 
 
 def _deal(boosters: Sequence[Booster], n_crews: int) -> list[list[Booster]]:

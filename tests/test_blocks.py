@@ -71,3 +71,9 @@ def test_a_block_takes_two_bytes_a_slot_and_no_slot_for_a_name_too_rare_to_test(
     (block,) = TrainingSets.prepare(entrants, [F.lit(True)]).blocks([Booster()]).collect()
     assert block.slots.nbytes == 2_000 * (N_NUMBERS + N_NAMES) * 2
     assert np.count_nonzero(block.names.slots >= FIRST_NAME_SLOT) == 100 + 3
+
+
+def test_a_block_stores_key_hashes_only_if_a_fit_draws_subsamples(entrants):
+    sets = TrainingSets.prepare(entrants, [F.lit(True)])
+    (whole,), (drawing,) = (sets.blocks([Booster(subsample=share)]).collect() for share in (1.0, 0.8))
+    assert (len(whole.key_hashes), len(drawing.key_hashes)) == (0, 2_000)
