@@ -22,9 +22,10 @@ def micros_to_seconds(micros: Column) -> Column:
 def parse_duration(text: Column) -> Column:
     """The seconds in a text like '0 days 00:01:31.471000'; null if it has any other form."""
     days = F.substring_index(text, " ", 1).try_cast("double")
-    # Read as a time on the first day of the epoch, the clock part is its own length.
-    clock = F.concat(F.lit("1970-01-01 "), F.substring_index(text, " ", -1), F.lit("Z"))
-    micros = days * MICROS_PER_DAY + F.unix_micros(clock.try_cast("timestamp"))
+    clock = F.substring_index(text, " ", -1)
+    hours, minutes, seconds = (F.substring(clock, start, 2).try_cast("bigint") for start in (1, 4, 7))
+    fraction = F.rpad(F.substring(clock, 10, 6), 6, "0").try_cast("bigint")
+    micros = days * MICROS_PER_DAY + (((hours * 60 + minutes) * 60 + seconds) * MICROS_PER_SECOND + fraction)
     return F.when(text.rlike(_DURATION), micros_to_seconds(micros))
 
 

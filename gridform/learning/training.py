@@ -84,12 +84,13 @@ class TrainingSets:
         spark, numbers = rows.sparkSession, [nan_to_null(name).alias(name) for name in NUMERIC_FEATURES]
         in_sets = F.array_compact(F.array(*[F.when(condition, no) for no, condition in enumerate(conditions)]))
         rows = rows.select("series_id", *ENTRANT, *numbers, "top5", in_sets.alias("sets")).where("size(sets) > 0")
-        by_set = rows.withColumn("set_no", F.explode("sets"))
-        counts = sorted(by_set.groupBy("set_no").agg(F.count("*"), F.sum("top5")).collect())
+        counted, is_label = checkpoint(_value_counts(rows)), F.col("feature") == N_NUMBERS
+        labels = counted.where(is_label).groupBy("set_no")
+        counts = sorted(labels.agg(F.sum("count"), F.sum(F.col("value") * F.col("count"))).collect())
         if len(counts) < len(conditions):
             raise ValueError("There are no rows to train on")
         margins = [log((n_top + 0.5) / (n_rows - n_top + 0.5)) for _, n_rows, n_top in counts]
-        sizes, edges = [n_rows for _, n_rows, _ in counts], _edges(by_set, len(conditions))
+        sizes, edges = [n_rows for _, n_rows, _ in counts], _edges(counted.where(~is_label).dropna(), len(conditions))
         n_blocks = _n_blocks(max(sizes), spark.sparkContext.defaultParallelism, n_boosters)
 
         ship_package(spark)
@@ -205,10 +206,15 @@ def _deal(boosters: Sequence[Booster], n_crews: int) -> list[list[Booster]]:
     return crews
 
 
-def _edges(rows: DataFrame, n_sets: int) -> list[list[list[float]]]:
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """How often each set has each value, null included, of the numeric features and, numbered last, the label."""
+    by_set = rows.withColumn("set_no", F.explode("sets"))
+    values = by_set.select("set_no", F.posexplode(F.array(*NUMERIC_FEATURES, "top5")).alias("feature", "value"))
+    return values.groupBy("set_no", "feature", "value").count()
+
+
+def _edges(counted: DataFrame, n_sets: int) -> list[list[list[float]]]:
     """Exact quantiles of each set's numeric features; approximate ones would depend on the partitioning."""
-    values = rows.select("set_no", F.posexplode(F.array(*NUMERIC_FEATURES)).alias("feature", "value")).dropna()
-    counted = values.groupBy("set_no", "feature", "value").count()
     ranked = with_running_total(counted, ["set_no", "feature"], ["value"], F.col("count"), "before", "total")
     bin_at = f"* {N_BINS - 1} div total"
     closing = ranked.where(f"before + count < total AND (before + count) {bin_at} > before {bin_at}")

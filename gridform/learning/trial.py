@@ -29,7 +29,7 @@ class Trial:
     @classmethod
     def run(cls, split: DataFrame, booster: Booster) -> Trial:
         """Fit on the train rows of `split_by_time`."""
-        train, test = train_and_test(checkpoint(split))
+        train, test = train_and_test(split)
         return cls(Classifier.fit(train, booster), train, test)
 
     def scored_test(self) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.columns import ENTRANT, QUALI, RACE, RESULT_HEAD, SPRINT
+from gridform.columns import ENTRANT, NAMES, QUALI, RACE, RESULT_HEAD, SPRINT
 from gridform.functions.status import status_category
 from gridform.functions.times import lap_seconds
 from gridform.functions.values import has_names, nan_to_null
@@ -17,6 +17,9 @@ from gridform.operators.skew import attach
 
 QUALI_LAPS = ["q1", "q2", "q3"]
 
+# A sort compares whole rows wherever its first column ties, which the season nearly always does.
+_ENTRANT_BY_NAME = ["event_name", "season", *NAMES]
+
 
 def race_values(raw: DataFrame) -> DataFrame:
     """The named race rows, cut to the columns in use, with the category of their status."""
@@ -52,7 +55,7 @@ SESSION_VALUES = {RACE: race_values, QUALI: quali_values, SPRINT: sprint_values}
 
 def clean_results(raw: DataFrame, session_type: str) -> DataFrame:
     """One row per named entrant and event: the one that was loaded last."""
-    return newest(SESSION_VALUES[session_type](raw), ENTRANT, ["result_id"])
+    return newest(SESSION_VALUES[session_type](raw), _ENTRANT_BY_NAME, ["result_id"])
 
 
 def append_sessions(sessions: Mapping[str, DataFrame]) -> DataFrame:

@@ -59,13 +59,16 @@ def with_row_number(
 
 
 def _numbered_throughout(rows: DataFrame, order: Order, number: str, total: str | None) -> DataFrame:
-    """Without groups, each slice is numbered where it lies, which spares a second shuffle of the rows."""
+    """Without groups, each slice is numbered where it lies, which spares a second shuffle of the rows.
+
+    The slices are measured once, so the result is as cheap to read again as a checkpoint.
+    """
     in_order = in_slices(rows, [], order).sortWithinPartitions(*order)
     sliced = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
     all_slices = Window.partitionBy(F.lit(0))
     shift = (F.sum("_size").over(all_slices.orderBy(SLICE)) - F.col("_last_id")).alias("_shift")
-    shifts = sizes.select(SLICE, shift, F.sum("_size").over(all_slices).alias("_total"))
+    shifts = checkpoint(sizes.select(SLICE, shift, F.sum("_size").over(all_slices).alias("_total")))
     added = [(F.col("_id") + F.col("_shift")).alias(number)]
     if total:
         added.append(F.col("_total").alias(total))

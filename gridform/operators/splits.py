@@ -12,7 +12,10 @@ TRAIN, TEST = "train", "test"
 
 
 def split_by_time(rows: DataFrame, test_share: float = 0.2) -> DataFrame:
-    """Number all rows in time order as `row_index`; the last `test_share`, rounded up, are the test set."""
+    """Number all rows in time order as `row_index`; the last `test_share`, rounded up, are the test set.
+
+    The result is cheap to read again.
+    """
     numbered = with_row_number(rows, [], ROW_ORDER, "row_index", total="_n")
     # As a double, 35 * 0.2 is just above 7 and would be rounded up to 8.
     n_test = F.ceil(F.col("_n") * F.lit(Decimal(str(test_share))))
