@@ -32,6 +32,9 @@ Fit = tuple[int, Booster]
 # Finished trees are added into the blocks' margins, which are then checkpointed, after this many steps.
 STEPS_PER_CHECKPOINT = 10
 
+# A task sends its blocks' name sums on when it has gathered this many, however many blocks are still to come.
+MAX_SUMS_TO_SEND = 250_000
+
 
 @dataclass(frozen=True)
 class Block:
@@ -148,7 +151,7 @@ def _release(spark: SparkSession, kept: RDD[Block]) -> None:
 
 
 def _best_splits(blocks: RDD[Block], fronts: Mapping[Fit, Front], n_shares: int) -> dict[Fit, Splits]:
-    histograms = blocks.flatMap(partial(Block.histograms, fronts=fronts)).mapPartitions(_merged)
+    histograms = blocks.flatMap(partial(Block.histograms, fronts=fronts))
     n_tasks = blocks.getNumPartitions()
     if n_shares:
         first_task = {fit: number * n_shares + number * n_shares // n_tasks for number, fit in enumerate(fronts)}
@@ -157,8 +160,9 @@ def _best_splits(blocks: RDD[Block], fronts: Mapping[Fit, Front], n_shares: int)
             fit, histogram = keyed
             return enumerate([(fit, share) for share in histogram.shares(n_shares)], first_task[fit])
 
-        histograms = histograms.flatMap(deal).partitionBy(n_tasks, int).values().mapPartitions(_merged)
-    found = histograms.map(lambda keyed: {keyed[0]: keyed[1].best_splits()})
+        parcels = histograms.mapPartitions(partial(_merged, limit=MAX_SUMS_TO_SEND))
+        histograms = parcels.flatMap(deal).partitionBy(n_tasks, int).values()
+    found = histograms.mapPartitions(_merged).map(lambda keyed: {keyed[0]: keyed[1].best_splits()})
     best = found.treeReduce(_better, depth=1 if n_tasks <= 64 else 2)
     if n_shares:
         # Otherwise the files of every step stay on disk until the JVM happens to collect its garbage.
@@ -166,14 +170,24 @@ def _best_splits(blocks: RDD[Block], fronts: Mapping[Fit, Front], n_shares: int)
     return best
 
 
-def _merged(shares: Iterable[tuple[Fit, Histogram]]) -> Iterator[tuple[Fit, Histogram]]:
-    """Each fit's sum. Parts of like size are added at once, so that few of them wait and none is added often."""
+def _merged(shares: Iterable[tuple[Fit, Histogram]], limit: int | None = None) -> Iterator[tuple[Fit, Histogram]]:
+    """Each fit's sum. Parts of like size are added at once, so that few of them wait and none is added often.
+
+    With a `limit`, the sums so far are given out whenever that many name sums wait, so a fit may come repeatedly.
+    """
     waiting = defaultdict(list)
     for fit, share in shares:
         parts = waiting[fit]
         parts.append(share)
         while len(parts) > 3 and len(parts[-4].name_keys) <= 2 * sum(len(part.name_keys) for part in parts[-3:]):
             parts[-4:] = [Histogram.merged(parts[-4:])]
+        if limit and sum(len(part.name_keys) for held in waiting.values() for part in held) >= limit:
+            yield from _added_up(waiting)
+            waiting.clear()
+    yield from _added_up(waiting)
+
+
+def _added_up(waiting: Mapping[Fit, list[Histogram]]) -> Iterator[tuple[Fit, Histogram]]:
     return ((fit, Histogram.merged(parts) if len(parts) > 1 else parts[0]) for fit, parts in waiting.items())
 
 
