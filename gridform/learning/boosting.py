@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -35,6 +36,9 @@ STEPS_PER_CHECKPOINT = 10
 # A task sends its blocks' name sums on when it has gathered this many, however many blocks are still to come.
 MAX_SUMS_TO_SEND = 250_000
 
+# Enough tasks merge the sums that each ends with about this many, even if every shared name occurs in every node.
+MAX_SUMS_TO_MERGE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Block:
@@ -121,12 +125,17 @@ class Forest:
             self.gains.append(np.zeros(1))
 
 
-def boost(spark: SparkSession, blocks: RDD[Block], fits: Iterable[Fit], n_shares: int) -> dict[Fit, Forest]:
-    """Grow all fits to their end. `n_shares` tasks merge the sums of a fit; 0 if one task has all its blocks."""
+def boost(
+    spark: SparkSession, blocks: RDD[Block], fits: Iterable[Fit], n_shares: int, n_shared_names: int
+) -> dict[Fit, Forest]:
+    """Grow all fits to their end. `n_shares` tasks merge the sums of a fit; 0 if one task has all its blocks.
+
+    More tasks do so if the `n_shared_names`, which lie in several blocks, would be too many for those.
+    """
     forests = {fit: Forest(fit[1]) for fit in fits}
     blocks, n_steps = _kept(blocks), 0
     while fronts := {fit: forest.front() for fit, forest in forests.items() if forest.n_finished < fit[1].n_trees}:
-        for fit, splits in _best_splits(blocks, fronts, n_shares).items():
+        for fit, splits in _best_splits(blocks, fronts, n_shares, n_shared_names).items():
             forests[fit].grow(splits)
         n_steps += 1
         if n_steps % STEPS_PER_CHECKPOINT == 0:
@@ -150,10 +159,14 @@ def _release(spark: SparkSession, kept: RDD[Block]) -> None:
     remove_own_folder(spark, kept.getCheckpointFile())
 
 
-def _best_splits(blocks: RDD[Block], fronts: Mapping[Fit, Front], n_shares: int) -> dict[Fit, Splits]:
+def _best_splits(
+    blocks: RDD[Block], fronts: Mapping[Fit, Front], n_shares: int, n_shared_names: int
+) -> dict[Fit, Splits]:
     histograms = blocks.flatMap(partial(Block.histograms, fronts=fronts))
     n_tasks = blocks.getNumPartitions()
     if n_shares:
+        loads = [n_shared_names * 2**booster.max_depth / MAX_SUMS_TO_MERGE for _, booster in fronts]
+        n_shares, n_tasks = max(n_shares, ceil(max(loads))), max(n_tasks, ceil(sum(loads)))
         first_task = {fit: number * n_shares + number * n_shares // n_tasks for number, fit in enumerate(fronts)}
 
         def deal(keyed: tuple[Fit, Histogram]) -> Iterator[tuple[int, tuple[Fit, Histogram]]]:

@@ -127,7 +127,7 @@ def fit_together(sets: TrainingSets, boosters: Sequence[Booster]) -> list[dict[B
     """For each training set, a classifier for each of the settings. All fits share their passes over the rows."""
     set_numbers = range(len(sets.edges))
     fits = [(no, booster) for no in set_numbers for booster in boosters]
-    forests = boost(sets.packed.sparkSession, sets.blocks(boosters), fits, sets.n_shares)
+    forests = boost(sets.packed.sparkSession, sets.blocks(boosters), fits, sets.n_shares, sets.count_shared_names())
     names = _names_of_tests(sets.vocabulary, forests.values())
 
     def classifier(set_no: int, forest: Forest) -> Classifier:

@@ -116,6 +116,10 @@ class TrainingSets:
         """How many tasks merge the sums of one fit; none if a single task has all its blocks."""
         return ceil(self.n_lanes / len(self.sizes)) if self.n_lanes > 1 else 0
 
+    def count_shared_names(self) -> int:
+        """How many names lie in several blocks, so that their sums have to be merged in every step."""
+        return self.names.where("is_shared").count() if self.n_blocks > 1 else 0
+
     def blocks(self, boosters: Sequence[Booster]) -> RDD[Block]:
         """The blocks for fitting all `boosters` on all sets. Cores beyond the blocks share out the boosters."""
         n_crews = max(1, min(len(boosters), self.packed.sparkSession.sparkContext.defaultParallelism // self.n_lanes))

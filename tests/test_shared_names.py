@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from gridform import Booster
 from gridform.columns import NUMERIC_FEATURES
@@ -38,3 +39,12 @@ def test_sums_sent_block_by_block_give_the_same_model(travellers, from_one_block
     monkeypatch.setattr(boosting, "MAX_SUMS_TO_SEND", 1)
     assert from_one_block.tested_names
     np.testing.assert_equal(vars(Classifier.fit(travellers, BOOSTER).ensemble), vars(from_one_block))
+
+
+def test_many_shared_names_are_merged_by_more_tasks_into_the_same_model(travellers, from_one_block, monkeypatch):
+    counts, shuffle = [], RDD.partitionBy
+    monkeypatch.setattr(RDD, "partitionBy", lambda *given: counts.append(given[1]) or shuffle(*given))
+    monkeypatch.setattr("gridform.learning.training.MAX_ROWS_PER_BLOCK", 1_000)
+    monkeypatch.setattr(boosting, "MAX_SUMS_TO_MERGE", 68)
+    np.testing.assert_equal(vars(Classifier.fit(travellers, BOOSTER).ensemble), vars(from_one_block))
+    assert set(counts) == {102 * 2**BOOSTER.max_depth // 68}
